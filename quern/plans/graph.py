@@ -181,3 +181,83 @@ def graph_one_way_links(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(declared, "dst", "left_semi")
             .join(reverse, ["src", "dst"], "left_anti")
             .select("src", "dst"))
+
+
+# Reference SQL (DuckDB) over the line table ``adjacency_lines``, used by the tests.
+_GRAPH_PARSE_SQL = r"""
+WITH tok AS (
+  SELECT path, line_no, line,
+         list_filter(list_transform(string_split(line, ','), lambda x: trim(x)), lambda x: x <> '') AS ts
+  FROM adjacency_lines),
+p AS (
+  SELECT *, list_transform(ts, lambda x: CASE WHEN regexp_matches(x, '^[+-]?[0-9]+$')
+                                         THEN TRY_CAST(x AS BIGINT) END) AS ids
+  FROM tok WHERE len(ts) > 0),
+acc AS (SELECT path, line_no, ids[1] AS id, ids[2:] AS links FROM p
+        WHERE len(list_filter(ids, lambda x: x IS NULL)) = 0),
+declared AS (SELECT DISTINCT id FROM acc),
+edges AS (SELECT DISTINCT id AS src, unnest(links) AS dst FROM acc)
+"""
+
+
+def _rounds_sql(rounds: int) -> str:
+    parts = ["l0 AS (SELECT id, id AS label FROM declared)"]
+    for r in range(1, rounds + 1):
+        parts.append(
+            f"l{r} AS (SELECT id, min(label) AS label FROM ("
+            f"SELECT id, label FROM l{r - 1} UNION ALL "
+            f"SELECT e.dst AS id, l.label FROM l{r - 1} l JOIN edges e ON e.src = l.id) GROUP BY id)")
+    return _GRAPH_PARSE_SQL + ", " + ",\n".join(parts) + "\n"
+
+
+GRAPH_ADJACENCY_SQL = _GRAPH_PARSE_SQL + """
+SELECT id, coalesce(list_sort(list(DISTINCT l) FILTER (WHERE l IS NOT NULL)), []) AS links
+FROM (SELECT id, unnest(CASE WHEN len(links) = 0 THEN [NULL] ELSE links END) AS l FROM acc)
+GROUP BY id"""
+
+GRAPH_EDGES_SQL = _GRAPH_PARSE_SQL + "SELECT src, dst FROM edges"
+
+GRAPH_SEED_LABELS_SQL = _GRAPH_PARSE_SQL + "SELECT id, id AS label FROM declared"
+
+GRAPH_FIRST_ROUND_SQL = _rounds_sql(1) + "SELECT id, label FROM l1"
+
+GRAPH_LABELS_AFTER_ROUNDS_SQL = _rounds_sql(ROUNDS) + f"SELECT id, label FROM l{ROUNDS}"
+
+GRAPH_GROUP_SIZES_SQL = _rounds_sql(ROUNDS) + f"""
+SELECT label, count(*) AS size FROM l{ROUNDS} GROUP BY label"""
+
+GRAPH_GROUP_SIZES_TEXT_SQL = _rounds_sql(ROUNDS) + f"""
+SELECT label, CAST(label AS VARCHAR) || chr(9) || CAST(count(*) AS VARCHAR) AS line
+FROM l{ROUNDS} GROUP BY label"""
+
+GRAPH_COMPONENTS_CONVERGED_SQL = _GRAPH_PARSE_SQL.replace("WITH tok", "WITH RECURSIVE tok") + """,
+reach(root, id) AS (
+  SELECT id, id FROM declared
+  UNION
+  SELECT r.root, e.dst FROM reach r JOIN edges e ON e.src = r.id)
+SELECT label, count(*) AS size FROM (SELECT id, min(root) AS label FROM reach GROUP BY id)
+GROUP BY label"""
+
+GRAPH_COMPONENTS_SYMMETRIC_SQL = _GRAPH_PARSE_SQL.replace("WITH tok", "WITH RECURSIVE tok") + """,
+und AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+reach(root, id) AS (
+  SELECT id, id FROM declared
+  UNION
+  SELECT r.root, e.dst FROM reach r JOIN und e ON e.src = r.id)
+SELECT label, count(*) AS size FROM (SELECT id, min(root) AS label FROM reach GROUP BY id)
+GROUP BY label"""
+
+GRAPH_UNDECLARED_VERTICES_SQL = _GRAPH_PARSE_SQL + """
+SELECT dst AS id, count(*) AS listed_by FROM edges WHERE dst NOT IN (SELECT id FROM declared)
+GROUP BY dst"""
+
+GRAPH_REPEATED_VERTICES_SQL = _GRAPH_PARSE_SQL + """
+SELECT id, count(*) AS lines FROM acc GROUP BY id HAVING count(*) >= 2"""
+
+GRAPH_ONE_WAY_LINKS_SQL = _GRAPH_PARSE_SQL + """
+SELECT e.src, e.dst FROM edges e
+WHERE e.src <> e.dst AND e.dst IN (SELECT id FROM declared)
+  AND NOT EXISTS (SELECT 1 FROM edges r WHERE r.src = e.dst AND r.dst = e.src)"""
+
+ADJACENCY_REJECTS_SQL = _GRAPH_PARSE_SQL + """
+SELECT path, line_no, line FROM p WHERE len(list_filter(ids, lambda x: x IS NULL)) > 0"""

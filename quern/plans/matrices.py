@@ -174,3 +174,78 @@ def matrix_block_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     texts = block_text(spark.read.parquet(f"{out_dir}/sum"), rows, cols)
     write_lines(texts, f"{out_dir}/text", line="text", order_by=["block_i", "block_j"])
     return texts
+
+
+# Reference SQL (DuckDB) over the line table ``matrix_lines``, used by the tests.
+_MATRIX_PARSE_SQL = r"""
+WITH f AS (
+  SELECT CASE WHEN starts_with(path, 'm/') THEN 'M' ELSE 'N' END AS matrix, path, line_no, line,
+         string_split(regexp_replace(line, ',+$', ''), ',') AS fs
+  FROM matrix_lines
+  WHERE (starts_with(path, 'm/') OR starts_with(path, 'n/'))
+    AND regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') <> ''),
+p AS (
+  SELECT matrix, path, line_no, line, len(fs) AS n,
+         CASE WHEN regexp_matches(trim(fs[1]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(fs[1]) AS BIGINT) END AS i,
+         CASE WHEN regexp_matches(trim(fs[2]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(fs[2]) AS BIGINT) END AS j,
+         CASE WHEN regexp_matches(trim(fs[3]), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(trim(fs[3]) AS DOUBLE) END AS v0
+  FROM f),
+c AS (SELECT *, CASE WHEN isfinite(v0) THEN v0 END AS v FROM p),
+acc AS (SELECT * FROM c WHERE n >= 3 AND i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL
+        AND i >= 0 AND j >= 0),
+cell AS (SELECT matrix, i, j, max(v) AS v FROM acc GROUP BY ALL)
+"""
+
+MATRIX_CELLS_SQL = _MATRIX_PARSE_SQL + "SELECT matrix, path, line_no, i, j, v FROM acc"
+
+MATRIX_REJECTS_SQL = _MATRIX_PARSE_SQL + """
+SELECT path, line_no, line,
+       CASE WHEN n < 3 THEN 'too_few_fields'
+            WHEN i IS NULL OR j IS NULL OR v IS NULL THEN 'bad_number'
+            ELSE 'negative_index' END AS reason
+FROM c WHERE NOT (n >= 3 AND i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL AND i >= 0 AND j >= 0)"""
+
+MATRIX_DUPLICATE_CELLS_SQL = _MATRIX_PARSE_SQL + """
+SELECT matrix, i, j, count(*) AS listings, max(v) AS kept_value FROM acc
+GROUP BY matrix, i, j HAVING count(*) >= 2"""
+
+MATRIX_CELL_SUMS_SQL = _MATRIX_PARSE_SQL + """
+SELECT i, j, 0.0 + coalesce(max(v) FILTER (WHERE matrix = 'M'), 0.0)
+                 + coalesce(max(v) FILTER (WHERE matrix = 'N'), 0.0) AS v
+FROM cell GROUP BY i, j"""
+
+
+def _block_sql(rows: int, cols: int) -> str:
+    return _MATRIX_PARSE_SQL + f""",
+blk AS (SELECT DISTINCT i // {rows} AS block_i, j // {cols} AS block_j FROM cell),
+pos AS (SELECT block_i, block_j, r.range AS row, c.range AS col
+        FROM blk, range({rows}) r, range({cols}) c),
+s AS (SELECT i, j, 0.0 + coalesce(max(v) FILTER (WHERE matrix = 'M'), 0.0)
+                      + coalesce(max(v) FILTER (WHERE matrix = 'N'), 0.0) AS v
+      FROM cell GROUP BY i, j)
+SELECT block_i, block_j, CAST(row AS INTEGER) AS row, CAST(col AS INTEGER) AS col,
+       coalesce(s.v, 0.0) AS v
+FROM pos LEFT JOIN s ON s.i = block_i * {rows} + row AND s.j = block_j * {cols} + col"""
+
+
+MATRIX_BLOCK_SUM_SQL = _block_sql(BLOCK_ROWS, BLOCK_COLS)
+MATRIX_BLOCK_SUM_FINE_SQL = _block_sql(FINE_ROWS, FINE_COLS)
+
+MATRIX_TILES_SQL = _MATRIX_PARSE_SQL + f""",
+blk AS (SELECT DISTINCT matrix, i // {BLOCK_ROWS} AS block_i, j // {BLOCK_COLS} AS block_j FROM cell),
+pos AS (SELECT matrix, block_i, block_j, r.range AS row, c.range AS col
+        FROM blk, range({BLOCK_ROWS}) r, range({BLOCK_COLS}) c)
+SELECT pos.matrix, block_i, block_j, CAST(row AS INTEGER) AS row, CAST(col AS INTEGER) AS col,
+       coalesce(cell.v, 0.0) AS v
+FROM pos LEFT JOIN cell ON cell.matrix = pos.matrix AND cell.i = block_i * {BLOCK_ROWS} + row
+                       AND cell.j = block_j * {BLOCK_COLS} + col"""
+
+MATRIX_BLOCK_PRESENCE_SQL = _MATRIX_PARSE_SQL + f"""
+SELECT i // {BLOCK_ROWS} AS block_i, j // {BLOCK_COLS} AS block_j,
+       count(*) FILTER (WHERE matrix = 'M') AS cells_m, count(*) FILTER (WHERE matrix = 'N') AS cells_n
+FROM cell GROUP BY 1, 2"""
+
+MATRIX_CELL_UPSERT_SQL = _MATRIX_PARSE_SQL + """,
+per_file AS (SELECT matrix, path, i, j, max(v) AS v FROM acc GROUP BY ALL)
+SELECT matrix, i, j, arg_max(v, path) AS v FROM per_file GROUP BY matrix, i, j"""

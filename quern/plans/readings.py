@@ -87,3 +87,40 @@ def keyed_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """``readings, distinct_keys``: exact reading count, estimated distinct keys (5%, p=0.99)."""
     return approx_distinct(keyed_values(spark, data_dir), "key", 0.05,
                            count_col="readings", distinct_col="distinct_keys")
+
+
+# Reference SQL (DuckDB) over the line table ``pair_lines``, used by the tests.
+_READINGS_PARSE_SQL = r"""
+WITH f AS (
+  SELECT path, line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS fs
+  FROM pair_lines
+  WHERE regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') <> ''),
+p AS (
+  SELECT path, line_no, line, len(fs) AS n,
+         CASE WHEN regexp_matches(trim(fs[1]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(fs[1]) AS INTEGER) END AS key,
+         CASE WHEN regexp_matches(trim(fs[2]), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(trim(fs[2]) AS DOUBLE) END AS v0
+  FROM f),
+c AS (SELECT *, CASE WHEN isfinite(v0) THEN v0 END AS value FROM p),
+acc AS (SELECT * FROM c WHERE n >= 2 AND key IS NOT NULL AND value IS NOT NULL)
+"""
+
+KEYED_VALUES_SQL = _READINGS_PARSE_SQL + "SELECT path, line_no, key, value FROM acc"
+
+KEYED_VALUE_REJECTS_SQL = _READINGS_PARSE_SQL + """
+SELECT path, line_no, line FROM c WHERE NOT (n >= 2 AND key IS NOT NULL AND value IS NOT NULL)"""
+
+KEYED_VALUE_MEANS_SQL = _READINGS_PARSE_SQL + """
+SELECT key, avg(value) AS mean_value FROM acc GROUP BY key"""
+
+KEYED_VALUE_MEANS_STREAM_SQL = _READINGS_PARSE_SQL + """
+SELECT key, count(*) AS count, avg(value) AS mean_value FROM acc GROUP BY key"""
+
+KEYED_VALUE_STATE_UPSERT_SQL = _READINGS_PARSE_SQL + """
+SELECT key, count(*) AS count, sum(value) AS value_sum, avg(value) AS mean_value
+FROM acc GROUP BY key"""
+
+KEYED_VALUE_MEDIANS_SQL = _READINGS_PARSE_SQL + """,
+r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY value) AS rn,
+             count(*) OVER (PARTITION BY key) AS count FROM acc)
+SELECT key, count, value AS median_value FROM r WHERE rn = CAST(ceil(count / 2.0) AS BIGINT)"""

@@ -100,3 +100,53 @@ def department_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return emp.join(dep, "dno").select(
         "dno", "employees", "departments",
         (F.col("employees") * F.col("departments")).alias("joined_rows"))
+
+
+# Reference SQL (DuckDB) over ``employee_lines`` and ``department_lines``, used by the tests.
+_STAFF_PARSE_SQL = r"""
+WITH ef AS (
+  SELECT path, line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS fs
+  FROM employee_lines WHERE regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') <> ''),
+ep AS (
+  SELECT path, line_no, line, len(fs) AS n, fs[1] AS name, fs[3] AS address,
+         CASE WHEN regexp_matches(trim(fs[2]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(fs[2]) AS INTEGER) END AS dno
+  FROM ef),
+emp AS (SELECT * FROM ep WHERE n >= 3 AND dno IS NOT NULL),
+df AS (
+  SELECT path, line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS fs
+  FROM department_lines WHERE regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') <> ''),
+dp AS (
+  SELECT path, line_no, line, len(fs) AS n, fs[1] AS name,
+         CASE WHEN regexp_matches(trim(fs[2]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(fs[2]) AS INTEGER) END AS dno
+  FROM df),
+dep AS (SELECT * FROM dp WHERE n >= 2 AND dno IS NOT NULL)
+"""
+
+EMPLOYEES_PARSED_SQL = _STAFF_PARSE_SQL + "SELECT path, line_no, name, dno, address FROM emp"
+
+DEPARTMENTS_PARSED_SQL = _STAFF_PARSE_SQL + "SELECT path, line_no, name, dno FROM dep"
+
+EMPLOYEE_REJECTS_SQL = _STAFF_PARSE_SQL + """
+SELECT 'employee' AS source, path, line_no, line FROM ep WHERE NOT (n >= 3 AND dno IS NOT NULL)
+UNION ALL
+SELECT 'department', path, line_no, line FROM dp WHERE NOT (n >= 2 AND dno IS NOT NULL)"""
+
+EMPLOYEE_DEPARTMENT_JOIN_SQL = _STAFF_PARSE_SQL + """
+SELECT e.dno, e.name AS ename, d.name AS dname FROM emp e JOIN dep d ON e.dno = d.dno"""
+
+EMPLOYEE_DEPARTMENT_TEXT_SQL = _STAFF_PARSE_SQL + """
+SELECT CAST(e.dno AS VARCHAR) || chr(9) || e.name || ' ' || d.name AS line
+FROM emp e JOIN dep d ON e.dno = d.dno"""
+
+EMPLOYEES_WITHOUT_DEPARTMENT_SQL = _STAFF_PARSE_SQL + """
+SELECT path, line_no, name, dno FROM emp WHERE dno NOT IN (SELECT dno FROM dep)"""
+
+DEPARTMENTS_SHARED_NUMBERS_SQL = _STAFF_PARSE_SQL + """
+SELECT dno, count(*) AS lines, list_sort(list(DISTINCT name)) AS names
+FROM dep GROUP BY dno HAVING count(*) >= 2"""
+
+DEPARTMENT_JOIN_COUNTS_SQL = _STAFF_PARSE_SQL + """,
+ec AS (SELECT dno, count(*) AS employees FROM emp GROUP BY dno),
+dc AS (SELECT dno, count(*) AS departments FROM dep GROUP BY dno)
+SELECT dno, employees, departments, employees * departments AS joined_rows
+FROM ec JOIN dc USING (dno)"""

@@ -122,3 +122,68 @@ def trip_fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = with_bucket(accepted_trips(spark, data_dir))
     return linear_fit(trips, "trip_distance", "total_amount").select(
         F.col("n").alias("trips"), "intercept", "slope")
+
+
+# Reference SQL (DuckDB) over the line table ``trip_lines``, used by the tests.
+_TRIP_PARSE_SQL = r"""
+WITH t AS (
+  SELECT path, line_no, line,
+         regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS txt
+  FROM trip_lines),
+f AS (
+  SELECT *, string_split(regexp_replace(txt, ',+$', ''), ',') AS fs FROM t
+  WHERE txt <> '' AND regexp_matches(txt, '^[0-9]')),
+p AS (
+  SELECT path, line_no, line, len(fs) AS n,
+         CASE WHEN regexp_matches(trim(fs[5]), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(trim(fs[5]) AS DOUBLE) END AS d0,
+         CASE WHEN regexp_matches(trim(fs[-1]), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(trim(fs[-1]) AS DOUBLE) END AS a0,
+         trim(fs[2]) AS pickup
+  FROM f),
+c AS (
+  SELECT *, CASE WHEN isfinite(d0) THEN d0 END AS trip_distance,
+            CASE WHEN isfinite(a0) THEN a0 END AS total_amount FROM p),
+acc AS (
+  SELECT * FROM c WHERE n >= 5 AND trip_distance IS NOT NULL AND total_amount IS NOT NULL),
+b AS (
+  SELECT *, CAST(floor(trip_distance) AS BIGINT)
+            + CASE WHEN trip_distance - floor(trip_distance) >= 0.5 THEN 1 ELSE 0 END AS bucket
+  FROM acc WHERE trip_distance >= -0.5 AND trip_distance < 199.5)
+"""
+
+TRIP_AMOUNTS_SQL = _TRIP_PARSE_SQL + "SELECT path, line_no, trip_distance, total_amount FROM acc"
+
+TRIP_REJECTS_SQL = _TRIP_PARSE_SQL + """
+SELECT path, line_no, line,
+       CASE WHEN n < 5 THEN 'too_few_fields' WHEN trip_distance IS NULL THEN 'bad_distance'
+            ELSE 'bad_total' END AS reason
+FROM c WHERE NOT (n >= 5 AND trip_distance IS NOT NULL AND total_amount IS NOT NULL)"""
+
+TRIP_DISTANCE_BUCKETS_SQL = _TRIP_PARSE_SQL + "SELECT path, line_no, bucket, total_amount FROM b"
+
+TRIP_FARE_MEANS_ALL_SQL = _TRIP_PARSE_SQL + """
+SELECT bucket, count(*) AS trips, avg(total_amount) AS mean_total FROM b GROUP BY bucket"""
+
+TRIP_FARE_MEANS_SQL = _TRIP_PARSE_SQL + """
+SELECT bucket, avg(total_amount) AS mean_total FROM b GROUP BY bucket HAVING avg(total_amount) > 0"""
+
+TRIP_FARE_MEDIANS_SQL = _TRIP_PARSE_SQL + """,
+r AS (SELECT bucket, total_amount,
+             row_number() OVER (PARTITION BY bucket ORDER BY total_amount) AS rn,
+             count(*) OVER (PARTITION BY bucket) AS trips FROM b)
+SELECT bucket, trips, total_amount AS median_total FROM r WHERE rn = CAST(ceil(trips / 2.0) AS BIGINT)"""
+
+TRIP_FARE_MEANS_BY_MONTH_SQL = _TRIP_PARSE_SQL + """
+SELECT substr(pickup, 1, 7) AS month, bucket, count(*) AS trips, avg(total_amount) AS mean_total
+FROM b WHERE regexp_matches(pickup, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+  AND try_strptime(pickup, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1, 2"""
+
+TRIP_FARE_REGRESSION_SQL = _TRIP_PARSE_SQL + """
+SELECT count(*) AS trips, regr_intercept(total_amount, trip_distance) AS intercept,
+       regr_slope(total_amount, trip_distance) AS slope FROM b"""
+
+TRIP_BUCKET_STATE_UPSERT_SQL = _TRIP_PARSE_SQL + """
+SELECT bucket, count(*) AS trips, sum(total_amount) AS total_sum, avg(total_amount) AS mean_total
+FROM b GROUP BY bucket"""
