@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.parse import blank, fields, finite_double, int64
+from quern.functions.parse import blank, field, fields, finite, int64, parse_decimal, settle
 
 
 def matrix_name(path_col) -> F.Column:
@@ -20,20 +20,25 @@ def classify_cells(lines: DataFrame) -> DataFrame:
     Reasons, first that applies: 'too_few_fields', 'bad_number',
     'negative_index'. Lines outside both matrix folders are dropped.
     """
-    f = fields(F.col("line"))
-    i = int64(F.try_element_at(f, F.lit(1)))
-    j = int64(F.try_element_at(f, F.lit(2)))
-    v = finite_double(F.try_element_at(f, F.lit(3)))
-    reason = (F.when(F.size(f) < 3, F.lit("too_few_fields"))
-              .when(i.isNull() | j.isNull() | v.isNull(), F.lit("bad_number"))
-              .when((i < 0) | (j < 0), F.lit("negative_index")))
-    kind = (F.when(blank(F.col("line")), F.lit("blank"))
-            .when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
-    return (lines.withColumn("matrix", matrix_name(F.col("path")))
-            .where(F.col("matrix").isNotNull())
-            .select("matrix", "path", "line_no", "line", kind.alias("kind"),
-                    F.when(kind == F.lit("rejected"), reason).alias("reason"),
-                    i.alias("i"), j.alias("j"), v.alias("v")))
+    base = ["matrix", "path", "line_no", "line"]
+    s0 = lines.select(matrix_name(F.col("path")).alias("matrix"), "path", "line_no", "line") \
+        .where(F.col("matrix").isNotNull())
+    s1 = s0.select(*base, fields("line").alias("__f"))
+    s2 = s1.select(*base, F.size("__f").alias("__n"), field("__f", 1).alias("__i"),
+                   field("__f", 2).alias("__j"), field("__f", 3).alias("__v"))
+    s3 = s2.select(*base, "__n", int64("__i").alias("i"), int64("__j").alias("j"),
+                   parse_decimal("__v").alias("__d"))
+    s4 = s3.select(*base, "__n", "i", "j", finite("__d").alias("v"))
+    reason = (F.when(F.col("__n") < 3, F.lit("too_few_fields"))
+              .when(F.col("i").isNull() | F.col("j").isNull() | F.col("v").isNull(),
+                    F.lit("bad_number"))
+              .when((F.col("i") < 0) | (F.col("j") < 0), F.lit("negative_index")))
+    s5 = s4.select(*base, "i", "j", "v", blank("line").alias("__blank"), reason.alias("__why"))
+    kind = (F.when(F.col("__blank"), F.lit("blank"))
+            .when(F.col("__why").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
+    return settle(s5, base, [kind.alias("kind"),
+                             F.when(~F.col("__blank"), F.col("__why")).alias("reason"),
+                             F.col("i"), F.col("j"), F.col("v")])
 
 
 def matrix_cells(lines: DataFrame) -> DataFrame:

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.parse import blank, fields, finite_double, int32
+from quern.functions.parse import blank, field, fields, finite, int32, parse_decimal, settle
 
 
 def classify_readings(lines: DataFrame) -> DataFrame:
     """Add ``kind`` ('blank', 'accepted', 'rejected'), ``key`` INT and ``value`` DOUBLE."""
-    f = fields(F.col("line"))
-    key = int32(F.try_element_at(f, F.lit(1)))
-    value = finite_double(F.try_element_at(f, F.lit(2)))
-    good = (F.size(f) >= 2) & key.isNotNull() & value.isNotNull()
-    kind = (F.when(blank(F.col("line")), F.lit("blank"))
+    base = ["path", "line_no", "line"]
+    s1 = lines.select(*base, fields("line").alias("__f"))
+    s2 = s1.select(*base, F.size("__f").alias("__n"), field("__f", 1).alias("__k"),
+                   field("__f", 2).alias("__v"))
+    s3 = s2.select(*base, "__n", int32("__k").alias("key"), parse_decimal("__v").alias("__d"))
+    s4 = s3.select(*base, "__n", "key", finite("__d").alias("value"))
+    good = (F.col("__n") >= 2) & F.col("key").isNotNull() & F.col("value").isNotNull()
+    kind = (F.when(blank("line"), F.lit("blank"))
             .when(good, F.lit("accepted")).otherwise(F.lit("rejected")))
-    return lines.select("path", "line_no", "line", kind.alias("kind"),
-                        key.alias("key"), value.alias("value"))
+    return settle(s4, base, [kind.alias("kind"), F.col("key"), F.col("value")])
 
 
 def keyed_values(lines: DataFrame) -> DataFrame:

@@ -9,20 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.parse import blank, fields, int32
+from quern.functions.parse import blank, field, fields, int32, settle
 
 
 def _classify(lines: DataFrame, min_fields: int) -> DataFrame:
-    f = fields(F.col("line"))
-    dno = int32(F.try_element_at(f, F.lit(2)))
-    good = (F.size(f) >= min_fields) & dno.isNotNull()
-    kind = (F.when(blank(F.col("line")), F.lit("blank"))
+    base = ["path", "line_no", "line"]
+    s1 = lines.select(*base, fields("line").alias("__f"))
+    named = [F.try_element_at("__f", F.lit(1)).alias("name")]
+    if min_fields >= 3:
+        named.append(F.try_element_at("__f", F.lit(3)).alias("address"))
+    s2 = s1.select(*base, F.size("__f").alias("__n"), field("__f", 2).alias("__d"), *named)
+    s3 = s2.select(*base, "__n", int32("__d").alias("dno"), *[c for c in ("name", "address")
+                                                              if c in s2.columns])
+    good = (F.col("__n") >= min_fields) & F.col("dno").isNotNull()
+    kind = (F.when(blank("line"), F.lit("blank"))
             .when(good, F.lit("accepted")).otherwise(F.lit("rejected")))
-    cols = [F.col("path"), F.col("line_no"), F.col("line"), kind.alias("kind"),
-            F.try_element_at(f, F.lit(1)).alias("name"), dno.alias("dno")]
+    cols = [kind.alias("kind"), F.col("name"), F.col("dno")]
     if min_fields >= 3:
-        cols.append(F.try_element_at(f, F.lit(3)).alias("address"))
-    return lines.select(*cols)
+        cols.append(F.col("address"))
+    return settle(s3, base, cols)
 
 
 def classify_employees(lines: DataFrame) -> DataFrame:

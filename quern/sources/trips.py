@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.parse import fields, finite_double, trim_spaces
+from quern.functions.parse import field, fields, finite, parse_decimal, settle, trim_spaces
 from quern.functions.rounding import round_half_up
 
 PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -28,32 +28,40 @@ def classify_trips(lines: DataFrame, with_pickup: bool = False) -> DataFrame:
     ``with_pickup`` also 'bad_pickup'), and the parsed ``trip_distance`` and
     ``total_amount`` (plus ``pickup_month`` with ``with_pickup``).
     """
-    text = trim_spaces(F.col("line"))
-    f = fields(text)
-    n = F.size(f)
-    distance = finite_double(F.try_element_at(f, F.lit(5)))
-    total = finite_double(F.try_element_at(f, F.lit(-1)))
-    reason = (F.when(n < 5, F.lit("too_few_fields"))
-              .when(distance.isNull(), F.lit("bad_distance"))
-              .when(total.isNull(), F.lit("bad_total")))
-    cols = [F.col("path"), F.col("line_no"), F.col("line")]
+    base = ["path", "line_no", "line"]
+    s1 = lines.select(*base, trim_spaces("line").alias("__t"))
+    s2 = s1.select(*base, "__t", fields("__t").alias("__f"))
+    picked = [F.size("__f").alias("__n"), field("__f", 5).alias("__dt"),
+              field("__f", -1).alias("__tt")]
     if with_pickup:
-        pickup = trim_spaces(F.try_element_at(f, F.lit(2)))
-        good_pickup = pickup.rlike(PICKUP_PATTERN) & F.try_to_timestamp(
-            pickup, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+        picked.append(field("__f", 2).alias("__pt"))
+    s3 = s2.select(*base, "__t", *picked)
+    extra = ["__pt"] if with_pickup else []
+    s4 = s3.select(*base, "__t", "__n", *extra, parse_decimal("__dt").alias("__d"),
+                   parse_decimal("__tt").alias("__a"))
+    s5 = s4.select(*base, "__t", "__n", *extra, finite("__d").alias("trip_distance"),
+                   finite("__a").alias("total_amount"))
+    reason = (F.when(F.col("__n") < 5, F.lit("too_few_fields"))
+              .when(F.col("trip_distance").isNull(), F.lit("bad_distance"))
+              .when(F.col("total_amount").isNull(), F.lit("bad_total")))
+    cols = []
+    if with_pickup:
+        good_pickup = F.col("__pt").rlike(PICKUP_PATTERN) & F.try_to_timestamp(
+            F.col("__pt"), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
         reason = reason.when(~good_pickup, F.lit("bad_pickup"))
-        cols.append(F.when(good_pickup, F.substring(pickup, 1, 7)).alias("pickup_month"))
-    kind = (F.when(text == F.lit(""), F.lit("blank"))
-            .when(~text.rlike("^[0-9]"), F.lit("header"))
-            .when(reason.isNull(), F.lit("accepted"))
+        cols.append(F.when(good_pickup, F.substring("__pt", 1, 7)).alias("pickup_month"))
+    t = F.col("__t")
+    s6 = s5.select(*base, *cols, "trip_distance", "total_amount",
+                   F.when(t == F.lit(""), F.lit("blank"))
+                   .when(~t.rlike("^[0-9]"), F.lit("header")).alias("__skip"),
+                   reason.alias("__why"))
+    kind = (F.when(F.col("__skip").isNotNull(), F.col("__skip"))
+            .when(F.col("__why").isNull(), F.lit("accepted"))
             .otherwise(F.lit("rejected")))
-    return lines.select(
-        *cols,
-        kind.alias("kind"),
-        F.when(kind == F.lit("rejected"), reason).alias("reason"),
-        distance.alias("trip_distance"),
-        total.alias("total_amount"),
-    )
+    return settle(s6, base, [*[F.col(c) for c in ["pickup_month"] if with_pickup],
+                             kind.alias("kind"),
+                             F.when(F.col("__skip").isNull(), F.col("__why")).alias("reason"),
+                             F.col("trip_distance"), F.col("total_amount")])
 
 
 def trip_amounts(lines: DataFrame) -> DataFrame:
