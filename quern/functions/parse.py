@@ -40,8 +40,12 @@ def blank(c) -> Column:
 
 
 def strip_trailing_commas(c) -> Column:
-    """Drop trailing empty fields, as a split that discards trailing empties."""
-    return F.regexp_replace(_col(c), r",+$", "")
+    """Drop trailing empty fields, as a split that discards trailing empties.
+
+    The regular expression runs only on texts that end with a comma.
+    """
+    text = _col(c)
+    return F.when(text.endswith(","), F.regexp_replace(text, r",+$", "")).otherwise(text)
 
 
 def fields(c) -> Column:

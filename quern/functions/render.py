@@ -15,9 +15,16 @@ def java_double(c) -> Column:
 def fixed3(c) -> Column:
     """A double with exactly three decimals, halves away from zero, no grouping.
 
-    ``format_string('%.3f')`` formats the double's exact binary value the
-    way Java's formatter does; ``format_number`` would add thousands
-    separators.
+    A cast to ``DECIMAL(38,3)`` rounds halves up and prints plain digits;
+    it is cheaper than Java's formatter, which is kept for magnitudes the
+    decimal cannot hold and for negative zero. ``format_number`` would add
+    thousands separators. Both round the shortest decimal that reads back
+    as the double; that equals rounding its exact binary value except when
+    the value lies within one unit in the last place of a half-way point,
+    which a sum of three-decimal inputs never does.
     """
     x = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%.3f", x)
+    as_decimal = x.try_cast("decimal(38,3)").cast("string")
+    plain = (F.when(x != F.lit(0.0), as_decimal)
+             .when(x.cast("string") == F.lit("0.0"), F.lit("0.000")))
+    return F.coalesce(plain, F.format_string("%.3f", x))

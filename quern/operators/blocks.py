@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quern.functions.render import fixed3
+
 BLOCK_COLUMNS = ["block_i", "block_j", "data"]
 
 
@@ -110,7 +112,7 @@ def block_text(blocks: DataFrame, rows: int, cols: int) -> DataFrame:
     """
     def cell(x, idx):
         end = F.when(idx % F.lit(cols) == F.lit(cols - 1), F.lit("\n")).otherwise(F.lit(""))
-        return F.concat(F.lit("\t"), F.format_string("%.3f", x), end)
+        return F.concat(F.lit("\t"), fixed3(x), end)
 
     body = F.array_join(F.transform(F.col("data"), cell), "")
     return blocks.select(

@@ -127,19 +127,27 @@ def _sum_and_write(spark: SparkSession, tiles_dir: str, out_dir: str,
     return unpack(stored, rows, cols)
 
 
+def block_sum_job(spark: SparkSession, lines: DataFrame, out_dir: str,
+                  rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
+    """The matrix job over any line table (stored, or read from raw text).
+
+    Writes rejects (``rejects/``), the stored tiles (``tiles/``), the summed
+    blocks (``sum/``) and the block text in block order (``text/``); returns
+    one row per position of every summed block: ``block_i, block_j, row,
+    col, v``.
+    """
+    parse_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    tiles_dir = f"{out_dir}/tiles"
+    tile_matrices(parse_cells(lines), rows, cols).write.mode("overwrite") \
+        .partitionBy("matrix").parquet(tiles_dir)
+    return _sum_and_write(spark, tiles_dir, out_dir, rows, cols)
+
+
 def matrix_block_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
-    """The whole matrix job, text to block text.
-
-    Writes rejects, the stored tiles (``tiles/``), the summed blocks
-    (``sum/``) and the block text in block order (``text/``). Returns one
-    row per position of every summed block:
-    ``block_i, block_j, row, col, v``.
-    """
+    """The whole matrix job, text lines to block text (see ``block_sum_job``)."""
     out_dir = out_dir or run_dir(spark, "matrix_block_sum")
-    matrix_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    tiles_dir = store_tiles(spark, data_dir, f"{out_dir}/tiles", rows, cols)
-    return _sum_and_write(spark, tiles_dir, out_dir, rows, cols)
+    return block_sum_job(spark, _lines(spark, data_dir), out_dir, rows, cols)
 
 
 def matrix_block_sum_fine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +20,14 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("path", "line_no", "line")
 
 
-def _root_pattern(root: str) -> str:
-    bare = re.sub(r"^file:(//)?", "", root.rstrip("/"))
-    return "^.*?" + re.escape(bare) + "/"
+def relative_path(root: str, file_col: str = "file") -> F.Column:
+    """A file's path below ``root``, from the file URI Spark reports.
+
+    A regular expression per row would be costly; callers apply this to
+    one row per file or split.
+    """
+    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/"))
+    return F.regexp_replace(F.col(file_col), "^.*?" + re.escape(bare) + "/", "")
 
 
 def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -34,7 +39,8 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     in the same file give its first line number, and a row's place inside
     its split comes from ``monotonically_increasing_id`` (consecutive
     within a split, which one task reads in order). Only the per-split
-    summary, one row per split, is joined back.
+    summary, one row per split, is joined back; adaptive execution
+    broadcasts it when its measured size is small.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if glob:
@@ -47,12 +53,10 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     )
     splits = raw.groupBy("file", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
-    from pyspark.sql import Window
     before = Window.partitionBy("file").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
-    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    splits = splits.select(
+        "file", "block", "first_rid", relative_path(root).alias("path"),
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first_rid") + 1).alias("base"))
     return (raw.join(splits, ["file", "block"])
-            .select(
-                F.regexp_replace(F.col("file"), _root_pattern(root), "").alias("path"),
-                (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
-                "line"))
+            .select("path", (F.col("base") + F.col("rid")).alias("line_no"), "line"))

@@ -21,8 +21,9 @@ def classify_cells(lines: DataFrame) -> DataFrame:
     'negative_index'. Lines outside both matrix folders are dropped.
     """
     base = ["matrix", "path", "line_no", "line"]
-    s0 = lines.select(matrix_name(F.col("path")).alias("matrix"), "path", "line_no", "line") \
-        .where(F.col("matrix").isNotNull())
+    in_folders = F.col("path").startswith("m/") | F.col("path").startswith("n/")
+    s0 = lines.where(in_folders).select(matrix_name(F.col("path")).alias("matrix"),
+                                        "path", "line_no", "line")
     s1 = s0.select(*base, fields("line").alias("__f"))
     s2 = s1.select(*base, F.size("__f").alias("__n"), field("__f", 1).alias("__i"),
                    field("__f", 2).alias("__j"), field("__f", 3).alias("__v"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.sources.lines import LINE_SCHEMA, _root_pattern
+from quern.sources.lines import LINE_SCHEMA, relative_path
 
 
 def stream_lines(spark: SparkSession, folder: str, fmt: str = "parquet", glob: str | None = None,
@@ -25,7 +25,7 @@ def stream_lines(spark: SparkSession, folder: str, fmt: str = "parquet", glob: s
         return reader.schema(LINE_SCHEMA).parquet(folder).select("path", "line_no", "line")
     raw = reader.option("lineSep", "\n").text(folder)
     return raw.select(
-        F.regexp_replace(F.col("_metadata.file_path"), _root_pattern(folder), "").alias("path"),
+        relative_path(folder, "_metadata.file_path").alias("path"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"))
 

@@ -132,3 +132,13 @@ def test_block_text_format(spark):
     assert text == "0\t0\t\n\t0.063\t1234.500\n\n"
     blocks = spark.createDataFrame([(1, 2, [1.0, -2.0, 0.0, 3.25])], "block_i bigint, block_j bigint, data array<double>")
     assert block_text(blocks, 2, 2).collect()[0]["text"] == "1\t2\t\n\t1.000\t-2.000\n\t0.000\t3.250\n\n"
+
+
+def test_fixed3_rendering(spark):
+    from quern.functions.render import fixed3
+    xs = [0.0625, 1234.5, -2.0, 0.0, -0.0, -0.0005, 0.0 + 12.345 + 0.005, 7.0, 1e40]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(fixed3("x")).collect()]
+    assert got[:-1] == ["0.063", "1234.500", "-2.000", "0.000", "-0.000", "-0.001", "12.350",
+                        "7.000"]
+    assert got[-1].endswith(".000") and len(got[-1]) == 45
