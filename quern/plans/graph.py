@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.operators.components import component_labels
 from quern.operators.labels import (
     edges_of, final_labels, group_sizes, merge_adjacency, propagate, round_changes,
     seed_labels, store_round, symmetric,
@@ -143,10 +144,20 @@ def graph_components_converged(spark: SparkSession, data_dir: str,
 
 def graph_components_symmetric(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
-    """Connected components with links taken both ways: ``label, size``."""
+    """Connected components with links taken both ways: ``label, size``.
+
+    Uses star contraction, whose round count grows with the logarithm of
+    the component size rather than with its longest path.
+    """
     out_dir = out_dir or run_dir(spark, "graph_components_symmetric")
-    state_dir, last = labels_after(spark, data_dir, out_dir, rounds=None, undirected=True)
-    return group_sizes(final_labels(spark, state_dir, last))
+    from quern import storage
+    if not (storage.committed(spark, f"{out_dir}/edges")
+            and storage.committed(spark, f"{out_dir}/declared")):
+        _prepare(spark, data_dir, out_dir)
+    declared = spark.read.parquet(f"{out_dir}/declared")
+    edges = spark.read.parquet(f"{out_dir}/edges")
+    labels = component_labels(spark, declared, edges, f"{out_dir}/stars")
+    return group_sizes(labels)
 
 
 def graph_round_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
