@@ -70,3 +70,46 @@ def test_labels_never_rise_and_sizes_sum(spark, tmp_path):
         prev = cur
     sizes = graph.group_sizes(spark.read.parquet(f"{state_dir}/round={last}")).collect()
     assert sum(r["size"] for r in sizes) == len(prev)
+
+
+def brute_components(lines):
+    declared, edges = set(), []
+    for text in lines:
+        ids = [int(t) for t in text.split(",") if t.strip()]
+        declared.add(ids[0])
+        edges += [(ids[0], d) for d in ids[1:]]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for v in declared:
+        find(v)
+    for a, b in edges:
+        parent[find(a)] = find(b)
+    groups = {}
+    for v in list(parent):
+        groups.setdefault(find(v), []).append(v)
+    sizes = {}
+    for members in groups.values():
+        label = min(v for v in members if v in declared)
+        sizes[label] = len(members)
+    return sorted(sizes.items())
+
+
+def test_star_contraction_matches_union_find(spark, tmp_path):
+    import random
+    rng = random.Random(11)
+    lines = []
+    for v in range(0, 120, 2):
+        links = {rng.randrange(0, 160) for _ in range(rng.choice([0, 1, 1, 2, 3]))}
+        if rng.random() < 0.1:
+            links.add(v)
+        lines.append(",".join(str(x) for x in [v, *sorted(links)]))
+    lines += [f"{k},{k + 1}" for k in range(200, 260)]
+    got = run_sizes(spark, tmp_path, lines, graph.graph_components_symmetric)
+    assert got == brute_components(lines)
