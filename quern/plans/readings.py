@@ -124,3 +124,21 @@ KEYED_VALUE_MEDIANS_SQL = _READINGS_PARSE_SQL + """,
 r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY value) AS rn,
              count(*) OVER (PARTITION BY key) AS count FROM acc)
 SELECT key, count, value AS median_value FROM r WHERE rn = CAST(ceil(count / 2.0) AS BIGINT)"""
+
+
+def keyed_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of readings per key: ``key, count, min_value, max_value, stddev_value``.
+
+    ``stddev_value`` is the sample standard deviation (NULL for a single
+    reading). Every statistic merges partial states, so the hot key is
+    combined before the shuffle.
+    """
+    return keyed_values(spark, data_dir).groupBy("key").agg(
+        F.count(F.lit(1)).alias("count"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"), F.stddev_samp("value").alias("stddev_value"))
+
+
+KEYED_VALUE_SPREAD_SQL = _READINGS_PARSE_SQL + """
+SELECT key, count(*) AS count, min(value) AS min_value, max(value) AS max_value,
+       stddev_samp(value) AS stddev_value
+FROM acc GROUP BY key"""

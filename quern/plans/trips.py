@@ -187,3 +187,22 @@ SELECT count(*) AS trips, regr_intercept(total_amount, trip_distance) AS interce
 TRIP_BUCKET_STATE_UPSERT_SQL = _TRIP_PARSE_SQL + """
 SELECT bucket, count(*) AS trips, sum(total_amount) AS total_sum, avg(total_amount) AS mean_total
 FROM b GROUP BY bucket"""
+
+
+def trip_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected data lines per trip file and reason: ``path, reason, lines``.
+
+    A per-file view of feed quality; the counts combine map-side, so one
+    row per file and reason comes out of the shuffle.
+    """
+    return (trip_rejects(_lines(spark, data_dir)).groupBy("path", "reason")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
+TRIP_REJECT_COUNTS_SQL = _TRIP_PARSE_SQL + """
+SELECT path,
+       CASE WHEN n < 5 THEN 'too_few_fields' WHEN trip_distance IS NULL THEN 'bad_distance'
+            ELSE 'bad_total' END AS reason,
+       count(*) AS lines
+FROM c WHERE NOT (n >= 5 AND trip_distance IS NOT NULL AND total_amount IS NOT NULL)
+GROUP BY 1, 2"""

@@ -26,6 +26,8 @@ CASES = {
     "trip_fare_regression": (trips.trip_fare_regression, trips.TRIP_FARE_REGRESSION_SQL),
     "trip_bucket_state_upsert": (upserts.trip_bucket_state_upsert, trips.TRIP_BUCKET_STATE_UPSERT_SQL),
     "trip_fare_means_stream": (streams.trip_fare_means_stream, trips.TRIP_FARE_MEANS_ALL_SQL),
+    "trip_reject_counts": (trips.trip_reject_counts, trips.TRIP_REJECT_COUNTS_SQL),
+    "keyed_value_spread": (readings.keyed_value_spread, readings.KEYED_VALUE_SPREAD_SQL),
     "keyed_values": (readings.keyed_values, readings.KEYED_VALUES_SQL),
     "keyed_value_rejects": (readings.keyed_value_rejects, readings.KEYED_VALUE_REJECTS_SQL),
     "keyed_value_means": (readings.keyed_value_means, readings.KEYED_VALUE_MEANS_SQL),
