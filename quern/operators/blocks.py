@@ -30,10 +30,18 @@ def _check_shape(rows: int, cols: int) -> None:
 
 def with_block_coords(cells: DataFrame, rows: int, cols: int,
                       i: str = "i", j: str = "j") -> DataFrame:
-    """Add ``block_i``, ``block_j`` and the in-block offset ``pos``."""
+    """Add ``block_i``, ``block_j`` and the in-block offset ``pos``.
+
+    A NULL or negative index raises: integer division truncates toward
+    zero, so such a cell would silently land in the wrong block.
+    """
     _check_shape(rows, cols)
-    return cells.select(
-        "*",
+    bad = F.col(i).isNull() | F.col(j).isNull() | (F.col(i) < 0) | (F.col(j) < 0)
+    checked = cells.select(
+        "*", F.when(bad, F.raise_error(F.lit("matrix cell with a NULL or negative index")))
+        .alias("__bad"))
+    return checked.where(F.col("__bad").isNull()).select(
+        *cells.columns,
         F.expr(f"{i} div {rows}").alias("block_i"),
         F.expr(f"{j} div {cols}").alias("block_j"),
         (F.expr(f"{i} % {rows}") * F.lit(cols) + F.expr(f"{j} % {cols}")).cast("int").alias("pos"),
@@ -55,20 +63,25 @@ def dense_from_cells(ordered: Column, size: int) -> Column:
 
 
 def tile(cells: DataFrame, rows: int, cols: int, *, keys: tuple[str, ...] = (),
-         i: str = "i", j: str = "j", v: str = "v") -> DataFrame:
+         i: str = "i", j: str = "j", v: str = "v", order_by: str | None = None) -> DataFrame:
     """Tile coordinate cells into dense blocks: ``*keys, block_i, block_j, data``.
 
-    A cell listed more than once keeps its greatest value (never a sum).
+    A cell listed more than once keeps its greatest value (never a sum), or
+    with ``order_by`` the value of its listing with the greatest ``order_by``
+    (such as a line number, so the last listing wins).
     ``keys`` (such as a matrix name) tile several matrices in one pass.
     Both aggregations group by the block key, so the plan shuffles the cells
     once, by block, and the per-cell step runs inside that partitioning.
     Negative indices are rejected by the readers; here they raise.
     """
     size = rows * cols
-    placed = with_block_coords(cells.where(F.col(v).isNotNull()), rows, cols, i, j)
+    placed = with_block_coords(cells, rows, cols, i, j)
+    placed = placed.select("*", F.when(F.col(v).isNull(), F.raise_error(
+        F.lit("matrix cell with a NULL value"))).alias("__null")).where(F.col("__null").isNull())
     bkeys = [*keys, "block_i", "block_j"]
     placed = placed.repartition(*bkeys)
-    per_cell = placed.groupBy(*bkeys, "pos").agg(F.max(v).alias("v"))
+    kept = F.max(v) if order_by is None else F.max_by(v, order_by)
+    per_cell = placed.groupBy(*bkeys, "pos").agg(kept.alias("v"))
     per_block = per_cell.groupBy(*bkeys).agg(
         F.sort_array(F.collect_list(F.struct(F.col("pos"), F.col("v")))).alias("cells"))
     return per_block.select(*bkeys, dense_from_cells(F.col("cells"), size).alias("data"))
@@ -92,6 +105,23 @@ def add_blocks(a: DataFrame, b: DataFrame, rows: int, cols: int,
                          .alias("data"))
 
 
+def sum_blocks(matrices: list[DataFrame], rows: int, cols: int) -> DataFrame:
+    """Element-wise sum of any number of block matrices; missing blocks count as zeros.
+
+    The blocks are unioned and grouped by block key; each group holds at
+    most one block per input matrix, so it is bounded by the number of
+    inputs, and the fold starts from a zero block.
+    """
+    size = rows * cols
+    zeros = F.array_repeat(F.lit(0.0), F.lit(size))
+    union = matrices[0].select(*BLOCK_COLUMNS)
+    for m in matrices[1:]:
+        union = union.unionByName(m.select(*BLOCK_COLUMNS))
+    grouped = union.groupBy("block_i", "block_j").agg(F.collect_list("data").alias("__all"))
+    return grouped.select("block_i", "block_j", F.aggregate(
+        "__all", zeros, lambda acc, d: F.zip_with(acc, d, lambda x, y: x + y)).alias("data"))
+
+
 def unpack(blocks: DataFrame, rows: int, cols: int, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per block position: ``*keys, block_i, block_j, row, col, v``."""
     exploded = blocks.select(*keys, "block_i", "block_j", F.posexplode("data").alias("pos", "v"))

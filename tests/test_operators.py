@@ -142,3 +142,21 @@ def test_fixed3_rendering(spark):
     assert got[:-1] == ["0.063", "1234.500", "-2.000", "0.000", "-0.000", "-0.001", "12.350",
                         "7.000"]
     assert got[-1].endswith(".000") and len(got[-1]) == 45
+
+
+def test_duplicate_cell_order_by_and_many_way_sum(spark):
+    from quern.operators.blocks import sum_blocks
+    listed = spark.createDataFrame([(0, 0, 9.0, 1), (0, 0, 2.0, 2)], "i bigint, j bigint, v double, n int")
+    assert dense(tile(listed, 1, 1), 1, 1) == {(0, 0): [9.0]}
+    assert dense(tile(listed, 1, 1, order_by="n"), 1, 1) == {(0, 0): [2.0]}
+    a = tile(cells(spark, [(0, 0, 1.0)]), 2, 2)
+    b = tile(cells(spark, [(0, 1, 2.0), (3, 3, 5.0)]), 2, 2)
+    c = tile(cells(spark, [(0, 0, -1.0)]), 2, 2)
+    assert dense(sum_blocks([a, b, c], 2, 2), 2, 2) == dense(add_blocks(add_blocks(a, b, 2, 2), c, 2, 2), 2, 2)
+
+
+def test_negative_or_null_index_raises(spark):
+    import pytest
+    for rows in ([(-1, 0, 1.0)], [(None, 0, 1.0)], [(0, 0, None)]):
+        with pytest.raises(Exception):
+            tile(cells(spark, rows), 2, 2).collect()

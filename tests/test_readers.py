@@ -130,3 +130,16 @@ def test_adjacency_tokens(spark):
     assert got[4][0] == "rejected"
     assert got[5][0] == "blank"
     assert got[6] == ("accepted", 9, [9, 9])
+
+
+def test_on_error_policy(spark):
+    import pytest
+    from quern.sources.policy import RejectedLines, accepted_rows
+    # Made-up readings with one unreadable line.
+    classified = classify_readings(lines_df(spark, ["1,2.0", "1,x", ""]))
+    assert accepted_rows(classified).count() == 1
+    assert accepted_rows(classified, "drop").count() == 1
+    with pytest.raises(RejectedLines, match="f.txt:2"):
+        accepted_rows(classified, "fail")
+    clean = classify_readings(lines_df(spark, ["1,2.0", ""]))
+    assert accepted_rows(clean, "fail").count() == 1
