@@ -49,9 +49,16 @@ def graph_seed_labels(spark: SparkSession, data_dir: str, out_dir: str | None =
     return final_labels(spark, f"{out_dir}/labels", 0)
 
 
-def _prepare(spark: SparkSession, data_dir: str, out_dir: str, undirected: bool = False):
-    """Store the accepted declarations' ids and the edge table once; return both."""
-    accepted = _accepted(spark, data_dir)
+def _prepare(spark: SparkSession, data_dir: str | DataFrame, out_dir: str,
+             undirected: bool = False):
+    """Store the accepted declarations' ids and the edge table once; return both.
+
+    ``data_dir`` is a data folder or an adjacency line table.
+    """
+    if isinstance(data_dir, DataFrame):
+        accepted = adjacency_lines_accepted(data_dir)
+    else:
+        accepted = _accepted(spark, data_dir)
     edges = edges_of(accepted)
     if undirected:
         edges = symmetric(edges)
@@ -60,7 +67,8 @@ def _prepare(spark: SparkSession, data_dir: str, out_dir: str, undirected: bool
     return (spark.read.parquet(f"{out_dir}/declared"), spark.read.parquet(f"{out_dir}/edges"))
 
 
-def labels_after(spark: SparkSession, data_dir: str, out_dir: str, rounds: int | None = ROUNDS,
+def labels_after(spark: SparkSession, data_dir: str | DataFrame, out_dir: str,
+                 rounds: int | None = ROUNDS,
                  undirected: bool = False, stop_after: int | None = None) -> tuple[str, int]:
     """Run (or resume) propagation under ``out_dir``; return the state folder and last round."""
     from quern import storage
@@ -103,12 +111,24 @@ def _write_sizes(spark: SparkSession, state_dir: str, last: int, out_dir: str) -
     return sizes
 
 
+def group_sizes_job(spark: SparkSession, lines: DataFrame, out_dir: str,
+                    rounds: int = ROUNDS) -> DataFrame:
+    """The graph job over any adjacency line table (stored, or raw text).
+
+    Writes rejects (``rejects/``), the edges, the labels of every round
+    (``labels/round=r``), the sizes and the ``label TAB size`` text by label;
+    a rerun with the same ``out_dir`` resumes after the last stored round.
+    Returns ``label, size``.
+    """
+    adjacency_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    state_dir, last = labels_after(spark, lines, out_dir, rounds=rounds)
+    return _write_sizes(spark, state_dir, last, out_dir)
+
+
 def graph_group_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole graph job: five rounds, then ``label, size`` written as text by label."""
+    """The whole graph job over the adjacency table of ``data_dir`` (see ``group_sizes_job``)."""
     out_dir = out_dir or run_dir(spark, "graph_group_sizes")
-    adjacency_rejects_table(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    state_dir, last = labels_after(spark, data_dir, out_dir, rounds=ROUNDS)
-    return _write_sizes(spark, state_dir, last, out_dir)
+    return group_sizes_job(spark, read_line_table(spark, line_table(data_dir, TABLE)), out_dir)
 
 
 def graph_group_sizes_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -117,13 +117,23 @@ def matrix_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return unpack(stored, rows, cols, keys=("matrix",))
 
 
+def write_block_text(texts: DataFrame, path: str) -> str:
+    """Write block texts in block order so the files are the texts back to back.
+
+    The text writer ends every value with a newline, so each block text is
+    written without its own last newline.
+    """
+    body = F.expr("substring(text, 1, length(text) - 1)").alias("line")
+    return write_lines(texts.select("block_i", "block_j", body), path,
+                       order_by=["block_i", "block_j"])
+
+
 def _sum_and_write(spark: SparkSession, tiles_dir: str, out_dir: str,
                    rows: int, cols: int) -> DataFrame:
     summed = sum_stored_tiles(spark, tiles_dir, rows, cols)
     summed.write.mode("overwrite").parquet(f"{out_dir}/sum")
     stored = spark.read.option("columnarReaderBatchSize", 64).parquet(f"{out_dir}/sum")
-    write_lines(block_text(stored, rows, cols), f"{out_dir}/text", line="text",
-                order_by=["block_i", "block_j"])
+    write_block_text(block_text(stored, rows, cols), f"{out_dir}/text")
     return unpack(stored, rows, cols)
 
 
@@ -180,7 +190,7 @@ def matrix_block_text(spark: SparkSession, data_dir: str, out_dir: str | None =
                         tiles.where(F.col("matrix") == "N").drop("matrix"), rows, cols)
     summed.write.mode("overwrite").parquet(f"{out_dir}/sum")
     texts = block_text(spark.read.parquet(f"{out_dir}/sum"), rows, cols)
-    write_lines(texts, f"{out_dir}/text", line="text", order_by=["block_i", "block_j"])
+    write_block_text(texts, f"{out_dir}/text")
     return texts
 
 

@@ -48,20 +48,26 @@ def text_lines(means: DataFrame) -> DataFrame:
     return means.select("key", kv_line("key", java_double("mean_value")).alias("line"))
 
 
-def keyed_value_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole keyed-average job.
+def keyed_means_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """The keyed-average job over any reading line table (stored, or raw text).
 
     Writes rejected lines (``rejects/``), the means (``means/``) and the
     ``key TAB mean`` text in key order (``text/``); returns ``key, mean_value``.
     """
-    out_dir = out_dir or run_dir(spark, "keyed_value_means")
-    keyed_value_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    keyed_value_means_rows(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/means")
+    reading_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    group_mean(parse_values(lines), "key", "value", mean_col="mean_value") \
+        .write.mode("overwrite").parquet(f"{out_dir}/means")
     means = spark.read.parquet(f"{out_dir}/means")
     write_lines(text_lines(means), f"{out_dir}/text", order_by=["key"])
     return means
 
 
+def keyed_value_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole keyed-average job over the readings of ``data_dir`` (see ``keyed_means_job``)."""
+    out_dir = out_dir or run_dir(spark, "keyed_value_means")
+    return keyed_means_job(spark, _lines(spark, data_dir), out_dir)
+
+
 def keyed_value_means_text(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """``key, line`` rows; also written as text files in key order."""

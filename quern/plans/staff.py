@@ -50,18 +50,30 @@ def join_text(rows: DataFrame) -> DataFrame:
                                 F.lit(" "), F.col("dname")).alias("line"))
 
 
-def employee_department_join(spark: SparkSession, data_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
-    """The whole join job: writes rejects, the joined rows and their text; returns the rows."""
-    out_dir = out_dir or run_dir(spark, "employee_department_join")
-    employee_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    rows = join_rows(employees_parsed(spark, data_dir), departments_parsed(spark, data_dir))
-    rows.write.mode("overwrite").parquet(f"{out_dir}/joined")
+def join_job(spark: SparkSession, employee_lines: DataFrame, department_lines: DataFrame,
+             out_dir: str) -> DataFrame:
+    """The join job over any two line tables (stored, or raw text).
+
+    Writes rejects (``rejects/``), the joined rows (``joined/``) and the
+    ``dno TAB ename dname`` text (``text/``); returns ``dno, ename, dname``.
+    """
+    staff_rejects(employee_lines, department_lines).write.mode("overwrite").parquet(
+        f"{out_dir}/rejects")
+    join_rows(parse_employees(employee_lines), parse_departments(department_lines)) \
+        .write.mode("overwrite").parquet(f"{out_dir}/joined")
     joined = spark.read.parquet(f"{out_dir}/joined")
     write_lines(join_text(joined), f"{out_dir}/text")
     return joined
 
 
+def employee_department_join(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """The whole join job over the tables of ``data_dir`` (see ``join_job``)."""
+    out_dir = out_dir or run_dir(spark, "employee_department_join")
+    return join_job(spark, read_line_table(spark, line_table(data_dir, EMPLOYEES)),
+                    read_line_table(spark, line_table(data_dir, DEPARTMENTS)), out_dir)
+
+
 def employee_department_text(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """The join's text lines; also written as text files."""

@@ -71,22 +71,29 @@ def text_lines(means: DataFrame) -> DataFrame:
     return means.select("bucket", kv_line("bucket", java_double("mean_total")).alias("line"))
 
 
-def trip_fare_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole trip job.
+def trip_means_job(spark: SparkSession, lines: DataFrame, out_dir: str,
+                   positive_only: bool = True) -> DataFrame:
+    """The trip job over any trip line table (stored, or read from raw text).
 
-    Reads every file of the trip table as one input, writes the rejected
-    data lines (``rejects/``) and the ``bucket TAB mean`` text lines in
-    bucket order (``text/``), and returns ``bucket, mean_total``.
+    Writes the rejected data lines (``rejects/``), the means (``means/``)
+    and the ``bucket TAB mean`` text lines in bucket order (``text/``), and
+    returns ``bucket, mean_total``.
     """
-    out_dir = out_dir or run_dir(spark, "trip_fare_means")
-    lines = _lines(spark, data_dir)
     trip_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    trip_fare_means_rows(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/means")
+    accepted = classify_trips(lines).where(F.col("kind") == "accepted")
+    bucket_means(with_bucket(accepted), positive_only).select("bucket", "mean_total") \
+        .write.mode("overwrite").parquet(f"{out_dir}/means")
     means = spark.read.parquet(f"{out_dir}/means")
     write_lines(text_lines(means), f"{out_dir}/text", order_by=["bucket"])
     return means
 
 
+def trip_fare_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole trip job over the trip table of ``data_dir`` (see ``trip_means_job``)."""
+    out_dir = out_dir or run_dir(spark, "trip_fare_means")
+    return trip_means_job(spark, _lines(spark, data_dir), out_dir)
+
+
 def trip_fare_means_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``bucket, line`` text rows; also written as text files in bucket order."""
     out_dir = out_dir or run_dir(spark, "trip_fare_means_text")
