@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from quern.session import build_session
 
 
-def _lines(spark, path: str, prefix: str = ""):
+def _lines(spark, path: str, prefix: str = "", numbered: bool = True):
     from quern.sources.lines import read_text_lines
-    lines = read_text_lines(spark, path)
+    lines = read_text_lines(spark, path, numbered=numbered)
     if prefix:
         lines = lines.withColumn("path", F.concat(F.lit(prefix), F.col("path")))
     return lines
@@ -66,7 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "add":
         from quern.plans.matrices import block_sum_job
         lines = _lines(spark, args.m, "m/").unionByName(_lines(spark, args.n, "n/"))
-        block_sum_job(spark, lines, args.output, args.rows, args.cols)
+        cells = _lines(spark, args.m, "m/", False).unionByName(_lines(spark, args.n, "n/", False))
+        block_sum_job(spark, lines, args.output, args.rows, args.cols, cell_lines=cells)
     elif args.job == "graph":
         from quern.plans.graph import group_sizes_job
         group_sizes_job(spark, _lines(spark, args.input), args.output, args.rounds)

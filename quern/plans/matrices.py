@@ -138,17 +138,19 @@ def _sum_and_write(spark: SparkSession, tiles_dir: str, out_dir: str,
 
 
 def block_sum_job(spark: SparkSession, lines: DataFrame, out_dir: str,
-                  rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
+                  rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS,
+                  cell_lines: DataFrame | None = None) -> DataFrame:
     """The matrix job over any line table (stored, or read from raw text).
 
     Writes rejects (``rejects/``), the stored tiles (``tiles/``), the summed
     blocks (``sum/``) and the block text in block order (``text/``); returns
     one row per position of every summed block: ``block_i, block_j, row,
-    col, v``.
+    col, v``. ``cell_lines`` may give the same lines without line numbers
+    (cheaper to read from raw text); only the rejects need them.
     """
     parse_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     tiles_dir = f"{out_dir}/tiles"
-    tile_matrices(parse_cells(lines), rows, cols).write.mode("overwrite") \
+    tile_matrices(parse_cells(cell_lines if cell_lines is not None else lines), rows, cols).write.mode("overwrite") \
         .partitionBy("matrix").parquet(tiles_dir)
     return _sum_and_write(spark, tiles_dir, out_dir, rows, cols)
 

@@ -23,14 +23,18 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def relative_path(root: str, file_col: str = "file") -> F.Column:
     """A file's path below ``root``, from the file URI Spark reports.
 
-    A regular expression per row would be costly; callers apply this to
-    one row per file or split.
+    The URI's scheme part varies (``file:/`` or ``file:///``), so the root's
+    bare path is located in it with a plain substring search and the rest
+    after it is kept; no regular expression runs per row.
     """
-    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/"))
-    return F.regexp_replace(F.col(file_col), "^.*?" + re.escape(bare) + "/", "")
+    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/")) + "/"
+    uri = F.col(file_col)
+    at = F.instr(uri, bare)
+    return F.when(at > 0, F.substr(uri, at + F.lit(len(bare)))).otherwise(uri)
 
 
-def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, root: str, glob: str | None = None,
+                    numbered: bool = True) -> DataFrame:
     """Read every text file under ``root`` into a line table.
 
     Lines end at ``\\n`` only, so a trailing carriage return stays in the
@@ -41,6 +45,9 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     within a split, which one task reads in order). Only the per-split
     summary, one row per split, is joined back; adaptive execution
     broadcasts it when its measured size is small.
+
+    ``numbered=False`` skips the numbering (``line_no`` is NULL), saving a
+    scan and the join for jobs that never report line numbers.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if glob:
@@ -51,6 +58,9 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
     )
+    if not numbered:
+        return raw.select(relative_path(root).alias("path"),
+                          F.lit(None).cast("bigint").alias("line_no"), "line")
     splits = raw.groupBy("file", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(

@@ -110,3 +110,12 @@ def test_join_stream_has_no_repeats_after_restart(spark, tmp_path):
     stage(spark, [("e/b", 1, "Cy,2,3 Ash Ct")], src, "b")
     got = sorted(tuple(r) for r in join_stream(spark, src + "/*", depts, work).collect())
     assert got == [(1, "Ann", "Lab"), (1, "Ann", "Ops"), (2, "Cy", "Art")]
+
+
+def test_read_text_lines_unnumbered_keeps_paths(spark, tmp_path):
+    root = tmp_path / "raw"
+    (root / "m").mkdir(parents=True)
+    (root / "m" / "a.txt").write_text("1,2,3\n\n4,5,6\n")
+    got = sorted((r["path"], r["line_no"], r["line"])
+                 for r in read_text_lines(spark, str(root), numbered=False).collect())
+    assert got == [("m/a.txt", None, ""), ("m/a.txt", None, "1,2,3"), ("m/a.txt", None, "4,5,6")]
