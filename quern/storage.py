@@ -29,3 +29,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -99,31 +99,41 @@ def graph_labels_stream_run(spark: SparkSession, source: str, work_dir: str, rou
 
 # Jobs over a data folder whose line tables are the arriving files.
 
+def _table_stream(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Where a table's files arrive: its own folder, or ``<table>*.parquet`` files in ``data_dir``."""
+    from quern import storage
+    folder = line_table(data_dir, table)
+    if storage.is_dir(spark, folder):
+        return folder, None
+    return data_dir, f"{table}*.parquet"
+
+
 def trip_fare_means_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streaming trip means over the trip line files of ``data_dir``."""
-    return trip_means_stream(spark, data_dir, work_dir or run_dir(spark, "trip_fare_means_stream"),
-                             glob="trip_lines*.parquet")
+    source, glob = _table_stream(spark, data_dir, "trip_lines")
+    return trip_means_stream(spark, source, work_dir or run_dir(spark, "trip_fare_means_stream"),
+                             glob=glob)
 
 
 def keyed_value_means_stream(spark: SparkSession, data_dir: str,
                              work_dir: str | None = None) -> DataFrame:
     """Streaming keyed means over the reading line files of ``data_dir``."""
-    return keyed_means_stream(spark, data_dir,
-                              work_dir or run_dir(spark, "keyed_value_means_stream"),
-                              glob="pair_lines*.parquet")
+    source, glob = _table_stream(spark, data_dir, "pair_lines")
+    return keyed_means_stream(spark, source,
+                              work_dir or run_dir(spark, "keyed_value_means_stream"), glob=glob)
 
 
 def employee_department_join_stream(spark: SparkSession, data_dir: str,
                                     work_dir: str | None = None) -> DataFrame:
     """Streaming join of the employee line files of ``data_dir`` to its departments."""
     depts = read_line_table(spark, line_table(data_dir, "department_lines"))
-    return join_stream(spark, data_dir, depts,
-                       work_dir or run_dir(spark, "employee_department_join_stream"),
-                       glob="employee_lines*.parquet")
+    source, glob = _table_stream(spark, data_dir, "employee_lines")
+    return join_stream(spark, source, depts,
+                       work_dir or run_dir(spark, "employee_department_join_stream"), glob=glob)
 
 
 def graph_labels_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streaming five-round labels over the adjacency line files of ``data_dir``."""
-    return graph_labels_stream_run(spark, data_dir,
-                                   work_dir or run_dir(spark, "graph_labels_stream"),
-                                   glob="adjacency_lines*.parquet")
+    source, glob = _table_stream(spark, data_dir, "adjacency_lines")
+    return graph_labels_stream_run(spark, source,
+                                   work_dir or run_dir(spark, "graph_labels_stream"), glob=glob)

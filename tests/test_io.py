@@ -119,3 +119,11 @@ def test_read_text_lines_unnumbered_keeps_paths(spark, tmp_path):
     got = sorted((r["path"], r["line_no"], r["line"])
                  for r in read_text_lines(spark, str(root), numbered=False).collect())
     assert got == [("m/a.txt", None, ""), ("m/a.txt", None, "1,2,3"), ("m/a.txt", None, "4,5,6")]
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
+    from quern.streaming.jobs import keyed_value_means_stream
+    data = reading_tables(tmp_path, spark)
+    got = sorted(tuple(r) for r in keyed_value_means_stream(
+        spark, data, str(tmp_path / "work")).collect())
+    assert got == [(1, 2, 2.0), (2, 1, 4.0), (5, 1, 0.5)]
