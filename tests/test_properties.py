@@ -93,3 +93,37 @@ def test_graph_label_stream_restart_equals_batch(spark, tmp_path):
             .coalesce(1).write.parquet(str(src / f"part{k}"))
         got = graph_labels_stream_run(spark, str(src) + "/*", work)
     assert sorted(tuple(r) for r in got.collect()) == batch
+
+
+def test_block_sums_agree_with_cell_sums_for_any_block_size(spark, data_dir, tmp_path):
+    from quern.plans import matrices
+    cells = {(r["i"], r["j"]): r["v"] for r in matrices.matrix_cell_sums(spark, data_dir).collect()}
+    for fn, (rows, cols) in ((matrices.matrix_block_sum_fine, (8, 6)),
+                             (matrices.matrix_block_sum, (200, 300))):
+        out = fn(spark, data_dir, out_dir=str(tmp_path / f"b{rows}"))
+        dense = {(r["block_i"] * rows + r["row"], r["block_j"] * cols + r["col"]): r["v"]
+                 for r in out.collect()}
+        assert all(dense[c] == v for c, v in cells.items())
+        assert all(v == 0.0 for c, v in dense.items() if c not in cells)
+
+
+def test_block_addition_commutes(spark, data_dir):
+    from quern.operators.blocks import add_blocks
+    from quern.plans.matrices import matrix_cells, tile_matrices
+    tiles = tile_matrices(matrix_cells(spark, data_dir), 8, 6)
+    m = tiles.where("matrix = 'M'").drop("matrix")
+    n = tiles.where("matrix = 'N'").drop("matrix")
+    ab = {(r[0], r[1]): list(r[2]) for r in add_blocks(m, n, 8, 6).collect()}
+    ba = {(r[0], r[1]): list(r[2]) for r in add_blocks(n, m, 8, 6).collect()}
+    assert ab == ba
+
+
+def test_group_sizes_sum_to_labelled_vertices(spark, data_dir, tmp_path):
+    out = str(tmp_path / "g")
+    sizes = graph.graph_group_sizes(spark, data_dir, out_dir=out).collect()
+    labelled = spark.read.parquet(f"{out}/labels/round=5").count()
+    assert sum(r["size"] for r in sizes) == labelled
+    rounds = [{r["id"]: r["label"] for r in spark.read.parquet(f"{out}/labels/round={k}").collect()}
+              for k in range(6)]
+    for before, after in zip(rounds, rounds[1:]):
+        assert all(after[v] <= label for v, label in before.items())
