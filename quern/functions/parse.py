@@ -13,7 +13,7 @@ every reference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits with an optional fraction (or a
@@ -99,7 +99,7 @@ def int64(c) -> Column:
     return _integer(c, "bigint")
 
 
-def settle(df, keep: list[str], parsed: list) -> "DataFrame":
+def settle(df: DataFrame, keep: list[str], parsed: list[Column]) -> DataFrame:
     """Emit ``parsed`` columns through a one-row generator, next to ``keep``.
 
     Filters on a derived column are normally pushed below the projections

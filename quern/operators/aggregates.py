@@ -29,7 +29,7 @@ def group_mean(df: DataFrame, key: str, value: str, *, count_col: str | None = N
     return out.select(*cols)
 
 
-def _local_running_counts(schema: T.StructType, keys: list[str]):
+def _local_running_counts(keys: list[str]):
     """Per-partition running count of ``c`` within runs of equal keys.
 
     The partition is already sorted by keys then value, so a key's run is
@@ -83,7 +83,7 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float,
                .sortWithinPartitions(*keys, value)
                .withColumn("pid", F.spark_partition_id()))
     schema = T.StructType(list(ordered.schema.fields) + [T.StructField("local_cum", T.LongType())])
-    local = ordered.mapInPandas(_local_running_counts(ordered.schema, keys), schema)
+    local = ordered.mapInPandas(_local_running_counts(keys), schema)
     summary = ordered.groupBy("pid", *keys).agg(F.sum("c").alias("part_n"))
     earlier = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from conftest import write_tables
 from quern.operators.state import StateTable, add_counts

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from quern.operators.aggregates import approx_quantiles, linear_fit, lower_quantile
 from quern.operators.blocks import add_blocks, block_text, tile, unpack
