@@ -123,11 +123,19 @@ def final_labels(spark: SparkSession, state_dir: str, r: int) -> DataFrame:
 
 
 def round_changes(spark: SparkSession, state_dir: str) -> DataFrame:
-    """``round, changed``: vertices whose label changed (or first appeared) per stored round."""
-    rounds = spark.read.parquet(state_dir)
-    return (rounds.where(F.col("round") >= 1).groupBy("round")
-            .agg(F.sum(F.col("changed").cast("bigint")).alias("changed"))
-            .select(F.col("round").cast("int").alias("round"), "changed"))
+    """``round, changed``: vertices whose label changed (or first appeared) per stored round.
+
+    Every stored round from 1 on gets a row, including rounds with no
+    labelled vertex at all.
+    """
+    stored = [int(n[6:]) for n in storage.list_dirs(spark, state_dir)
+              if n.startswith("round=") and n[6:].isdigit() and int(n[6:]) >= 1]
+    rounds = spark.createDataFrame([(r,) for r in sorted(stored)], "round int")
+    counts = (spark.read.parquet(state_dir).where(F.col("round") >= 1).groupBy("round")
+              .agg(F.sum(F.col("changed").cast("bigint")).alias("changed"))
+              .select(F.col("round").cast("int").alias("round"), "changed"))
+    return rounds.join(counts, "round", "left").select(
+        "round", F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"))
 
 
 def group_sizes(labels: DataFrame) -> DataFrame:

@@ -89,14 +89,24 @@ def store_tiles(spark: SparkSession, data_dir: str, tiles_dir: str,
     return tiles_dir
 
 
+# Stored tile table: one row per block of each matrix, partitioned by matrix.
+TILE_SCHEMA = "block_i bigint, block_j bigint, data array<double>, matrix string"
+
+
+def stored_tiles(spark: SparkSession, tiles_dir: str) -> DataFrame:
+    """The stored tile table (readable even when no block was stored)."""
+    return (spark.read.schema(TILE_SCHEMA).option("columnarReaderBatchSize", 64)
+            .parquet(tiles_dir))
+
+
 def read_tiles(spark: SparkSession, tiles_dir: str, matrix: str) -> DataFrame:
     """One matrix's stored blocks: ``block_i, block_j, data``.
 
     Blocks are large rows (``rows * cols`` doubles), so the Parquet reader
     is given small batches.
     """
-    return (spark.read.option("columnarReaderBatchSize", 64).parquet(tiles_dir)
-            .where(F.col("matrix") == matrix).select("block_i", "block_j", "data"))
+    return stored_tiles(spark, tiles_dir).where(F.col("matrix") == matrix).select(
+        "block_i", "block_j", "data")
 
 
 def sum_stored_tiles(spark: SparkSession, tiles_dir: str, rows: int, cols: int) -> DataFrame:
@@ -113,8 +123,7 @@ def matrix_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     out_dir = out_dir or run_dir(spark, "matrix_tiles")
     tiles_dir = store_tiles(spark, data_dir, f"{out_dir}/tiles", rows, cols)
-    stored = spark.read.option("columnarReaderBatchSize", 64).parquet(tiles_dir)
-    return unpack(stored, rows, cols, keys=("matrix",))
+    return unpack(stored_tiles(spark, tiles_dir), rows, cols, keys=("matrix",))
 
 
 def write_block_text(texts: DataFrame, path: str) -> str:

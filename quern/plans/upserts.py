@@ -39,7 +39,10 @@ def keyed_value_state_upsert(spark: SparkSession, data_dir: str,
     out_dir = out_dir or run_dir(spark, "keyed_value_state_upsert")
     lines = read_line_table(spark, line_table(data_dir, "pair_lines"))
     table = merge_keyed_batches(spark, lines, f"{out_dir}/state")
-    return table.current().select(
+    current = table.current()
+    if current is None:
+        current = spark.createDataFrame([], "key int, count bigint, value_sum double")
+    return current.select(
         "key", "count", "value_sum", (F.col("value_sum") / F.col("count")).alias("mean_value"))
 
 
@@ -67,7 +70,10 @@ def trip_bucket_state_upsert(spark: SparkSession, data_dir: str,
     out_dir = out_dir or run_dir(spark, "trip_bucket_state_upsert")
     lines = read_line_table(spark, line_table(data_dir, "trip_lines"))
     table = merge_trip_batches(spark, lines, f"{out_dir}/state")
-    return table.current().select(
+    current = table.current()
+    if current is None:
+        current = spark.createDataFrame([], "bucket bigint, trips bigint, total_sum double")
+    return current.select(
         "bucket", "trips", "total_sum", (F.col("total_sum") / F.col("trips")).alias("mean_total"))
 
 
