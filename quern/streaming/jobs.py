@@ -71,23 +71,29 @@ def graph_labels_stream_run(spark: SparkSession, source: str, work_dir: str, rou
                             files_per_batch: int | None = 1) -> DataFrame:
     """Keep five-round labels current as adjacency files arrive: ``id, label``.
 
-    Each batch's accepted lines are appended to a stored adjacency table
-    (one folder per batch, rewritten if the batch is replayed); the labels
-    are then recomputed over the whole stored graph and published as the
-    batch's snapshot. New links can lower any label within five hops, so
-    the rounds always start from the seeds.
+    Each batch's accepted lines and their links are stored in the batch's
+    own folder (rewritten if the batch is replayed), so earlier batches are
+    never parsed again; the labels are then recomputed over the whole stored
+    graph and published as the batch's snapshot. New links can shorten
+    paths anywhere within five hops, so the rounds start from the seeds.
+    A batch without accepted lines leaves the last snapshot in place.
     """
     accepted_dir = f"{work_dir}/accepted"
+    edges_dir = f"{work_dir}/edges"
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        adjacency_lines_accepted(batch).write.mode("overwrite").parquet(
-            f"{accepted_dir}/epoch={epoch}")
-        accepted = spark.read.parquet(accepted_dir).select("id", "links")
-        edges_dir = f"{work_dir}/edges/epoch={epoch}"
-        edges_of(accepted).write.mode("overwrite").parquet(edges_dir)
+        new = adjacency_lines_accepted(batch).select("id", "links")
+        new.write.mode("overwrite").parquet(f"{accepted_dir}/epoch={epoch}")
+        fresh = spark.read.parquet(f"{accepted_dir}/epoch={epoch}")
+        if fresh.limit(1).count() == 0 and epoch > 0:
+            return
+        # Only this batch's links are added; a link stored twice sends the same label twice,
+        # which leaves every minimum unchanged.
+        edges_of(fresh).write.mode("overwrite").parquet(f"{edges_dir}/epoch={epoch}")
+        declared = spark.read.parquet(accepted_dir).select("id").distinct()
+        edges = spark.read.parquet(edges_dir).select("src", "dst")
         state_dir = f"{work_dir}/labels/epoch={epoch}"
-        last = propagate(spark, accepted.select("id").distinct(), spark.read.parquet(edges_dir),
-                         state_dir, rounds)
+        last = propagate(spark, declared, edges, state_dir, rounds)
         final_labels(spark, state_dir, last).write.mode("overwrite").parquet(
             f"{work_dir}/out/epoch={epoch}")
 
