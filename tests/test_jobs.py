@@ -62,6 +62,7 @@ CASES = {
     "graph_labels_after_rounds": (graph.graph_labels_after_rounds, graph.GRAPH_LABELS_AFTER_ROUNDS_SQL),
     "graph_group_sizes": (graph.graph_group_sizes, graph.GRAPH_GROUP_SIZES_SQL),
     "graph_group_sizes_resume": (graph.graph_group_sizes_resume, graph.GRAPH_GROUP_SIZES_SQL),
+    "graph_labels_stream": (streams.graph_labels_stream, graph.GRAPH_LABELS_AFTER_ROUNDS_SQL),
     "graph_group_sizes_text": (graph.graph_group_sizes_text, graph.GRAPH_GROUP_SIZES_TEXT_SQL),
     "graph_components_converged": (graph.graph_components_converged,
                                    graph.GRAPH_COMPONENTS_CONVERGED_SQL),
