@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.parse import field, fields, finite, parse_decimal, settle, trim_spaces
-from quern.functions.rounding import round_half_up
+from quern.functions.rounding import bucket_bounds, round_half_up
 
 PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -85,5 +85,6 @@ def with_bucket(trips: DataFrame, distance: str = "trip_distance",
     never sees a distance too large for a BIGINT.
     """
     x = F.col(distance)
-    kept = trips.where((x >= F.lit(lo - 0.5)) & (x < F.lit(hi - 0.5)))
+    low, high = bucket_bounds(lo, hi)
+    kept = trips.where((x >= F.lit(low)) & (x < F.lit(high)))
     return kept.withColumn("bucket", round_half_up(x))
