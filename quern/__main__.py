@@ -31,23 +31,26 @@ def _lines(spark, path: str, prefix: str = "", numbered: bool = True):
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m quern", description=__doc__.split("\n")[0])
+    parser = argparse.ArgumentParser(prog="python -m quern", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="job", required=True)
+    helps = {"trip": "mean total amount per rounded trip distance (positive means)",
+             "keyed": "mean value per integer key"}
     for name in ("trip", "keyed"):
-        p = sub.add_parser(name)
+        p = sub.add_parser(name, help=helps[name])
         p.add_argument("input")
         p.add_argument("output")
-    p = sub.add_parser("join")
+    p = sub.add_parser("join", help="every employee paired with every department of its number")
     p.add_argument("employees")
     p.add_argument("departments")
     p.add_argument("output")
-    p = sub.add_parser("add")
+    p = sub.add_parser("add", help="tile two coordinate-format matrices into blocks and add them")
     p.add_argument("m")
     p.add_argument("n")
     p.add_argument("output")
     p.add_argument("--rows", type=int, default=200)
     p.add_argument("--cols", type=int, default=300)
-    p = sub.add_parser("graph")
+    p = sub.add_parser("graph", help="group sizes after minimum-label propagation rounds")
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--rounds", type=int, default=5)
