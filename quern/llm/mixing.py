@@ -26,7 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.llm.tables import documents, stored
+from quern.llm.tables import documents
+from quern.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Relative weights, repeated over the sources in order.

@@ -1,11 +1,11 @@
-"""Reading the corpus tables and keeping intermediate ones in the shared folder."""
+"""Reading the corpus tables, with a key for every row."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.session import line_table, run_dir
+from quern.session import line_table
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,17 +13,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(line_table(data_dir, "documents"))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh table in the shared folder and read it back.
-
-    Later steps then start from files every executor can reach, so a lost
-    executor costs only the tasks it ran.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key() -> Column:
     """A key of one document row: rows that share an id but not a text differ in it."""
     return F.xxhash64("doc_id", "text")

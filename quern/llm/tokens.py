@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from quern.llm import simple8b
 from quern.llm.arrays import slices, spread
-from quern.llm.tables import documents, stored
+from quern.llm.tables import documents
+from quern.storage import stored
 
 # Ids gathered before a shard is written; a longer document makes a longer shard.
 SHARD_IDS = 1 << 20
