@@ -16,11 +16,12 @@ folder, which cuts lineage and keeps the run restartable.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def _key(declared_flag, vid):
     return F.struct(declared_flag.alias("u"), vid.alias("id"))
 
@@ -42,17 +43,28 @@ def both_ways(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a vertex to the smallest of its closed neighbourhood."""
-    low = e.groupBy("a").agg(F.min("b").alias("m"))
-    low = low.select("a", F.least("a", "m").alias("m"))
-    out = e.where(F.col("b") > F.col("a")).join(low, "a").select(
-        F.col("b").alias("a"), F.col("m").alias("b"))
+def neighbourhoods(e: DataFrame) -> DataFrame:
+    """``a, low, high``: the least and greatest neighbour of every vertex (combined map-side)."""
+    return e.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+
+
+def large_star(e: DataFrame, near: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest of its closed neighbourhood.
+
+    ``near`` is the stored result of ``neighbourhoods(e)``: with a plain
+    table on either side, Spark can split a vertex that holds most edges.
+    """
+    out = e.where(F.col("b") > F.col("a")).join(near, "a").select(
+        F.col("b").alias("a"), F.least("a", "low").alias("b"))
     return both_ways(out.where(F.col("a") != F.col("b")))
 
 
 def small_star(e: DataFrame) -> DataFrame:
-    """Link a vertex and its smaller neighbours to the smallest of them."""
+    """Link a vertex and its smaller neighbours to the smallest of them.
+
+    A root has no smaller neighbour, so the vertex that gathers a
+    component's edges takes no part in this join.
+    """
     lower = e.where(F.col("b") < F.col("a"))
     low = lower.groupBy("a").agg(F.min("b").alias("m"))
     neighbours = lower.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -60,22 +72,21 @@ def small_star(e: DataFrame) -> DataFrame:
     return both_ways(neighbours.unionByName(itself).where(F.col("a") != F.col("b")))
 
 
-def _path(work_dir: str, r: int) -> str:
-    return f"{work_dir.rstrip('/')}/round={r}"
-
+def contract(spark: SparkSession, e: DataFrame, work_dir: str) -> DataFrame:
+    """Alternate large-star and small-star until every component is a star.
 
-def contract(spark: SparkSession, e: DataFrame, work_dir: str, max_rounds: int = 10_000) -> DataFrame:
-    """Alternate large-star and small-star until the edge set stops changing."""
-    e.write.mode("overwrite").parquet(_path(work_dir, 0))
-    current = spark.read.parquet(_path(work_dir, 0))
-    for r in range(1, max_rounds + 1):
-        small_star(large_star(current)).write.mode("overwrite").parquet(_path(work_dir, r))
-        nxt = spark.read.parquet(_path(work_dir, r))
-        if nxt.exceptAll(current).limit(1).count() == 0 and \
-                current.exceptAll(nxt).limit(1).count() == 0:
-            return nxt
-        current = nxt
-    raise RuntimeError(f"star contraction did not settle in {max_rounds} rounds")
+    That is so when no vertex has both a smaller and a larger neighbour,
+    which the stored neighbourhoods of a round show without comparing edges.
+    """
+    folder = work_dir.rstrip("/")
+    for r in itertools.count():
+        e.write.mode("overwrite").parquet(f"{folder}/round={r}/edges")
+        current = spark.read.parquet(f"{folder}/round={r}/edges")
+        neighbourhoods(current).write.mode("overwrite").parquet(f"{folder}/round={r}/near")
+        near = spark.read.parquet(f"{folder}/round={r}/near")
+        if near.where((F.col("low") < F.col("a")) & (F.col("high") > F.col("a"))).isEmpty():
+            return current
+        e = small_star(large_star(current, near))
 
 
 def component_labels(spark: SparkSession, declared: DataFrame, edges: DataFrame,
@@ -91,4 +102,5 @@ def component_labels(spark: SparkSession, declared: DataFrame, edges: DataFrame,
         "id", F.coalesce("label", "id").alias("label"))
 
 
-__all__ = ["component_labels", "contract", "keyed_edges", "large_star", "small_star"]
+__all__ = ["component_labels", "contract", "keyed_edges", "large_star",
+           "neighbourhoods", "small_star"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables, from ``spark.checkpoint.dir``.
 
     Stored job state and lineage cuts must live where every executor can
-    read them, so the folder comes from the session, never from a
-    machine-local default.
+    read them. Only a local session, whose executors are this process, gets
+    a temporary folder when none is set; a cluster without one is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="quern-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "

@@ -1,8 +1,10 @@
-"""Folder checks on the cluster file system (through Spark's Hadoop client)."""
+"""Tables and folders on the cluster file system (through Spark's Hadoop client)."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from quern.session import run_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,8 +32,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder."""
     hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    Later steps then start from files every executor can reach, so a lost
+    executor costs only the tasks it ran, and two readers of the table see
+    the same rows in the same partitions.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
