@@ -80,9 +80,10 @@ def encode(values: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarr
             escaped = first[of]
             packed[of] = np.arange(len(escaped), dtype=np.uint64)
             continue
+        at, word = first[of], np.full(int(of.sum()), np.uint64(s) << _SHIFT)
         for k in range(COUNTS[s] if WIDTHS[s] else 0):
-            packed[of] |= values[first[of] + k] << np.uint64(k * WIDTHS[s])
-        packed[of] |= np.uint64(s) << _SHIFT
+            word |= values[at + k] << np.uint64(k * WIDTHS[s])
+        packed[of] = word
     offsets = np.searchsorted(first, np.arange(blocks) * block)
     plain = values[first[selector == 0]]
     return np.concatenate([packed, plain]), offsets
@@ -103,7 +104,7 @@ def decode(words: np.ndarray, total: int) -> np.ndarray:
         if s == 0:
             out[first[of]] = plain[(packed[of] & _LOW).astype(np.int64)]
             continue
-        mask = np.uint64((1 << int(WIDTHS[s])) - 1)
+        at, word, mask = first[of], packed[of], np.uint64((1 << int(WIDTHS[s])) - 1)
         for k in range(COUNTS[s] if WIDTHS[s] else 0):
-            out[first[of] + k] = (packed[of] >> np.uint64(k * WIDTHS[s])) & mask
+            out[at + k] = (word >> np.uint64(k * WIDTHS[s])) & mask
     return out

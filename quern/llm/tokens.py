@@ -37,6 +37,19 @@ SHARDS = ("part int, before bigint, n_ids bigint, doc_ids array<bigint>, "
           "counts array<bigint>, words binary, blocks array<bigint>")
 
 
+class Numbers(dict):
+    """Numbers strings in the order they are first looked up; ``new`` lists the latest."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
+
+
 class PieceEncoder:
     """A byte-level tokenizer that encodes each distinct piece of text once.
 
@@ -57,7 +70,7 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.ids = np.zeros(1 << 16, np.int32)
         self.begins = np.zeros(1 << 16, np.int64)
         self.counts = np.full(1 << 16, -1, np.int64)
@@ -67,10 +80,10 @@ class PieceEncoder:
         return [np.array(e.ids, np.int32)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, pieces: list[str]) -> None:
+    def learn(self) -> None:
         """Encode new pieces many at a time; each begins at its leading space."""
-        first = len(self.known)
-        self.known.update(zip(pieces, range(first, first + len(pieces))))
+        pieces, self.known.new = self.known.new, []
+        first = len(self.known) - len(pieces)
         while len(self.known) > len(self.counts):
             self.begins = np.concatenate([self.begins, np.zeros_like(self.begins)])
             self.counts = np.concatenate([self.counts, np.full_like(self.counts, -1)])
@@ -94,19 +107,18 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.forget()
         cut = [text.split(" ") for text in texts]
-        new = set()
-        for pieces in cut:
-            new.update(pieces[1:])
-        self.learn([p for p in new if p not in self.known])
-        heads = self.whole([pieces[0] for pieces in cut])
+        heads = [pieces.pop(0) for pieces in cut]
+        # Looking a new piece up gives it the next number and notes it for learn().
+        numbers = [np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+                   for pieces in cut]
+        self.learn()
         out = []
-        for text, pieces, head in zip(texts, cut, heads):
-            at = np.fromiter(map(self.known.__getitem__, pieces[1:]), np.int64, len(pieces) - 1)
+        for text, head, ids, at in zip(texts, heads, self.whole(heads), numbers):
             counts = self.counts[at]
-            plain = not len(at) or (counts.min() >= 0 and not (pieces[0] or "x")[-1].isspace()
-                                    and pieces[0] != "")
-            out.append(np.concatenate([head, self.ids[spread(self.begins[at], counts)]])
-                       if plain else self.whole([text])[0])
+            if len(at) and (counts.min() < 0 or not head or head[-1].isspace()):
+                out += self.whole([text])
+            else:
+                out.append(np.concatenate([ids, self.ids[spread(self.begins[at], counts)]]))
         return out
 
 
