@@ -135,7 +135,7 @@ def window_mask(offsets: np.ndarray, size: int) -> np.ndarray:
     return left[:max(0, total - size + 1)] >= size
 
 
-def _sliding(values: np.ndarray, width: int, op) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, op) -> np.ndarray:
     """``op`` (minimum or maximum) over every ``width`` consecutive values."""
     span = 1
     while span < width:
@@ -155,11 +155,11 @@ def window_minima(values: np.ndarray, valid: np.ndarray, width: int) -> np.ndarr
     chosen = np.zeros(len(values), bool)
     if len(values) < width:
         return chosen
-    least = np.where(valid[:len(values) - width + 1], _sliding(values, width, np.minimum),
+    least = np.where(valid[:len(values) - width + 1], sliding(values, width, np.minimum),
                      values.dtype.type(0))
     padded = np.zeros(len(values) + width - 1, values.dtype)
     padded[width - 1:width - 1 + len(least)] = least
-    return _sliding(padded, width, np.maximum) == values
+    return sliding(padded, width, np.maximum) == values
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
