@@ -11,22 +11,22 @@ A source never goes through one task: the sort spreads it over ranges, and
 only one row for each range and source is summed up across them.
 
 Words are runs of characters other than space and tab to carriage return.
-A NULL or empty text has no words and is taken with the rows around it,
-adding nothing. A NULL source is a source of its own, ordered last.
+A NULL or empty text has none and is never taken. A NULL source is a source of its own, ordered last.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quern.llm.tables import documents
+from quern.llm.tables import documents, joined_once, unused_name
 from quern.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,6 +115,10 @@ def running_sums(sized: DataFrame) -> DataFrame:
             .drop("part", "before", "s", "p", "skipped"))
 
 
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text", "source")
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
         epochs: float = EPOCHS) -> DataFrame:
     """``doc_id, row, size, source_size, target, taken`` for each row of ``docs``.
@@ -124,7 +128,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     """
     sized = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "source",
-        F.xxhash64("doc_id", "text", "source").alias("row"),
+        _row().alias("row"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
     ).withColumn("key", F.xxhash64(F.lit("mix"), "row"))
     goals = source_targets(sized, weights, share, epochs)
@@ -137,6 +141,33 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
                        (passes * F.col("size") + partial).cast("bigint").alias("taken"))
 
 
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
+                    epochs: float = EPOCHS) -> DataFrame:
+    """The mix itself: rows of ``docs`` with all their columns, as often as they are taken.
+
+    The last document of a source ends at the budget's last word.
+    """
+    taken = (mix(docs, weights, share, epochs).groupBy("row")
+             .agg(F.sum("taken").alias("taken"), F.max("size").alias("size")).where(F.col("taken") > 0))
+    rows = joined_once(docs, _row(), taken)
+    copies = F.floor(F.col("taken") / F.col("size")).cast("int")
+    whole = rows.select("doc", F.explode(F.array_repeat(F.lit(1), copies)).alias("copy")).select("doc.*")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, texts = batch.schema.get_field_index("text"), []
+            for text, words in zip(batch.column("text").to_pylist(), batch.column(last).to_pylist()):
+                ends = (m.end() for m in re.finditer(WORD, text))
+                texts.append(text[:next(end for n, end in enumerate(ends, 1) if n == words)])
+            batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch.select(docs_columns)
+
+    last, docs_columns = unused_name(docs, "words"), docs.columns
+    part = (rows.withColumn("rest", F.col("taken") % F.col("size")).where(F.col("rest") > 0)
+            .select("doc.*", F.col("rest").alias(last)).mapInArrow(cut, docs.schema))
+    return whole.unionByName(part)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     return mix(documents(spark, data_dir)).drop("row")

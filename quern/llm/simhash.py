@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.arrays import slices
-from quern.llm.tables import documents, keyed_documents
+from quern.llm.tables import documents, joined_once, keyed_documents
 from quern.operators.components import component_labels
 from quern.session import run_dir
 from quern.storage import stored
@@ -68,14 +68,13 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in slices(batch, "text"):
             texts = part.column("text").cast(pa.binary()).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([fingerprint(t) for t in texts], pa.int64())],
-                ["doc_id", "fingerprint"])
+                [part.column("doc_id"), part.column("row"), pa.array([fingerprint(t) for t in texts], pa.int64())],
+                ["doc_id", "row", "fingerprint"])
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed 64-bit integer) for every row."""
-    return keyed_documents(docs).select("doc_id", "text").mapInArrow(
-        _fingerprints, "doc_id bigint, fingerprint bigint")
+    """``doc_id, row, fingerprint`` (a signed 64-bit integer) for every row."""
+    return keyed_documents(docs).mapInArrow(_fingerprints, "doc_id bigint, row bigint, fingerprint bigint")
 
 
 def covering_masks(bits: Sequence[int], radius: int = RADIUS) -> list[int]:
@@ -142,6 +141,13 @@ def components(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     any other. Repeated rows give repeated results; a NULL id never names a
     component unless all its ids are NULL.
     """
+    marked, named = _grouped(docs, radius)
+    return (marked.join(named, F.col("fingerprint") == F.col("fp"))
+            .select("doc_id", "fingerprint", "component_id"))
+
+
+def _grouped(docs: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Stored fingerprints of all rows, and for each one (``fp``) its group: ``label, component_id``."""
     spark = docs.sparkSession
     marked = stored(fingerprints(docs), "simhash-fingerprints")
     distinct = stored(marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first")),
@@ -151,10 +157,21 @@ def components(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
                               run_dir(spark, "simhash-stars"))
     first = stored(distinct.join(linked, F.col("fp") == F.col("id")), "simhash-labels")
     lowest = stored(first.groupBy("label").agg(F.min("first").alias("component_id")), "simhash-lowest")
-    named = stored(first.select("fp", "label").join(lowest, "label").select("fp", "component_id"),
-                   "simhash-components")
-    return (marked.join(named, F.col("fingerprint") == F.col("fp"))
-            .select("doc_id", "fingerprint", "component_id"))
+    return marked, stored(first.select("fp", "label").join(lowest, "label"), "simhash-components")
+
+
+def one_of_each(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """One row of every near-duplicate group, with all its columns: the one with the smallest id.
+
+    A NULL id counts as greater than all others; equal ids are told apart
+    by a hash of the text.
+    """
+    marked, named = _grouped(docs, radius)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    best = (marked.join(named, F.col("fingerprint") == F.col("fp")).groupBy("label")
+            .agg(F.min(order).getField("row").alias("row")).select("row"))
+    key = F.xxhash64(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
+    return joined_once(docs, key, best).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
