@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quern.llm.arrays import IS_SPACE, slices, text_bytes, window_hashes, window_mask, word_hashes, words
 from quern.llm.tables import documents
+from quern.llm.workers import release
 from quern.storage import stored
 
 ORDER = 4
@@ -35,7 +36,7 @@ MAX_REPEATED = 50
 SPREADS = 4.0
 LEAST_WIDTH = 0.5
 # Bytes whose n-grams are counted together before they leave a task.
-COUNT_BYTES = 8 << 20
+COUNT_BYTES = 2 << 20
 
 _BITS = 6
 SYMBOLS = b"#*$%&|<>"
@@ -137,6 +138,7 @@ def train(docs: DataFrame) -> dict[str, list[dict[str, np.ndarray]]]:
     """A model for each language of ``docs`` (``text``, ``lang``), from all of its text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for part in slices(batch, "text", COUNT_BYTES):
                 lang = part.column("lang").dictionary_encode()

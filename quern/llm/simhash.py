@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from quern.llm.arrays import slices
 from quern.llm.tables import documents, joined_once, keyed_documents
+from quern.llm.workers import release
 from quern.operators.components import component_labels
 from quern.session import run_dir
 from quern.storage import stored
@@ -64,6 +65,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
         for part in slices(batch, "text"):
             texts = part.column("text").cast(pa.binary()).to_pylist()

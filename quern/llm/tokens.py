@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quern.llm import simple8b
 from quern.llm.arrays import slices, spread
 from quern.llm.tables import documents
+from quern.llm.workers import kept
 from quern.storage import stored
 
 # Ids gathered before a shard is written; a longer document makes a longer shard.
@@ -122,18 +123,6 @@ class PieceEncoder:
         return out
 
 
-_ENCODERS: dict[int, PieceEncoder] = {}
-
-
-def _encoder(definition: str) -> PieceEncoder:
-    """One encoder a worker process, kept from task to task."""
-    key = hash(definition)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = PieceEncoder(definition)
-    return _ENCODERS[key]
-
-
 def _shard(before: int, docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
     values = np.concatenate(ids)
     words, blocks = simple8b.encode(values)
@@ -155,7 +144,9 @@ def write_shards(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, names, ids, held = _encoder(shared.value), 0, [], [], 0
+        definition = shared.value
+        encoder = kept(hash(definition), lambda: PieceEncoder(definition))
+        before, names, ids, held = 0, [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 names += part.column("doc_id").to_pylist()
