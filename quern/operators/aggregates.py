@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quern.storage import stored
 
 def group_mean(df: DataFrame, key: str, value: str, *, count_col: str | None = None,
                sum_col: str | None = None, mean_col: str = "mean") -> DataFrame:
@@ -71,6 +72,8 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float,
     2. Range-partition and sort those pairs by ``(keys, value)``; a hot key's
        values spread over many partitions.
     3. In each partition, a running count per key (Arrow batches, no shuffle).
+       The result is stored with its partition number: sampled range bounds
+       may differ from run to run, and both readers below must see the same.
     4. A summary of one row per (partition, key) gives, per key, the count
        in earlier partitions; it has at most partitions + keys rows.
     5. The row whose cumulative range covers rank k is the answer.
@@ -83,8 +86,8 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float,
                .sortWithinPartitions(*keys, value)
                .withColumn("pid", F.spark_partition_id()))
     schema = T.StructType(list(ordered.schema.fields) + [T.StructField("local_cum", T.LongType())])
-    local = ordered.mapInPandas(_local_running_counts(keys), schema)
-    summary = ordered.groupBy("pid", *keys).agg(F.sum("c").alias("part_n"))
+    local = stored(ordered.mapInPandas(_local_running_counts(keys), schema), "quantile-ranks")
+    summary = local.groupBy("pid", *keys).agg(F.sum("c").alias("part_n"))
     earlier = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     summary = summary.select(

@@ -18,6 +18,7 @@ from quern.session import line_table, run_dir
 from quern.sinks.text import write_lines
 from quern.sources.adjacency import adjacency_lines_accepted, adjacency_rejects
 from quern.sources.lines import read_line_table
+from quern.storage import stored
 
 TABLE = "adjacency_lines"
 ROUNDS = 5
@@ -192,8 +193,10 @@ def graph_undeclared_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = _accepted(spark, data_dir)
     edges = edges_of(accepted)
     declared = accepted.select(F.col("id").alias("dst")).distinct()
-    return (edges.join(declared, "dst", "left_anti")
-            .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("listed_by")))
+    # Counted and stored first: the join meets one row for each target, however many list it
+    # (the optimizer would move it below an aggregate that is not stored).
+    listed = stored(edges.groupBy("dst").agg(F.count(F.lit(1)).alias("listed_by")), "listed-vertices")
+    return listed.join(declared, "dst", "left_anti").select(F.col("dst").alias("id"), "listed_by")
 
 
 def graph_repeated_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,11 +209,12 @@ def graph_one_way_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links ``src -> dst`` (src != dst) to a declared dst that does not link back."""
     accepted = _accepted(spark, data_dir)
     edges = edges_of(accepted)
-    declared = accepted.select(F.col("id").alias("dst")).distinct()
+    # Stored, so that Spark can split a target that many vertices link to.
+    declared = stored(accepted.select(F.col("id").alias("dst")).distinct(), "declared-vertices")
     reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     return (edges.where(F.col("src") != F.col("dst"))
-            .join(declared, "dst", "left_semi")
             .join(reverse, ["src", "dst"], "left_anti")
+            .join(declared, "dst", "left_semi")
             .select("src", "dst"))
 
 

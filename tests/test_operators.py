@@ -159,3 +159,24 @@ def test_negative_or_null_index_raises(spark):
     for rows in ([(-1, 0, 1.0)], [(None, 0, 1.0)], [(0, 0, None)]):
         with pytest.raises(Exception):
             tile(cells(spark, rows), 2, 2).collect()
+
+
+def test_medians_do_not_depend_on_shuffle_reuse(spark):
+    from quern.operators.aggregates import lower_quantile
+    df = spark.range(20_000).selectExpr("id % 601 as k", "(id * 7919) % 1009 as v")
+    found = []
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            found.append(sorted(map(tuple, lower_quantile(df, ["k"], "v", 0.5).collect())))
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+    assert found[0] == found[1]
+    assert len(found[0]) == 601
+
+
+def test_undeclared_targets_are_counted_before_the_join(spark, data_root):
+    from quern.plans.graph import graph_undeclared_vertices
+    plan = graph_undeclared_vertices(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan.split("Join LeftAnti")[1]
+    assert "listed_by" in joined.split("Relation")[1]  # the join reads stored counts, not links
