@@ -56,7 +56,7 @@ def merge_trip_batches(spark: SparkSession, lines: DataFrame, state_root: str) -
     table = StateTable(spark, state_root, ["bucket"])
     combine = add_counts(["bucket"], ["trips", "total_sum"])
     for folder in _batches(lines, month_folder(F.col("path"))):
-        chosen = lines.where(month_folder(F.col("path")) == folder)
+        chosen = lines.where(F.col("path").startswith(folder) & (month_folder(F.col("path")) == folder))
         trips = with_bucket(classify_trips(chosen).where(F.col("kind") == "accepted"))
         batch = trips.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_sum"))
