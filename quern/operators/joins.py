@@ -1,52 +1,21 @@
 """Equi-joins that keep every pair and survive skewed keys.
 
-``equi_join`` broadcasts the right side only after counting it against a
-row limit; past that limit it runs a shuffle join in which keys that are
-hot on the left are salted: their left rows spread over ``salts``
-sub-keys and their right rows are copied once per sub-key, so a key with a
-third of the left rows is split across many tasks instead of one. The hot
-key list is itself bounded (a key is hot only above a share of the rows),
-so it is small by construction.
+How to join is left to adaptive execution, which decides by measured
+bytes: a small side is broadcast, and between two large sides a partition
+that one key fills is split, its partner's rows copied to each piece. That
+needs a plain table or shuffle on either side, so aggregate after the join
+or store an aggregated side first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest right side (rows) that is broadcast to every task.
-BROADCAST_ROWS = 1_000_000
-# A left key holding more than this share of left rows is salted.
-HOT_SHARE = 0.01
 
-
-def equi_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner", *,
-              broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE,
-              salts: int | None = None) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join on one key column; a key with m left and n right rows gives m*n rows.
 
     NULL keys never match (SQL rules). ``how`` is 'inner', 'left_anti' or
     'left_semi'.
     """
-    if right.count() <= broadcast_rows:
-        return left.join(F.broadcast(right), on, how)
-    if how != "inner":
-        return left.join(right, on, how)
-    spark = left.sparkSession
-    salts = salts or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    total = left.count()
-    hot = (left.groupBy(on).count()
-           .where(F.col("count") > F.lit(max(1, int(total * hot_share))))
-           .select(on, F.lit(True).alias("__hot")))
-    # At most 1 / hot_share keys can pass the threshold.
-    hot = F.broadcast(hot)
-    salted_left = (left.join(hot, on, "left")
-                   .withColumn("__salt", F.when(F.col("__hot"), (F.rand(seed=17) * salts).cast("int"))
-                               .otherwise(F.lit(0)))
-                   .drop("__hot"))
-    salted_right = (right.join(hot, on, "left")
-                    .withColumn("__salt", F.explode(
-                        F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                        .otherwise(F.array(F.lit(0)))))
-                    .drop("__hot"))
-    return salted_left.join(salted_right, [on, "__salt"], "inner").drop("__salt")
+    return left.join(right, on, how)

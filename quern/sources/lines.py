@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quern.storage import qualified
+
 LINE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("line_no", T.LongType(), False),
@@ -49,6 +51,7 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None,
     ``numbered=False`` skips the numbering (``line_no`` is NULL), saving a
     scan and the join for jobs that never report line numbers.
     """
+    root = qualified(spark, root)  # a relative root could match inside a parent folder's name
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -13,6 +13,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full: with its file system, and absolute."""
+    hpath, fs = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists."""
     hpath, fs = _fs(spark, path)

@@ -17,7 +17,7 @@ from quern.streaming.sources import run_until_idle, stream_lines
 
 
 def trip_means_stream(spark: SparkSession, source: str, work_dir: str, fmt: str = "parquet",
-                      glob: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                      glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the trip bucket means over files arrived under ``source``; return the result.
 
     State (per-bucket count and sum) and progress live in
@@ -36,7 +36,7 @@ def trip_means_stream(spark: SparkSession, source: str, work_dir: str, fmt: str
 
 
 def keyed_means_stream(spark: SparkSession, source: str, work_dir: str, fmt: str = "parquet",
-                       glob: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                       glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the keyed means over files arrived under ``source``: ``key, count, mean_value``."""
     values = keyed_values(stream_lines(spark, source, fmt, glob, files_per_batch))
     agg = values.groupBy("key").agg(F.count(F.lit(1)).alias("count"),
@@ -50,7 +50,7 @@ def keyed_means_stream(spark: SparkSession, source: str, work_dir: str, fmt: str
 
 def join_stream(spark: SparkSession, source: str, department_lines: DataFrame, work_dir: str,
                 fmt: str = "parquet", glob: str | None = None,
-                files_per_batch: int | None = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """Join arriving employee files to the fixed departments; append rows to ``work_dir/out``.
 
     The department list is small and fixed, so it is broadcast to the
@@ -68,7 +68,7 @@ def join_stream(spark: SparkSession, source: str, department_lines: DataFrame, w
 
 def graph_labels_stream_run(spark: SparkSession, source: str, work_dir: str, rounds: int = 5,
                             fmt: str = "parquet", glob: str | None = None,
-                            files_per_batch: int | None = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Keep five-round labels current as adjacency files arrive: ``id, label``.
 
     Each batch's accepted lines and their links are stored in the batch's

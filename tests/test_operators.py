@@ -72,14 +72,18 @@ def test_linear_fit_recovers_line(spark):
     assert r["n"] == 10 and abs(r["intercept"] - 3.0) < 1e-9 and abs(r["slope"] - 2.0) < 1e-9
 
 
-def test_equi_join_multiplicity_and_salted_path(spark):
+def test_equi_join_multiplicity_with_and_without_broadcast(spark):
     left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")] + [(7, f"h{i}") for i in range(50)],
                                  "k int, l string")
     right = spark.createDataFrame([(1, "x"), (1, "y"), (1, "z"), (3, "w"), (None, "m"), (7, "q")],
                                   "k int, r string")
     plain = sorted(equi_join(left, right, "k").collect())
-    salted = sorted(equi_join(left, right, "k", broadcast_rows=0, hot_share=0.1, salts=4).collect())
-    assert plain == salted
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(equi_join(left, right, "k").collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plain == shuffled
     assert sum(1 for r in plain if r["k"] == 1) == 6
     assert sum(1 for r in plain if r["k"] == 7) == 50
     assert {r["k"] for r in plain} == {1, 7}

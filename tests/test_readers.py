@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from conftest import lines_df
@@ -143,3 +145,11 @@ def test_on_error_policy(spark):
         accepted_rows(classified, "fail")
     clean = classify_readings(lines_df(spark, ["1,2.0", ""]))
     assert accepted_rows(clean, "fail").count() == 1
+
+
+def test_paths_below_a_relative_root(spark, tmp_path):
+    from quern.sources import read_text_lines
+    folder = tmp_path / "team" / "m"
+    folder.mkdir(parents=True)
+    (folder / "part.txt").write_text("1,2\n")
+    assert read_text_lines(spark, os.path.relpath(folder)).first()["path"] == "part.txt"
