@@ -12,9 +12,11 @@ least hash among the short windows inside a longer one stands for it, and
 equal long windows choose the same one.
 
 Each level sorts hashes by value and document. Equal ones are then
-neighbours, read in a stream that remembers one document, so a passage on a
-third of all documents needs no more memory than any other. The texts are
-shuffled once; all levels join the same exchange.
+neighbours, read in a stream that remembers one document. Of a passage that
+many documents hold, only the first and last document of every slice of
+texts have to meet: those between them are settled where they are found and
+spread over all partitions. The texts are shuffled once; all levels join the
+same exchange.
 
 Words are runs of bytes other than space and tab to carriage return. NULL
 and empty texts have none. A NULL id counts as greater than all others.
@@ -48,10 +50,27 @@ def levels(window: int = WINDOW) -> list[int]:
     return out
 
 
+def between(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """True where both a smaller and a greater document have the same hash.
+
+    Such a row is shared and not the first, whatever other tasks hold.
+    """
+    out = np.zeros(len(hashes), bool)
+    if len(hashes):
+        order = np.argsort(hashes)
+        hashes, docs = hashes[order], docs[order]
+        begins = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        counts = np.diff(np.r_[begins, len(hashes)])
+        low, high = (np.repeat(op.reduceat(docs, begins), counts) for op in (np.minimum, np.maximum))
+        out[order] = (docs > low) & (docs < high)
+    return out
+
+
 def repeated(later_only: bool):
     """A pass over rows sorted by ``hash`` and ``doc`` that keeps those found in several documents.
 
-    ``later_only`` leaves out the rows of the first document.
+    ``later_only`` leaves out the rows of the first document. A row settled
+    before carries the complement of its place (a negative ``at``) and is kept.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,13 +79,14 @@ def repeated(later_only: bool):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            hashes, docs = batch.column("hash").to_numpy(), batch.column("doc").to_numpy()
+            hashes, docs, at = (batch.column(c).to_numpy() for c in ("hash", "doc", "at"))
+            batch = batch.set_column(3, "at", pa.array(np.maximum(at, ~at)))
             begins = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
             counts = np.diff(np.r_[begins, len(hashes)])
             lead, goes_on = docs[begins].copy(), hashes[0] == key
             if goes_on:
                 lead[0] = first
-            later = docs != np.repeat(lead, counts)
+            later = (docs != np.repeat(lead, counts)) | (at < 0)
             several = np.logical_or.reduceat(later, begins)
             several[0] |= goes_on and shared
             if several[0] and goes_on:
@@ -115,9 +135,10 @@ def _compared(texts: DataFrame, lengths: list[int], level: int) -> DataFrame:
             for part in slices(batch, "text"):
                 survivors = part.column("survivors").to_pylist() if level else None
                 row, at, hashes = _windows(part.column("text"), lengths, level, survivors)
+                docs = part.column("doc").to_numpy()[row]
+                at = np.where(between(hashes, docs), ~at, at).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), part.column("doc").take(pa.array(row)),
-                     part.column("copy").take(pa.array(row)), pa.array(at.astype(np.int32))],
+                    [pa.array(hashes), pa.array(docs), part.column("copy").take(pa.array(row)), pa.array(at)],
                     ["hash", "doc", "copy", "at"])
 
     return texts.mapInArrow(emit, "hash bigint, doc bigint, copy smallint, at int")
@@ -130,7 +151,9 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         last = level + 1 == len(lengths)
         rows = texts if survivors is None else texts.join(
             survivors.withColumnRenamed("found", "survivors"), _KEYS)
-        ordered = _compared(rows, lengths, level).repartition("hash").sortWithinPartitions("hash", "doc")
+        # Settled rows need no company, so their documents spread them.
+        ordered = (_compared(rows, lengths, level).repartition("hash", F.when(F.col("at") < 0, F.col("doc")))
+                   .sortWithinPartitions("hash", "doc"))
         found = ordered.mapInArrow(repeated(later_only=last), "doc bigint, copy smallint, at int")
         # A list holds places in one document at most.
         survivors = found.groupBy(*_KEYS).agg(F.collect_list("at").alias("found"))
