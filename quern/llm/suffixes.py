@@ -14,7 +14,9 @@ first cut into short pieces that can be sorted apart:
    so only pieces around a common anchor can share a string. A piece spans
    all strings that hold its anchor.
 2. Pieces that are equal as a whole are settled by their hash; one of them
-   stands for all in the next step.
+   stands for all in the next step. Of many equal ones in a slice of texts,
+   two are sent to meet those of other slices; the rest are settled at once
+   and spread over all partitions.
 3. Different pieces around one anchor form a small collection, aligned at
    it. Each round inserts the next symbol of every piece: it updates the
    order of the pieces by their symbols so far, read backwards (the
@@ -63,11 +65,22 @@ def _extent(at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int, anch
     return np.maximum(at - (length - anchor), low), np.minimum(at + length, high)
 
 
+def beyond_two(pieces: np.ndarray) -> np.ndarray:
+    """True for the third and later occurrences of a value."""
+    out = np.zeros(len(pieces), bool)
+    order = np.argsort(pieces, kind="stable")
+    ordered = pieces[order]
+    out[order[2:]] = ordered[2:] == ordered[:-2]
+    return out
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by ``hash`` and ``piece``, those whose hash is repeated.
 
     ``whole``: another row has the same piece. ``speaks``: the first row of
     its piece. One row is held back, as its successor may be in the next batch.
+    A row settled before carries the complement of its place (a negative
+    ``at``), comes last in its piece and never speaks.
     """
     names = ["doc", "copy", "at", "hash", "whole", "speaks"]
     held, before = None, (None, None)
@@ -81,9 +94,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same[0], same[n] = hashes[0] == before[0], hashes[-1] == following[0]
         equal[0] = same[0] and pieces[0] == before[1]
         equal[n] = same[n] and pieces[-1] == following[1]
-        out = table.select(["doc", "copy", "at", "hash"])
-        out = out.append_column("whole", pa.array(equal[1:] | equal[:-1])).append_column("speaks", pa.array(~equal[:-1]))
-        yield from out.filter(pa.array(same[1:] | same[:-1])).select(names).to_batches()
+        at = table["at"].to_numpy()
+        settled = at < 0
+        out = (table.select(["doc", "copy", "hash"]).append_column("at", pa.array(np.maximum(at, ~at)))
+               .append_column("whole", pa.array(equal[1:] | equal[:-1] | settled))
+               .append_column("speaks", pa.array(~equal[:-1] & ~settled)))
+        yield from out.filter(pa.array(same[1:] | same[:-1] | settled)).select(names).to_batches()
 
     for batch in batches:
         if not batch.num_rows:
@@ -174,10 +190,12 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
                 low, high = _extent(at, rows[row], rows[row + 1], length, anchor)
                 # Equal pieces must also hold the anchor at the same place.
                 pieces = mix(range_hashes(data, low, high) + (at - low).astype(np.uint64))
+                place = at - rows[row]
+                place = np.where(beyond_two(pieces), ~place, place)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(pieces.view(np.int64)),
                      part.column("doc").take(pa.array(row)), part.column("copy").take(pa.array(row)),
-                     pa.array((at - rows[row]).astype(np.int32))], ["hash", "piece", "doc", "copy", "at"])
+                     pa.array(place.astype(np.int32))], ["hash", "piece", "doc", "copy", "at"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +223,8 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
             yield from out.filter(found).to_batches()
 
     common = (texts.mapInArrow(cut, "hash bigint, piece bigint, doc bigint, copy smallint, at int")
-              .repartition("hash").sortWithinPartitions("hash", "piece")
+              .repartition("hash", F.when(F.col("at") < 0, F.col("doc")))
+              .sortWithinPartitions("hash", "piece", F.desc("at"))
               .mapInArrow(_runs, "doc bigint, copy smallint, at int, hash bigint, whole boolean, speaks boolean"))
     wanted = (common.where("speaks").groupBy(*_KEYS)
               .agg(F.collect_list(F.struct("at", "hash", "whole")).alias("wanted")))
