@@ -62,6 +62,15 @@ def test_repeated_strings(documents, length, anchor):
     assert sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found) == sorted(want)
 
 
+def test_hot_rows_are_settled_before_they_meet(documents):
+    hashes, docs = np.array([7, 7, 9, 7, 7, 9]), np.array([3, 1, 2, 2, 3, 2])
+    assert passages.between(hashes, docs).tolist() == [False, False, False, True, False, False]
+    assert suffixes.beyond_two(np.array([4, 5, 4, 4, 5, 4])).tolist() == [False, False, False, True, False, True]
+    rows = [(i, " ".join([f"own{i}", *PASSAGE])) for i in range(300)]
+    left = {r["doc_id"]: r["text"] for r in passages.without_repeats(documents(rows)).collect()}
+    assert left == {i: t if i == 0 else f"own{i}" for i, t in rows}
+
+
 def test_every_pair_within_the_radius_is_linked(spark):
     centres = [R.getrandbits(64) for _ in range(30)]
     prints = sorted({c ^ sum(1 << b for b in R.sample(range(64), R.randrange(0, 5))) for c in centres for _ in range(12)})
