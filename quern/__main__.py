@@ -7,7 +7,9 @@
     python -m quern graph IN OUT [--rounds K]           group sizes after K rounds
 
 IN is a file or a folder of text files. OUT receives ``text/`` (the job's
-text output), ``rejects/`` and any stored tables. Spark settings come from
+text output), ``rejects/`` and any stored tables; finished output is never
+replaced. With ``--strict`` a job stops before its work when a line cannot be
+parsed, naming the file and line number. Spark settings come from
 the usual ``spark-submit`` options (``QUERN_MASTER`` names a master when
 run without it).
 """
@@ -30,6 +32,13 @@ def _lines(spark, path: str, prefix: str = "", numbered: bool = True):
     return lines
 
 
+def _require_clean(*tables) -> None:
+    """Raise on the first line that a reader rejects; ``tables`` are pairs of a reader and its lines."""
+    from quern.sources.policy import accepted_rows
+    for classify, lines in tables:
+        accepted_rows(classify(lines), on_error="fail")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m quern", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -54,26 +63,47 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--rounds", type=int, default=5)
+    for p in sub.choices.values():
+        p.add_argument("--strict", action="store_true", help="fail on the first line that cannot be parsed")
     args = parser.parse_args(argv)
 
     spark = build_session(os.environ.get("QUERN_MASTER"), shuffle_partitions=None)
     if args.job == "trip":
         from quern.plans.trips import trip_means_job
-        trip_means_job(spark, _lines(spark, args.input), args.output)
+        from quern.sources.trips import classify_trips
+        lines = _lines(spark, args.input)
+        if args.strict:
+            _require_clean((classify_trips, lines))
+        trip_means_job(spark, lines, args.output)
     elif args.job == "keyed":
         from quern.plans.readings import keyed_means_job
-        keyed_means_job(spark, _lines(spark, args.input), args.output)
+        from quern.sources.readings import classify_readings
+        lines = _lines(spark, args.input)
+        if args.strict:
+            _require_clean((classify_readings, lines))
+        keyed_means_job(spark, lines, args.output)
     elif args.job == "join":
         from quern.plans.staff import join_job
-        join_job(spark, _lines(spark, args.employees), _lines(spark, args.departments), args.output)
+        from quern.sources.staff import classify_departments, classify_employees
+        employees, departments = _lines(spark, args.employees), _lines(spark, args.departments)
+        if args.strict:
+            _require_clean((classify_employees, employees), (classify_departments, departments))
+        join_job(spark, employees, departments, args.output)
     elif args.job == "add":
         from quern.plans.matrices import block_sum_job
+        from quern.sources.matrices import classify_cells
         lines = _lines(spark, args.m, "m/").unionByName(_lines(spark, args.n, "n/"))
+        if args.strict:
+            _require_clean((classify_cells, lines))
         cells = _lines(spark, args.m, "m/", False).unionByName(_lines(spark, args.n, "n/", False))
         block_sum_job(spark, lines, args.output, args.rows, args.cols, cell_lines=cells)
     elif args.job == "graph":
         from quern.plans.graph import group_sizes_job
-        group_sizes_job(spark, _lines(spark, args.input), args.output, args.rounds)
+        from quern.sources.adjacency import classify_adjacency
+        lines = _lines(spark, args.input)
+        if args.strict:
+            _require_clean((classify_adjacency, lines))
+        group_sizes_job(spark, lines, args.output, args.rounds)
 
 
 if __name__ == "__main__":

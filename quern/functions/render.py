@@ -12,6 +12,10 @@ def java_double(c) -> Column:
     return x.cast("double").cast("string")
 
 
+# Splits a double's 53 binary digits into two halves.
+_SPLIT = float((1 << 27) + 1)
+
+
 def fixed3(c) -> Column:
     """A double with exactly three decimals, halves away from zero, no grouping.
 
@@ -19,11 +23,18 @@ def fixed3(c) -> Column:
     it is cheaper than Java's formatter, which is kept for magnitudes the
     decimal cannot hold and for negative zero. ``format_number`` would add
     thousands separators. Both round the shortest decimal that reads back
-    as the double; that equals rounding its exact binary value except when
-    the value lies within one unit in the last place of a half-way point,
-    which a sum of three-decimal inputs never does.
+    as the double, which may be a half-way point where the double itself is
+    just below it (1.0005). Such a value is first moved down by a few units
+    in its last place. From 2**39 on, ten-thousandths are no longer exact and
+    the shortest decimal decides.
     """
     x = F.col(c) if isinstance(c, str) else c
+    size = F.abs(x)
+    units = F.rint(size * 10_000)
+    # The upper half of the digits times 10000 is exact, and so is the rest: their sum tells the side.
+    upper = size * _SPLIT - (size * _SPLIT - size)
+    below = (upper * 10_000 - units) + (size - upper) * 10_000 < 0
+    x = F.when((size < float(1 << 39)) & (units % 10 == 5) & below, x * (1 - 2.0 ** -50)).otherwise(x)
     as_decimal = x.try_cast("decimal(38,3)").cast("string")
     plain = (F.when(x != F.lit(0.0), as_decimal)
              .when(x.cast("string") == F.lit("0.0"), F.lit("0.000")))

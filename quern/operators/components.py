@@ -21,6 +21,8 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.storage import store
+
 
 def _key(declared_flag, vid):
     return F.struct(declared_flag.alias("u"), vid.alias("id"))
@@ -75,16 +77,14 @@ def small_star(e: DataFrame) -> DataFrame:
 def contract(spark: SparkSession, e: DataFrame, work_dir: str) -> DataFrame:
     """Alternate large-star and small-star until every component is a star.
 
-    That is so when no vertex has both a smaller and a larger neighbour,
+    That is so when a vertex with a smaller neighbour has no other one,
     which the stored neighbourhoods of a round show without comparing edges.
     """
     folder = work_dir.rstrip("/")
     for r in itertools.count():
-        e.write.mode("overwrite").parquet(f"{folder}/round={r}/edges")
-        current = spark.read.parquet(f"{folder}/round={r}/edges")
-        neighbourhoods(current).write.mode("overwrite").parquet(f"{folder}/round={r}/near")
-        near = spark.read.parquet(f"{folder}/round={r}/near")
-        if near.where((F.col("low") < F.col("a")) & (F.col("high") > F.col("a"))).isEmpty():
+        current = spark.read.parquet(store(e, f"{folder}/round={r}/edges", once=True))
+        near = spark.read.parquet(store(neighbourhoods(current), f"{folder}/round={r}/near", once=True))
+        if near.where((F.col("low") < F.col("a")) & (F.col("high") != F.col("low"))).isEmpty():
             return current
         e = small_star(large_star(current, near))
 

@@ -91,7 +91,7 @@ def read_round(spark: SparkSession, state_dir: str, r: int) -> DataFrame:
 
 
 def store_round(state: DataFrame, state_dir: str, r: int) -> None:
-    state.select(*LABEL_COLUMNS).write.mode("overwrite").parquet(round_path(state_dir, r))
+    storage.store(state.select(*LABEL_COLUMNS), round_path(state_dir, r), once=True)
 
 
 def propagate(spark: SparkSession, accepted: DataFrame, edges: DataFrame, state_dir: str,

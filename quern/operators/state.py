@@ -5,8 +5,8 @@ batches. Merging a batch reads the newest snapshot, combines it with the
 batch's rows by key (existing keys updated, new keys inserted), writes
 snapshot ``n + 1``, and only then records the batch in the ledger. A batch
 already in the ledger is skipped, so re-running a merge changes nothing;
-a merge interrupted before its ledger entry is simply redone (the
-snapshot write overwrites the partial one).
+a merge interrupted before its ledger entry is simply redone under the next
+free number, and the ledger never names the first attempt.
 """
 
 from __future__ import annotations
@@ -62,9 +62,10 @@ class StateTable:
         merged = self.ledger()
         if batch in merged:
             return False
-        version = (max(merged.values()) if merged else 0) + 1
+        taken = [int(n[2:]) for n in storage.list_dirs(self.spark, self.root) if n.startswith("v=")]
+        version = max([0, *taken]) + 1
         old = self.current()
-        combine(old, rows).write.mode("overwrite").parquet(self.snapshot_path(version))
+        storage.store(combine(old, rows), self.snapshot_path(version))
         entry = json.dumps({"batch": batch, "version": version})
         (self.spark.createDataFrame([(entry,)], "value string").coalesce(1)
          .write.mode("append").text(self.ledger_path))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.functions.parse import blank
 from quern.session import line_table
 from quern.sources.adjacency import classify_adjacency
 from quern.sources.lines import read_line_table
-from quern.sources.matrices import classify_cells
+from quern.sources.matrices import classify_cells, matrix_name
 from quern.sources.readings import classify_readings
 from quern.sources.staff import classify_departments, classify_employees
 from quern.sources.trips import classify_trips
@@ -35,9 +36,10 @@ def _count(kind: str) -> F.Column:
 def audit_table(name: str, lines: DataFrame) -> DataFrame:
     """``source, path, lines, blank, header, accepted, rejected`` for one line table."""
     if name == "matrix_lines":
-        # Lines outside both matrix folders belong to no matrix; count them as read.
-        classified = classify_cells(lines.where(
-            F.col("path").startswith("m/") | F.col("path").startswith("n/")))
+        # Lines outside both matrix folders belong to no matrix: all but the blank ones are rejected.
+        stray = lines.where(matrix_name(F.col("path")).isNull()).select(
+            "path", F.when(blank("line"), "blank").otherwise("rejected").alias("kind"))
+        classified = classify_cells(lines).select("path", "kind").unionByName(stray)
     else:
         classified = CLASSIFIERS[name](lines)
     return classified.groupBy("path").agg(

@@ -18,7 +18,7 @@ from quern.session import line_table, run_dir
 from quern.sinks.text import write_lines
 from quern.sources.adjacency import adjacency_lines_accepted, adjacency_rejects
 from quern.sources.lines import read_line_table
-from quern.storage import stored
+from quern.storage import store, stored
 
 TABLE = "adjacency_lines"
 ROUNDS = 5
@@ -63,8 +63,8 @@ def _prepare(spark: SparkSession, data_dir: str | DataFrame, out_dir: str,
     edges = edges_of(accepted)
     if undirected:
         edges = symmetric(edges)
-    edges.write.mode("overwrite").parquet(f"{out_dir}/edges")
-    accepted.select("id").distinct().write.mode("overwrite").parquet(f"{out_dir}/declared")
+    store(edges, f"{out_dir}/edges", once=True)
+    store(accepted.select("id").distinct(), f"{out_dir}/declared", once=True)
     return (spark.read.parquet(f"{out_dir}/declared"), spark.read.parquet(f"{out_dir}/edges"))
 
 
@@ -105,9 +105,8 @@ def _sizes_text(sizes: DataFrame) -> DataFrame:
 
 
 def _write_sizes(spark: SparkSession, state_dir: str, last: int, out_dir: str) -> DataFrame:
-    group_sizes(final_labels(spark, state_dir, last)).write.mode("overwrite").parquet(
-        f"{out_dir}/sizes")
-    sizes = spark.read.parquet(f"{out_dir}/sizes")
+    sizes = spark.read.parquet(store(group_sizes(final_labels(spark, state_dir, last)),
+                                     f"{out_dir}/sizes/rounds={last}", once=True))
     write_lines(_sizes_text(sizes), f"{out_dir}/text", order_by=["label"])
     return sizes
 
@@ -118,10 +117,11 @@ def group_sizes_job(spark: SparkSession, lines: DataFrame, out_dir: str,
 
     Writes rejects (``rejects/``), the edges, the labels of every round
     (``labels/round=r``), the sizes and the ``label TAB size`` text by label;
-    a rerun with the same ``out_dir`` resumes after the last stored round.
+    after a stop, a rerun with the same ``out_dir`` resumes after the last
+    stored round. A finished job's text is never replaced.
     Returns ``label, size``.
     """
-    adjacency_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    store(adjacency_rejects(lines), f"{out_dir}/rejects", once=True)
     state_dir, last = labels_after(spark, lines, out_dir, rounds=rounds)
     return _write_sizes(spark, state_dir, last, out_dir)
 

@@ -3,8 +3,10 @@
 The whole job (``matrix_block_sum``) tiles M and N in one pass (the matrix
 name is part of the grouping key, so both share one shuffle by block),
 stores the tiles as a block table, then adds the stored tiles with a full
-outer join on the block key and writes block text. ``matrix_sum_from_tiles``
-is that last stage alone, rerunnable without re-tiling.
+outer join on the block key and writes block text. ``matrix_tiles`` keeps its
+tiles in the shared folder under a name made from the input's files and the
+block shape; ``matrix_sum_from_tiles`` is the last stage alone and finds them
+there, so it tiles only input that is new or has changed.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.operators.blocks import add_blocks, block_text, tile, unpack
-from quern.session import line_table, run_dir
+from quern.session import line_table, run_dir, shared_dir
 from quern.sinks.text import write_lines
 from quern.sources.lines import read_line_table
 from quern.sources.matrices import matrix_cells as parse_cells
 from quern.sources.matrices import matrix_rejects as parse_rejects
+from quern.storage import fingerprint, store
 
 TABLE = "matrix_lines"
 # Block shape of the matrix job, and of its small local variant.
@@ -81,12 +84,12 @@ def tile_matrices(cells: DataFrame, rows: int, cols: int) -> DataFrame:
     return tile(cells.select("matrix", "i", "j", "v"), rows, cols, keys=("matrix",))
 
 
-def store_tiles(spark: SparkSession, data_dir: str, tiles_dir: str,
-                rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> str:
-    """Tile M and N and store the block table (partitioned by matrix) at ``tiles_dir``."""
+def shared_tiles(spark: SparkSession, data_dir: str,
+                 rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> str:
+    """Folder of the block table (partitioned by matrix) of M and N, stored on first use."""
+    mark = fingerprint(spark, line_table(data_dir, TABLE))
     tiles = tile_matrices(matrix_cells(spark, data_dir), rows, cols)
-    tiles.write.mode("overwrite").partitionBy("matrix").parquet(tiles_dir)
-    return tiles_dir
+    return store(tiles, f"{shared_dir(spark)}/quern/tiles/{mark}-{rows}x{cols}", once=True, partition_by=("matrix",))
 
 
 # Stored tile table: one row per block of each matrix, partitioned by matrix.
@@ -115,15 +118,13 @@ def sum_stored_tiles(spark: SparkSession, tiles_dir: str, rows: int, cols: int)
                       rows, cols)
 
 
-def matrix_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def matrix_tiles(spark: SparkSession, data_dir: str,
                  rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
     """Tile and store both matrices; return every position of every stored block.
 
     Columns ``matrix, block_i, block_j, row, col, v``.
     """
-    out_dir = out_dir or run_dir(spark, "matrix_tiles")
-    tiles_dir = store_tiles(spark, data_dir, f"{out_dir}/tiles", rows, cols)
-    return unpack(stored_tiles(spark, tiles_dir), rows, cols, keys=("matrix",))
+    return unpack(stored_tiles(spark, shared_tiles(spark, data_dir, rows, cols)), rows, cols, keys=("matrix",))
 
 
 def write_block_text(texts: DataFrame, path: str) -> str:
@@ -139,8 +140,7 @@ def write_block_text(texts: DataFrame, path: str) -> str:
 
 def _sum_and_write(spark: SparkSession, tiles_dir: str, out_dir: str,
                    rows: int, cols: int) -> DataFrame:
-    summed = sum_stored_tiles(spark, tiles_dir, rows, cols)
-    summed.write.mode("overwrite").parquet(f"{out_dir}/sum")
+    store(sum_stored_tiles(spark, tiles_dir, rows, cols), f"{out_dir}/sum")
     stored = spark.read.option("columnarReaderBatchSize", 64).parquet(f"{out_dir}/sum")
     write_block_text(block_text(stored, rows, cols), f"{out_dir}/text")
     return unpack(stored, rows, cols)
@@ -157,10 +157,9 @@ def block_sum_job(spark: SparkSession, lines: DataFrame, out_dir: str,
     col, v``. ``cell_lines`` may give the same lines without line numbers
     (cheaper to read from raw text); only the rejects need them.
     """
-    parse_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    tiles_dir = f"{out_dir}/tiles"
-    tile_matrices(parse_cells(cell_lines if cell_lines is not None else lines), rows, cols).write.mode("overwrite") \
-        .partitionBy("matrix").parquet(tiles_dir)
+    store(parse_rejects(lines), f"{out_dir}/rejects")
+    tiles = tile_matrices(parse_cells(cell_lines if cell_lines is not None else lines), rows, cols)
+    tiles_dir = store(tiles, f"{out_dir}/tiles", partition_by=("matrix",))
     return _sum_and_write(spark, tiles_dir, out_dir, rows, cols)
 
 
@@ -179,17 +178,9 @@ def matrix_block_sum_fine(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def matrix_sum_from_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
-    """Last stage of the matrix job from stored tiles.
-
-    Uses the tiles under ``out_dir/tiles`` when a previous run stored them
-    completely, and tiles the text only when they are missing.
-    """
-    from quern import storage
+    """Last stage of the matrix job, from the tiles that ``matrix_tiles`` stored."""
     out_dir = out_dir or run_dir(spark, "matrix_sum_from_tiles")
-    tiles_dir = f"{out_dir}/tiles"
-    if not storage.committed(spark, tiles_dir):
-        store_tiles(spark, data_dir, tiles_dir, rows, cols)
-    return _sum_and_write(spark, tiles_dir, out_dir, rows, cols)
+    return _sum_and_write(spark, shared_tiles(spark, data_dir, rows, cols), out_dir, rows, cols)
 
 
 def matrix_block_text(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -199,8 +190,7 @@ def matrix_block_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     tiles = tile_matrices(matrix_cells(spark, data_dir), rows, cols)
     summed = add_blocks(tiles.where(F.col("matrix") == "M").drop("matrix"),
                         tiles.where(F.col("matrix") == "N").drop("matrix"), rows, cols)
-    summed.write.mode("overwrite").parquet(f"{out_dir}/sum")
-    texts = block_text(spark.read.parquet(f"{out_dir}/sum"), rows, cols)
+    texts = block_text(spark.read.parquet(store(summed, f"{out_dir}/sum")), rows, cols)
     write_block_text(texts, f"{out_dir}/text")
     return texts
 

@@ -20,6 +20,7 @@ from quern.sinks.text import kv_line, write_lines
 from quern.sources.lines import read_line_table
 from quern.sources.readings import keyed_values as parse_values
 from quern.sources.readings import reading_rejects
+from quern.storage import store
 
 TABLE = "pair_lines"
 
@@ -54,9 +55,8 @@ def keyed_means_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
     Writes rejected lines (``rejects/``), the means (``means/``) and the
     ``key TAB mean`` text in key order (``text/``); returns ``key, mean_value``.
     """
-    reading_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    group_mean(parse_values(lines), "key", "value", mean_col="mean_value") \
-        .write.mode("overwrite").parquet(f"{out_dir}/means")
+    store(reading_rejects(lines), f"{out_dir}/rejects")
+    store(group_mean(parse_values(lines), "key", "value", mean_col="mean_value"), f"{out_dir}/means")
     means = spark.read.parquet(f"{out_dir}/means")
     write_lines(text_lines(means), f"{out_dir}/text", order_by=["key"])
     return means

@@ -17,6 +17,7 @@ from quern.sources.lines import read_line_table
 from quern.sources.staff import departments as parse_departments
 from quern.sources.staff import employees as parse_employees
 from quern.sources.staff import staff_rejects
+from quern.storage import store
 
 EMPLOYEES, DEPARTMENTS = "employee_lines", "department_lines"
 
@@ -57,10 +58,8 @@ def join_job(spark: SparkSession, employee_lines: DataFrame, department_lines: D
     Writes rejects (``rejects/``), the joined rows (``joined/``) and the
     ``dno TAB ename dname`` text (``text/``); returns ``dno, ename, dname``.
     """
-    staff_rejects(employee_lines, department_lines).write.mode("overwrite").parquet(
-        f"{out_dir}/rejects")
-    join_rows(parse_employees(employee_lines), parse_departments(department_lines)) \
-        .write.mode("overwrite").parquet(f"{out_dir}/joined")
+    store(staff_rejects(employee_lines, department_lines), f"{out_dir}/rejects")
+    store(join_rows(parse_employees(employee_lines), parse_departments(department_lines)), f"{out_dir}/joined")
     joined = spark.read.parquet(f"{out_dir}/joined")
     write_lines(join_text(joined), f"{out_dir}/text")
     return joined

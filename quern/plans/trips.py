@@ -16,6 +16,7 @@ from quern.session import line_table, run_dir
 from quern.sinks.text import kv_line, write_lines
 from quern.sources.lines import read_line_table
 from quern.sources.trips import classify_trips, trip_rejects, with_bucket
+from quern.storage import store
 
 TABLE = "trip_lines"
 
@@ -79,10 +80,9 @@ def trip_means_job(spark: SparkSession, lines: DataFrame, out_dir: str,
     and the ``bucket TAB mean`` text lines in bucket order (``text/``), and
     returns ``bucket, mean_total``.
     """
-    trip_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    store(trip_rejects(lines), f"{out_dir}/rejects")
     accepted = classify_trips(lines).where(F.col("kind") == "accepted")
-    bucket_means(with_bucket(accepted), positive_only).select("bucket", "mean_total") \
-        .write.mode("overwrite").parquet(f"{out_dir}/means")
+    store(bucket_means(with_bucket(accepted), positive_only).select("bucket", "mean_total"), f"{out_dir}/means")
     means = spark.read.parquet(f"{out_dir}/means")
     write_lines(text_lines(means), f"{out_dir}/text", order_by=["bucket"])
     return means

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quern.storage import store
+
 
 def write_lines(df: DataFrame, path: str, line: str = "line",
                 order_by: list[str] | None = None) -> str:
     """Write column ``line`` as text files under ``path``; return ``path``."""
     out = df.orderBy(*order_by) if order_by else df
-    out.select(F.col(line).alias("value")).write.mode("overwrite").text(path)
-    return path
+    return store(out.select(F.col(line).alias("value")), path, "text")
 
 
 def kv_line(key, value_text) -> F.Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quern.session import run_dir
@@ -44,6 +46,34 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def store(df: DataFrame, path: str, fmt: str = "parquet", once: bool = False,
+          partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` so that ``path`` appears only when it is complete; return ``path``.
+
+    Nothing that exists is replaced: a finished ``path`` raises, or with
+    ``once`` stays as it is, as a resumed job wants it. A stopped write
+    leaves only a folder beside it that readers pass over.
+    """
+    if exists(df.sparkSession, path):
+        if once:
+            return path
+        raise FileExistsError(f"{path} exists; name another output folder")
+    target, fs = _fs(df.sparkSession, path)
+    part = f"{path.rstrip('/').rpartition('/')[0] or '.'}/_new-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).format(fmt).save(part)
+    if not fs.rename(_fs(df.sparkSession, part)[0], target):
+        raise OSError(f"cannot rename {part} to {path}")
+    return path
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file of the table ``path`` does: by name, size or time."""
+    files = spark.read.format("binaryFile").load(path)
+    marks = files.selectExpr("xxhash64(path, length, modificationTime) AS mark")
+    count, mark = marks.selectExpr("count(*)", "coalesce(bit_xor(mark), 0)").first()
+    return f"{count}-{mark & (1 << 64) - 1:016x}"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh table in the shared folder and read it back.
 

@@ -12,6 +12,7 @@ from quern.sources.lines import read_line_table
 from quern.sources.readings import keyed_values
 from quern.sources.staff import departments, employees
 from quern.sources.trips import classify_trips, with_bucket
+from quern.storage import store
 from quern.streaming.snapshots import latest, publish
 from quern.streaming.sources import run_until_idle, stream_lines
 
@@ -72,7 +73,7 @@ def graph_labels_stream_run(spark: SparkSession, source: str, work_dir: str, rou
     """Keep five-round labels current as adjacency files arrive: ``id, label``.
 
     Each batch's accepted lines and their links are stored in the batch's
-    own folder (rewritten if the batch is replayed), so earlier batches are
+    own folder (kept if the batch is replayed), so earlier batches are
     never parsed again; the labels are then recomputed over the whole stored
     graph and published as the batch's snapshot. New links can shorten
     paths anywhere within five hops, so the rounds start from the seeds.
@@ -83,19 +84,17 @@ def graph_labels_stream_run(spark: SparkSession, source: str, work_dir: str, rou
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         new = adjacency_lines_accepted(batch).select("id", "links")
-        new.write.mode("overwrite").parquet(f"{accepted_dir}/epoch={epoch}")
-        fresh = spark.read.parquet(f"{accepted_dir}/epoch={epoch}")
+        fresh = spark.read.parquet(store(new, f"{accepted_dir}/epoch={epoch}", once=True))
         if fresh.limit(1).count() == 0 and epoch > 0:
             return
         # Only this batch's links are added; a link stored twice sends the same label twice,
         # which leaves every minimum unchanged.
-        edges_of(fresh).write.mode("overwrite").parquet(f"{edges_dir}/epoch={epoch}")
+        store(edges_of(fresh), f"{edges_dir}/epoch={epoch}", once=True)
         declared = spark.read.parquet(accepted_dir).select("id").distinct()
         edges = spark.read.parquet(edges_dir).select("src", "dst")
         state_dir = f"{work_dir}/labels/epoch={epoch}"
         last = propagate(spark, declared, edges, state_dir, rounds)
-        final_labels(spark, state_dir, last).write.mode("overwrite").parquet(
-            f"{work_dir}/out/epoch={epoch}")
+        store(final_labels(spark, state_dir, last), f"{work_dir}/out/epoch={epoch}", once=True)
 
     run_until_idle(stream_lines(spark, source, fmt, glob, files_per_batch).writeStream
                    .option("checkpointLocation", f"{work_dir}/checkpoint")

@@ -1,8 +1,8 @@
 """Publishing a streaming aggregate as numbered snapshots.
 
 An aggregate in complete mode hands every micro-batch the whole current
-result; it is written as ``epoch=<batch id>``, so a replayed batch rewrites
-the same folder. Readers take the newest committed snapshot.
+result; it is written as ``epoch=<batch id>``, so a replayed batch finds its
+snapshot there. Readers take the newest one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from quern import storage
 
 def publish(out_dir: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
+        storage.store(batch, f"{out_dir}/epoch={epoch}", once=True)
     return write
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from quern.__main__ import main
+from quern.sources.policy import RejectedLines
 
 
 def read_text(folder):
@@ -47,3 +50,10 @@ def test_join_add_graph(spark, tmp_path):
     main(["graph", str(tmp_path / "graph"), str(tmp_path / "graph_out")])
     assert read_text(tmp_path / "graph_out" / "text") == "1\t2\n5\t2\n"
     assert m and n
+
+
+def test_strict_stops_at_a_bad_line(spark, tmp_path):
+    readings = write(tmp_path / "r" / "r.txt", "1,2.0\nx\n")
+    with pytest.raises(RejectedLines, match="r.txt:2"):
+        main(["keyed", os.path.dirname(readings), str(tmp_path / "out"), "--strict"])
+    assert not (tmp_path / "out").exists()

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 
 from conftest import write_tables
 from quern.operators.state import StateTable, add_counts
-from quern.plans import readings, trips, upserts
+from quern.plans import audit, matrices, readings, trips, upserts
+from quern.session import shared_dir
 from quern.sinks.text import write_lines
 from quern.sources.lines import read_text_lines
+from quern.storage import store
 from quern.streaming.jobs import join_stream, keyed_means_stream, trip_means_stream
 
 
@@ -41,6 +44,35 @@ def test_text_output_is_ordered_and_exact(spark, tmp_path):
     assert text == "1\t23.0\n2\t1.0E7\n3\t2.5\n10\t1.0E-4\n"
 
 
+def test_store_replaces_nothing(spark, tmp_path):
+    path = store(spark.range(3), str(tmp_path / "t"))
+    assert os.listdir(tmp_path) == ["t"]
+    with pytest.raises(FileExistsError):
+        store(spark.range(5), path)
+    assert spark.read.parquet(store(spark.range(5), path, once=True)).count() == 3
+
+
+def test_matrix_sum_reads_stored_tiles_until_the_input_changes(spark, tmp_path):
+    data = write_tables(tmp_path, spark, {"matrix_lines": [("m/a", "0,0,1"), ("n/a", "0,0,2")]})
+    matrices.matrix_tiles(spark, data, rows=2, cols=2)
+    tiled = os.listdir(os.path.join(shared_dir(spark), "quern", "tiles"))
+
+    def total():
+        return matrices.matrix_sum_from_tiles(spark, data, rows=2, cols=2).agg({"v": "sum"}).first()[0]
+
+    assert total() == 3 and os.listdir(os.path.join(shared_dir(spark), "quern", "tiles")) == tiled
+    spark.createDataFrame([("n/b", 1, "1,1,4")], "path string, line_no bigint, line string") \
+        .write.mode("append").parquet(os.path.join(data, "matrix_lines.parquet"))
+    assert total() == 7
+
+
+def test_audit_counts_matrix_files_outside_both_folders(spark):
+    lines = spark.createDataFrame([("m/a", 1, "0,0,1"), ("x/a", 1, "0,0,1"), ("x/a", 2, " ")],
+                                  "path string, line_no bigint, line string")
+    rows = sorted(tuple(r)[1:] for r in audit.audit_table("matrix_lines", lines).collect())
+    assert rows == [("m/a", 1, 0, 0, 1, 0), ("x/a", 2, 1, 0, 0, 1)]
+
+
 def test_state_table_merge_is_idempotent(spark, tmp_path):
     table = StateTable(spark, str(tmp_path / "state"), ["key"])
     combine = add_counts(["key"], ["count", "value_sum"])

@@ -147,6 +147,16 @@ def test_fixed3_rendering(spark):
     assert got[-1].endswith(".000") and len(got[-1]) == 45
 
 
+def test_fixed3_rounds_the_exact_value(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    from quern.functions.render import fixed3
+    xs = [s * (k + d / 10_000) for s in (1, -1) for k in (0, 1, 2, 77, 4095, 123_456_789) for d in range(5, 10_000, 490)]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    want = [str(Decimal(x).quantize(Decimal("0.001"), ROUND_HALF_UP)) for x in xs]
+    assert [r[0] for r in df.select(fixed3("x")).collect()] == want
+    assert {"1.000", "-1.000"} <= set(want)  # 1.0005 lies just below the half-way point
+
+
 def test_duplicate_cell_order_by_and_many_way_sum(spark):
     from quern.operators.blocks import sum_blocks
     listed = spark.createDataFrame([(0, 0, 9.0, 1), (0, 0, 2.0, 2)], "i bigint, j bigint, v double, n int")
