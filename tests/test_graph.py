@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import write_tables
+from line_tables import write_tables
 from quern.plans import graph
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import write_tables
+from line_tables import write_tables
 from quern.operators.state import StateTable, add_counts
 from quern.plans import audit, matrices, readings, trips, upserts
 from quern.session import shared_dir

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_tables
+from line_tables import write_tables
 from quern.plans import audit, graph, readings, staff, trips
 from quern.plans.matrices import matrix_cells
 from quern.streaming.jobs import graph_labels_stream_run

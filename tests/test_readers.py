@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from line_tables import lines_df
 from quern.functions import finite_double, int32, round_half_up
 from quern.sources.adjacency import classify_adjacency
 from quern.sources.matrices import classify_cells
