@@ -72,7 +72,7 @@ def keyed_value_means_text(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """``key, line`` rows; also written as text files in key order."""
     out_dir = out_dir or run_dir(spark, "keyed_value_means_text")
-    rows = text_lines(keyed_value_means_rows(spark, data_dir))
+    rows = spark.read.parquet(store(text_lines(keyed_value_means_rows(spark, data_dir)), f"{out_dir}/lines"))
     write_lines(rows, f"{out_dir}/text", order_by=["key"])
     return rows
 

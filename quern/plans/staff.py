@@ -77,8 +77,8 @@ def employee_department_text(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """The join's text lines; also written as text files."""
     out_dir = out_dir or run_dir(spark, "employee_department_text")
-    rows = join_text(join_rows(employees_parsed(spark, data_dir),
-                               departments_parsed(spark, data_dir)))
+    joined = join_rows(employees_parsed(spark, data_dir), departments_parsed(spark, data_dir))
+    rows = spark.read.parquet(store(join_text(joined), f"{out_dir}/lines"))
     write_lines(rows, f"{out_dir}/text")
     return rows
 

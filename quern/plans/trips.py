@@ -97,7 +97,7 @@ def trip_fare_means(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def trip_fare_means_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``bucket, line`` text rows; also written as text files in bucket order."""
     out_dir = out_dir or run_dir(spark, "trip_fare_means_text")
-    rows = text_lines(trip_fare_means_rows(spark, data_dir))
+    rows = spark.read.parquet(store(text_lines(trip_fare_means_rows(spark, data_dir)), f"{out_dir}/lines"))
     write_lines(rows, f"{out_dir}/text", order_by=["bucket"])
     return rows
 

@@ -44,6 +44,18 @@ def test_text_output_is_ordered_and_exact(spark, tmp_path):
     assert text == "1\t23.0\n2\t1.0E7\n3\t2.5\n10\t1.0E-4\n"
 
 
+def test_text_jobs_return_the_lines_they_write(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    for job, rows, key in ((trips.trip_fare_means_text, trips.trip_fare_means, "bucket"),
+                           (readings.keyed_value_means_text, readings.keyed_value_means, "key")):
+        out = str(tmp_path / key)
+        lines = [r["line"] for r in job(spark, data, out).orderBy(key).collect()]
+        files = sorted(f for f in os.listdir(f"{out}/text") if f.startswith("part-"))
+        assert "".join(open(f"{out}/text/{f}").read() for f in files).splitlines() == lines
+        parsed = [(int(k), float(v)) for k, v in (line.split("\t") for line in lines)]
+        assert parsed == [tuple(r) for r in rows(spark, data).orderBy(key).collect()]
+
+
 def test_store_replaces_nothing(spark, tmp_path):
     path = store(spark.range(3), str(tmp_path / "t"))
     assert os.listdir(tmp_path) == ["t"]
