@@ -141,7 +141,7 @@ def _compared(texts: DataFrame, lengths: list[int], level: int) -> DataFrame:
                     [pa.array(hashes), pa.array(docs), part.column("copy").take(pa.array(row)), pa.array(at)],
                     ["hash", "doc", "copy", "at"])
 
-    return texts.mapInArrow(emit, "hash bigint, doc bigint, copy smallint, at int")
+    return texts.mapInArrow(emit, "hash bigint, doc bigint, copy bigint, at int")
 
 
 def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -154,7 +154,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         # Settled rows need no company, so their documents spread them.
         ordered = (_compared(rows, lengths, level).repartition("hash", F.when(F.col("at") < 0, F.col("doc")))
                    .sortWithinPartitions("hash", "doc"))
-        found = ordered.mapInArrow(repeated(later_only=last), "doc bigint, copy smallint, at int")
+        found = ordered.mapInArrow(repeated(later_only=last), "doc bigint, copy bigint, at int")
         # A list holds places in one document at most.
         survivors = found.groupBy(*_KEYS).agg(F.collect_list("at").alias("found"))
     return survivors
@@ -166,7 +166,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc"),
         # Tells texts with one id apart.
-        F.shiftright(F.xxhash64(text), 48).cast("smallint").alias("copy"), text.alias("text"),
+        F.xxhash64(text).alias("copy"), text.alias("text"),
     ).repartition(*_KEYS)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -204,7 +204,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
                 at, hashes, whole = (wanted.values.field(k) for k in range(3))
                 low, high = _extent(at.to_numpy(), 0, len(data), length, anchor)
                 yield pa.RecordBatch.from_arrays(
-                    [hashes, pa.array([doc.as_py()] * len(at), pa.int64()), pa.array([copy.as_py()] * len(at), pa.int16()),
+                    [hashes, pa.array([doc.as_py()] * len(at), pa.int64()), pa.array([copy.as_py()] * len(at), pa.int64()),
                      at, whole, pa.array([data[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
                     ["hash", "doc", "copy", "at", "whole", "piece"])
 
@@ -222,16 +222,16 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
                             pa.array((at - reach + high).astype(np.int32))], ["doc", "copy", "low", "high"])
             yield from out.filter(found).to_batches()
 
-    common = (texts.mapInArrow(cut, "hash bigint, piece bigint, doc bigint, copy smallint, at int")
+    common = (texts.mapInArrow(cut, "hash bigint, piece bigint, doc bigint, copy bigint, at int")
               .repartition("hash", F.when(F.col("at") < 0, F.col("doc")))
               .sortWithinPartitions("hash", "piece", F.desc("at"))
-              .mapInArrow(_runs, "doc bigint, copy smallint, at int, hash bigint, whole boolean, speaks boolean"))
+              .mapInArrow(_runs, "doc bigint, copy bigint, at int, hash bigint, whole boolean, speaks boolean"))
     wanted = (common.where("speaks").groupBy(*_KEYS)
               .agg(F.collect_list(F.struct("at", "hash", "whole")).alias("wanted")))
     pieces = (texts.join(wanted, _KEYS).select("doc", "copy", "text", "wanted")
-              .mapInArrow(fetch, "hash bigint, doc bigint, copy smallint, at int, whole boolean, piece binary")
+              .mapInArrow(fetch, "hash bigint, doc bigint, copy bigint, at int, whole boolean, piece binary")
               .repartition("hash").sortWithinPartitions("hash"))
-    partly = pieces.mapInArrow(compare, "doc bigint, copy smallint, low int, high int")
+    partly = pieces.mapInArrow(compare, "doc bigint, copy bigint, low int, high int")
     wholly = common.where("whole").select(*_KEYS, (F.col("at") - reach).alias("low"), (F.col("at") + length).alias("high"))
     # Ranges of one document at most.
     return partly.unionByName(wholly).groupBy(*_KEYS).agg(F.collect_list(F.struct("low", "high")).alias("found"))
@@ -242,7 +242,7 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("doc"),
-        F.shiftright(F.xxhash64(text), 48).cast("smallint").alias("copy"), text.alias("text"),
+        F.xxhash64(text).alias("copy"), text.alias("text"),
         F.col("doc_id").isNull().alias("nameless")).repartition(*_KEYS)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

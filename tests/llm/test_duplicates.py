@@ -71,6 +71,17 @@ def test_hot_rows_are_settled_before_they_meet(documents):
     assert left == {i: t if i == 0 else f"own{i}" for i, t in rows}
 
 
+def test_texts_without_an_id_keep_their_own_words(documents):
+    rows = [(None, " ".join(f"n{i}x{k}" for k in range(30 + i % 60))) for i in range(3000)]
+    shared = [(None, f"{t} {' '.join(PASSAGE)} {t[::-1]}") for _, t in rows[::2]]
+    table = documents([(1, " ".join(PASSAGE)), *shared, *rows[1::2]])
+    want = sorted([" ".join(PASSAGE), *(f"{t} {t[::-1]}" for _, t in rows[::2]), *(t for _, t in rows[1::2])])
+    assert sorted(r["text"] for r in passages.without_repeats(table).collect()) == want
+    kept = suffixes.without_repeated_strings(documents([*shared[:1500], *rows[1::2]]), 150, 40).collect()
+    alone = {t.encode() for _, t in rows[1::2]}
+    assert alone <= {bytes(r["kept"]) for r in kept}
+
+
 def test_every_pair_within_the_radius_is_linked(spark):
     centres = [R.getrandbits(64) for _ in range(30)]
     prints = sorted({c ^ sum(1 << b for b in R.sample(range(64), R.randrange(0, 5))) for c in centres for _ in range(12)})
