@@ -178,7 +178,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     counts.append(len(own))
                     if found.is_valid:
                         gone = np.zeros(len(own) + 1, np.int32)
-                        starts = found.values.to_numpy()
+                        starts = np.unique(found.values.to_numpy())  # a repeated row lists each place again
                         gone[starts] += 1
                         np.subtract.at(gone, starts + window, 1)
                         stay = np.flatnonzero(np.cumsum(gone[:-1]) == 0)

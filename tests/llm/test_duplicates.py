@@ -82,6 +82,12 @@ def test_texts_without_an_id_keep_their_own_words(documents):
     assert alone <= {bytes(r["kept"]) for r in kept}
 
 
+def test_a_repeated_row_loses_only_the_passage(documents):
+    row = (2, " ".join(["before", *PASSAGE, *(f"after{i}" for i in range(20))]))
+    found = passages.without_repeats(documents([(1, " ".join(PASSAGE)), row, row])).where("doc_id = 2").collect()
+    assert [r["text"] for r in found] == ["before " + " ".join(f"after{i}" for i in range(20))] * 2
+
+
 def test_every_pair_within_the_radius_is_linked(spark):
     centres = [R.getrandbits(64) for _ in range(30)]
     prints = sorted({c ^ sum(1 << b for b in R.sample(range(64), R.randrange(0, 5))) for c in centres for _ in range(12)})
