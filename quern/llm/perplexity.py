@@ -1,16 +1,21 @@
-"""Quality rules: text statistics and n-gram perplexity bands by language.
-
-A modified Kneser-Ney model of four symbols is trained for each language on
-all of its texts. Symbols are bytes folded to 64 classes, so a model has at
-most 64**4 entries however large the corpus is, and every task can hold it.
-Spark counts the n-grams; each language's probabilities are estimated in
-one task from those bounded counts and kept as sorted key arrays with their
-values, which scoring searches by bisection.
-
-A document's perplexity is held against a band around its language's
-median, as wide as a multiple of the spread between its quartiles. Text far
-above it is noise to the model; text far below repeats itself. The band
-follows the documents that pass the base rules, and so does the verdict.
+"""Quality rules: text statistics and word perplexity bands by language.
+
+An interpolated Kneser-Ney model of word pairs is trained for each language
+on all of its texts. Its tables grow with the corpus, so they stay in Spark,
+split by the hash of their entries, and a text is scored by joining its words
+and pairs to them; no task holds a model. That works because the logarithm
+of a text's probability is a sum: each word has a weight for the case that
+no pair was seen, and each pair seen elsewhere adds a gain.
+
+A text's own pairs do not count as seen, or words in random order would look
+familiar. Words are runs of letters and digits without case; a character of
+a script written without spaces is a word of its own.
+
+A document's perplexity a character is held against a limit above its language's median,
+a multiple of the spread between the quartiles away. Text beyond it is noise
+to the model. There is no lower limit: a text whose copies are in the corpus
+is familiar, not bad, and text that repeats itself fails the base rules. The
+limit follows the documents that pass the base rules, and so does the verdict.
 """
 
 from __future__ import annotations
@@ -18,155 +23,160 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm.arrays import IS_SPACE, slices, text_bytes, window_hashes, window_mask, word_hashes, words
+from quern.llm.arrays import (IS_SPACE, mix, range_hashes, slices, text_bytes, window_hashes, window_mask,
+                              word_hashes, words)
 from quern.llm.tables import documents
-from quern.llm.workers import release
 from quern.storage import stored
 
-ORDER = 4
 # Fewest words, and the share (in percent) of words in repeated three-word windows.
 MIN_WORDS = 50
 MAX_REPEATED = 50
-# Half the width of a band, in quartile spreads and at least in bits a symbol.
+# From the median to the limit, in quartile spreads and at least in bits a character.
 SPREADS = 4.0
 LEAST_WIDTH = 0.5
-# Bytes whose n-grams are counted together before they leave a task.
+# Bytes whose pairs are counted together before they leave a task.
 COUNT_BYTES = 2 << 20
 
-_BITS = 6
 SYMBOLS = b"#*$%&|<>"
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: letters without case, digits, marks, and bytes of other characters."""
-    out = np.zeros(256, np.int32)
-    out[33:127] = 30                                   # marks not named below
-    for k, letters in enumerate(zip(range(65, 91), range(97, 123))):
-        out[list(letters)] = 1 + k
-    out[48:58] = 27
-    out[list(b".,;:!?")] = 28
-    out[list(b"'\"-()")] = 29
-    out[list(SYMBOLS)] = 31
-    out[128:192] = 32 + np.arange(64) % 16             # continuation bytes
-    out[192:256] = 48 + np.arange(64) % 16             # leading bytes
-    return out
-
-
-_CLASS = _classes()
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[:128] = 32
+for _kept in (range(48, 58), range(97, 123)):
+    _FOLD[list(_kept)] = list(_kept)
+_FOLD[65:91] = np.arange(97, 123)
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(SYMBOLS)] = True
 
 
-def ngrams(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all n-grams within one text, and where each text's keys begin."""
-    symbols, n = _CLASS[data], max(0, len(data) - ORDER + 1)
-    keys = np.zeros(n, np.int32)
-    for k in range(ORDER):
-        keys = (keys << _BITS) | symbols[k:k + n]
-    inside = window_mask(rows, ORDER)
-    at = np.concatenate([[0], np.cumsum(inside)])
-    return keys[inside], at[np.minimum(rows, n)]
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """The discounts of counts 0, 1, 2 and 3 or more."""
-    n = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(float)
-    if not n.all():  # too few n-grams to estimate from
-        return np.array([0, 0.5, 0.75, 0.9])
-    y = n[0] / (n[0] + 2 * n[1])
-    return np.clip([0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], 0, [0, 0.99, 1.99, 2.99])
-
-
-def estimate(keys: np.ndarray, counts: np.ndarray) -> list[dict[str, np.ndarray]]:
-    """For each order from 1 up: sorted ``keys`` with ``p``, and ``contexts`` with their ``backoff``.
-
-    Lower orders count the different symbols seen before an n-gram, not how
-    often it occurs.
+def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and where each text's words begin."""
+    data, rows = text_bytes(texts)
+    folded = _FOLD[data]
+    capitals = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
+    folded[capitals] += 32                             # accented Latin letters
+    edges = np.zeros(len(data) + 1, bool)
+    edges[rows] = True
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))  # kana and Chinese characters, of three bytes
+    edges[alone] = edges[alone + 3] = True
+    inside = np.r_[False, folded != 32, False]
+    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edges[:-1]))
+    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edges[1:])) + 1
+    return range_hashes(folded, starts, ends), np.searchsorted(starts, rows)
+
+
+def pairs(texts: pa.Array, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and second word of all pairs; a mark of the language stands before and after each text.
+
+    So every word, and the mark, is first as often as it is second. ``langs``
+    are hashes and keep equal words of two languages apart.
     """
-    order = np.argsort(keys)
-    tables = [(keys[order].astype(np.int64), counts[order])]
-    for k in range(ORDER - 1, 0, -1):
-        tables.append(np.unique(tables[-1][0] & ((1 << _BITS * k) - 1), return_counts=True))
-    model, lower = [], None
-    for k, (key, n) in enumerate(reversed(tables), 1):
-        context = key >> _BITS
-        begins = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-        sizes = np.diff(np.r_[begins, len(key)])
-        cut = _discounts(n)[np.minimum(n, 3)]
-        total = np.add.reduceat(n, begins)
-        backoff = np.add.reduceat(cut, begins) / total
-        if lower is None:
-            below = np.full(len(key), 1 / (1 << _BITS))
-        else:
-            below = lower["p"][np.searchsorted(lower["keys"], key & ((1 << _BITS * (k - 1)) - 1))]
-        p = (n - cut) / np.repeat(total, sizes) + np.repeat(backoff, sizes) * below
-        lower = {"keys": key, "p": p, "contexts": context[begins], "backoff": backoff}
-        model.append(lower)
-    return model
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def probabilities(model: list[dict[str, np.ndarray]], wanted: np.ndarray) -> np.ndarray:
-    """Probability of each n-gram's last symbol after the ones before it."""
-    if not model:
-        return np.full(len(wanted), 1 / (1 << _BITS))
-    top = model[-1]
-    at, known = _find(top["keys"], wanted)
-    p = top["p"][at]
-    if not known.all():
-        new = wanted[~known]
-        context, seen = _find(top["contexts"], new >> _BITS)
-        shorter = probabilities(model[:-1], new & ((1 << _BITS * (len(model) - 1)) - 1))
-        p[~known] = np.where(seen, top["backoff"][context], 1.0) * shorter
-    return p
+    hashes, offsets = terms(texts)
+    counts, marks = np.diff(offsets), mix(langs.view(np.uint64))
+    hashes = mix(hashes ^ np.repeat(marks, counts))
+    first = np.insert(hashes, offsets[:-1], marks)
+    second = np.roll(first, -1)
+    second[offsets[1:] + np.arange(len(counts))] = marks
+    row = np.repeat(np.arange(len(counts)), counts + 1)
+    worded = counts[row] > 0
+    return row[worded], first[worded], second[worded]
+
+
+def _unique(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each combination of ``keys`` first stands, and how often it occurs."""
+    joined = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        joined = mix(joined * np.uint64(3) + key.astype(np.uint64))
+    _, at, n = np.unique(joined, return_index=True, return_counts=True)
+    return at, n
 
 
 def _language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
 
 
-def train(docs: DataFrame) -> dict[str, list[dict[str, np.ndarray]]]:
-    """A model for each language of ``docs`` (``text``, ``lang``), from all of its text."""
+def _key() -> Column:
+    """The entry of a pair, or of the word ``v`` alone when ``w`` is 0."""
+    return F.xxhash64("v", "w").alias("key")
+
+
+def train(texts: DataFrame) -> DataFrame:
+    """The models of all languages of ``texts`` (``text``, and ``lang`` as a hash): ``key, seen, weight, cut``.
+
+    A word has ``seen`` 0, and its ``weight`` is the base-2 logarithm of its
+    share in a pair's probability when the pair was not seen. A pair seen
+    ``c`` times elsewhere multiplies that by ``1 + (c - cut) * weight``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release()
         for batch in batches:
             for part in slices(batch, "text", COUNT_BYTES):
-                lang = part.column("lang").dictionary_encode()
-                keys, begins = ngrams(*text_bytes(part.column("text")))
-                which = np.repeat(lang.indices.to_numpy(), np.diff(begins))
-                for code, name in enumerate(lang.dictionary.to_pylist()):
-                    found, n = np.unique(keys[which == code], return_counts=True)
+                langs = part.column("lang").to_numpy()
+                row, v, w = pairs(part.column("text"), langs)
+                at, n = _unique(v, w)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(langs[row[at]]), pa.array(v[at].view(np.int64)), pa.array(w[at].view(np.int64)),
+                     pa.array(n, pa.int64())], ["lang", "v", "w", "n"])
+
+    seen = (texts.mapInArrow(count, "lang bigint, v bigint, w bigint, n bigint")
+            .groupBy("lang", "v", "w").agg(F.sum("n").alias("n")))
+    none = F.lit(0).cast("bigint")
+    # One plan, so that all three parts read the same shuffle; pairs seen once only count for their words.
+    leading = seen.groupBy("lang", "v").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds"),
+        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+    ending = seen.groupBy("lang", "w").agg(F.count_if(F.col("n") > 0).alias("kinds"))
+    tables = stored(
+        seen.where("n > 1").select(F.lit("pair").alias("part"), "lang", "v", "w", "n", none.alias("kinds"),
+                                   none.alias("once"), none.alias("twice"))
+        .unionByName(leading.select(F.lit("first").alias("part"), "lang", "v", none.alias("w"), "n", "kinds", "once", "twice"))
+        .unionByName(ending.select(F.lit("second").alias("part"), "lang", none.alias("v"), "w", none.alias("n"), "kinds",
+                                   none.alias("once"), none.alias("twice"))), "word-pairs")
+    first, second = tables.where("part = 'first'"), tables.where("part = 'second'")
+    # One row for each language.
+    whole = first.groupBy("lang").agg(
+        F.sum("kinds").alias("all_kinds"),
+        F.when(F.sum("twice") > 0, F.greatest(F.sum("once") / (F.sum("once") + 2 * F.sum("twice")), F.lit(0.1)))
+        .otherwise(0.5).alias("cut"))
+    known = stored(
+        first.select("lang", "v", "n", "kinds").join(second.select(F.col("w").alias("v"), F.col("kinds").alias("before")), "v")
+        .join(F.broadcast(whole), "lang")
+        .select("v", "n", "cut", (F.col("cut") * F.col("kinds")).alias("spare"),
+                (F.col("before") / F.col("all_kinds")).alias("share")), "word-weights")
+    words_alone = known.select("v", none.alias("w"), none.alias("seen"),
+                               F.log2(F.col("spare") / F.col("n") * F.col("share")).alias("weight"), "cut")
+    together = (tables.where("part = 'pair'").select("v", "w", F.col("n").alias("seen"))
+                .join(known.select("v", "spare", "cut"), "v")
+                .join(known.select(F.col("v").alias("w"), "share"), "w")
+                .select("v", "w", "seen", (1 / (F.col("spare") * F.col("share"))).alias("weight"), "cut"))
+    return words_alone.unionByName(together).select(_key(), "seen", "weight", "cut")
+
+
+def perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """``id, bits``: the base-2 logarithm of the perplexity a word, for all ``texts`` that have words."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                row, v, w = pairs(part.column("text"), part.column("lang").to_numpy())
+                ids = part.column("id").to_numpy()
+                for second in (w, np.zeros_like(w)):
+                    at, n = _unique(row, v, second)
+                    at, n = (x[np.argsort(at)] for x in (at, n))  # by text, which packs better
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * len(found), pa.string()), pa.array(found, pa.int32()),
-                         pa.array(n, pa.int64())], ["lang", "key", "n"])
-
-    def fit(frame: pd.DataFrame) -> pd.DataFrame:
-        model = estimate(frame["key"].to_numpy(), frame["n"].to_numpy())
-        return pd.DataFrame([{"lang": frame["lang"].iloc[0], "length": k, "name": name, "data": values.tobytes()}
-                             for k, table in enumerate(model) for name, values in table.items()])
-
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), _language())
-    counts = (texts.mapInArrow(count, "lang string, key int, n bigint")
-              .groupBy("lang", "key").agg(F.sum("n").alias("n")))
-    # A group holds at most 64**4 rows of counts.
-    arrays = stored(counts.groupBy("lang").applyInPandas(fit, "lang string, length int, name string, data binary"),
-                    "ngram-model")
-    models: dict[str, list[dict[str, np.ndarray]]] = {}
-    for row in arrays.orderBy("lang", "length").toLocalIterator():
-        tables = models.setdefault(row["lang"], [{} for _ in range(ORDER)])
-        kind = np.int64 if row["name"] in ("keys", "contexts") else np.float64
-        tables[row["length"]][row["name"]] = np.frombuffer(row["data"], kind)
-    return models
+                        [pa.array(ids[row[at]]), pa.array(v[at].view(np.int64)), pa.array(second[at].view(np.int64)),
+                         pa.array(n, pa.int32())], ["id", "v", "w", "own"])
+
+    elsewhere = F.col("seen") - F.col("own")
+    gain = F.when(F.col("seen") == 0, F.col("weight")).when(
+        elsewhere > 0, F.log2(1 + (elsewhere - F.col("cut")) * F.col("weight"))).otherwise(0.0)
+    return (texts.mapInArrow(look_up, "id bigint, v bigint, w bigint, own int").select("id", _key(), "own")
+            .join(model, "key").groupBy("id")
+            .agg((-F.sum(F.col("own") * gain) / F.sum(F.when(F.col("seen") == 0, F.col("own")))).alias("bits")))
 
 
 def _sums(marks: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -199,39 +209,36 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def scored(docs: DataFrame, models: dict, columns: list[str]) -> DataFrame:
-    """``columns`` of every row with a struct ``quality``: its counts and ``bits`` a symbol.
+def scored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of every row with a struct ``quality``, its counts, and ``bits`` a character.
 
-    ``bits`` is the base-2 logarithm of the perplexity; texts shorter than
-    one n-gram have none.
+    ``bits`` is the base-2 logarithm of the perplexity; texts without words
+    have none. Long words tell more than short ones, so visible characters
+    are the measure.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    fields = [(c, pa.int64()) for c in COUNTS] + [("bits", pa.float64())]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
-                texts, found = part.column("_text"), statistics(part.column("_text"))
-                keys, begins = ngrams(*text_bytes(texts))
-                bits = np.full(len(texts), np.nan)
-                for i, lang in enumerate(part.column("_lang").to_pylist()):
-                    if begins[i + 1] > begins[i]:
-                        p = probabilities(shared.value.get(lang, []), keys[begins[i]:begins[i + 1]])
-                        bits[i] = -np.log2(p).mean()
-                quality = pa.StructArray.from_arrays(
-                    [pa.array(found[c], pa.int64()) for c in COUNTS]
-                    + [pa.array(bits, pa.float64(), from_pandas=True)], fields=[pa.field(*f) for f in fields])
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(f"_{i}") for i in range(len(columns))), part.column("_lang"), quality],
-                    [*(f"_{i}" for i in range(len(columns))), "_lang", "quality"])
+                found = statistics(part.column("_text"))
+                quality = pa.StructArray.from_arrays([pa.array(found[c], pa.int64()) for c in COUNTS], list(COUNTS))
+                pairs_each = np.diff(terms(part.column("_text"))[1]) + 1
+                density = pairs_each / np.maximum(found["word_chars"], 1)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), quality, pa.array(density)],
+                                                 [*names, "quality", "density"])
 
     # Positions instead of names: the caller's columns may be called anything.
+    text = F.coalesce("text", F.lit(""))
     rows = docs.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)],
-                       _language().alias("_lang"), F.coalesce("text", F.lit("")).alias("_text"))
-    schema = ", ".join([f"_{i} {rows.schema[i].dataType.simpleString()}" for i in range(len(columns))]
-                       + ["_lang string", "quality struct<" + ", ".join(f"{c}: bigint" for c in COUNTS)
-                          + ", bits: double>"])
-    return rows.mapInArrow(score, schema)
+                       _language(), text.alias("_text")).withColumnRenamed("lang", "_lang") \
+        .withColumn("id", F.xxhash64("_text", "_lang"))
+    names = [c for c in rows.columns if c != "_text"]
+    schema = ", ".join([*(f"{c} {rows.schema[c].dataType.simpleString()}" for c in names),
+                        "quality struct<" + ", ".join(f"{c}: bigint" for c in COUNTS) + ">", "density double"])
+    texts = rows.select("id", F.col("_text").alias("text"), F.xxhash64("_lang").alias("lang"))
+    bits = stored(perplexities(texts, train(texts)), "perplexities")
+    return rows.mapInArrow(count, schema).join(bits, "id", "left") \
+        .withColumn("bits", F.col("bits") * F.col("density")).drop("id", "density")
 
 
 def _base_failed() -> Column:
@@ -241,11 +248,11 @@ def _base_failed() -> Column:
 
 def judged(rows: DataFrame) -> DataFrame:
     """Stored rows of ``scored`` with ``base_failed`` and ``kept``."""
-    quartile = F.percentile_approx("quality.bits", [0.25, 0.5, 0.75], 10_000)
-    bands = (rows.where(~_base_failed() & F.col("quality.bits").isNotNull())
+    quartile = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
+    bands = (rows.where(~_base_failed() & F.col("bits").isNotNull())
              .groupBy(F.col("_lang").alias("band_lang")).agg(quartile.alias("q"))
              .withColumn("width", F.greatest(SPREADS * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST_WIDTH))))
-    inside = F.abs(F.col("quality.bits") - F.col("q")[1]) <= F.col("width")
+    inside = F.col("bits") - F.col("q")[1] <= F.col("width")
     # One row for each language.
     return (rows.join(F.broadcast(bands), F.col("_lang") == F.col("band_lang"), "left")
             .withColumn("base_failed", _base_failed())
@@ -254,14 +261,14 @@ def judged(rows: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    rows = stored(scored(docs, train(docs), docs.columns), "quality-scores")
+    rows = stored(scored(docs, docs.columns), "quality-scores")
     return judged(rows).where("kept").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict for every document; NULL texts have no words and fail."""
     docs = documents(spark, data_dir)
-    rows = stored(scored(docs, train(docs), ["doc_id"]), "quality-scores")
+    rows = stored(scored(docs, ["doc_id"]), "quality-scores")
     return judged(rows).select(F.col("_0").alias("doc_id"), *[f"quality.{c}" for c in COUNTS],
-                               "base_failed", "kept", F.pow(F.lit(2.0), F.col("quality.bits")).alias("perplexity"),
+                               "base_failed", "kept", F.pow(F.lit(2.0), F.col("bits")).alias("perplexity"),
                                F.col("_lang").alias("lang"))
