@@ -1,7 +1,7 @@
 """Secrets in text: patterns, and strings a primed compressor finds new.
 
 Three patterns find assigned credentials, access keys and long hexadecimal
-runs. Beside them, a string that follows a sensitive word is measured with
+runs. Beside them, every string near a sensitive word is measured with
 zstandard: how many bytes does it add to the compressed text around it,
 when the compressor already knows the corpus's own identifiers? Names that
 people write again and again cost next to nothing; a random key costs up to
@@ -32,13 +32,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-# A sensitive word and the next string of key characters on its line.
 SENSITIVE = re.compile(
-    r"(?:password|passwd|pwd|secret|token|api_?key|private_?key|access_?key|credential|bearer|authorization)"
-    r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.ASCII | re.IGNORECASE)
+    r"password|passwd|pwd|secret|token|api[_ -]?key|private[_ -]?key|access[_ -]?key|credential|bearer|authorization",
+    re.ASCII | re.IGNORECASE)
+# A string of key characters.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}", re.ASCII)
 _SENSITIVE_PARTS = (b"passw", b"pwd", b"secret", b"token", b"key", b"credential", b"bearer", b"authoriz")
 IDENTIFIER = re.compile(rb"[A-Za-z_][A-Za-z0-9_]*(?:_|[0-9]|[a-z][A-Z])[A-Za-z0-9_]*")
 
+# Characters between a candidate and a sensitive word, or the part of a key before it.
+NEAR = 200
 # Characters on either side that the compressor sees with a candidate.
 CONTEXT = 200
 # Compressed bytes a character from which a string counts as incompressible.
@@ -96,12 +99,23 @@ def base_spans(text: str, raw: bytes) -> list[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, low: bytes, novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Incompressible strings that follow a sensitive word; they hold letters and digits."""
+    """Incompressible strings near a sensitive word, on any line; they hold letters and digits.
+
+    A key may go on over many lines, so a string found carries the search on.
+    """
     if not any(x in low for x in _SENSITIVE_PARTS):
         return []
-    return [(m.start(1), 3, m.end(1)) for m in SENSITIVE.finditer(text)
-            if re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
-            and novelty(text, m.start(1), m.end(1)) >= NOVELTY]
+    spans, done = [], 0  # candidates that begin before ``done`` were measured
+    for word in SENSITIVE.finditer(text):
+        at, reach = max(done, word.start() - NEAR), word.end() + NEAR
+        while at <= reach and (m := CANDIDATE.search(text, at)) and m.start() <= reach:
+            at = m.end()
+            if (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+                    and novelty(text, m.start(), m.end()) >= NOVELTY):
+                spans.append((m.start(), 3, m.end()))
+                reach = max(reach, m.end() + NEAR)
+        done = max(done, at)
+    return spans
 
 
 def _long_hex(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
