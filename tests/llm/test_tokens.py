@@ -29,6 +29,8 @@ def expected(file, rows):
 @pytest.mark.parametrize("rows", [
     [(3, "one  two\n\nthree . four."), (1, "it's, a; b.\nC, d"), (2, " lead"), (4, "trail "), (5, "a b  c")],
     [(1, None), (2, ""), (None, "x y"), (7, "same, same"), (7, "same, same"), (8, LONG)],
+    [(1, "stop <|endoftext|> go"), (2, "in<|endoftext|>side a word"), (3, "<|endoftext|>"), (4, "x <|endoftext|>"),
+     (5, "a <|endoftext|><|endoftext|>b c<|endoftext|>  d"), (6, "next")],
 ])
 def test_ids_equal_the_tokenizers(documents, file, rows):
     shards = tokens.write_shards(documents(rows), file)
