@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.arrays import range_hashes, words
-from quern.llm.ngrams import (Texts, answered, followed, pack, ranges, requests, REQUESTS, sliced, totals, unpack,
+from quern.llm.ngrams import (BITS, Texts, answered, followed, pack, ranges, requests, REQUESTS, sliced, totals, unpack,
                               with_totals)
 from quern.llm.tables import documents
 from quern.storage import stored
@@ -57,7 +57,7 @@ def ended_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 class Sequences:
     """The word sequences that end at each place of a slice, by length."""
 
-    def __init__(self, texts: Texts, order: int):
+    def __init__(self, texts: Texts, order: int, bits: int):
         first = np.zeros(len(texts.text), bool)
         first[texts.offsets[:-1]] = True
         self.first, end = first, END >> np.uint64(12)
@@ -68,7 +68,7 @@ class Sequences:
             before = np.where(first, context, np.roll(key, 1))
             key = followed(before, word)
             context = followed(np.array([context], np.uint64), np.array([end], np.uint64))[0]
-            keys, numbers = np.unique(key, return_inverse=True)
+            keys, numbers = np.unique(key >> np.uint64(BITS - bits), return_inverse=True)
             self.keys.append(keys)
             self.numbers.append(numbers)
 
@@ -133,19 +133,18 @@ def learned_weights(cells: np.ndarray, n: np.ndarray, order: int, known: int) ->
     return weights
 
 
-def _counted(slices: DataFrame, order: int) -> DataFrame:
+def _counted(slices: DataFrame, order: int, parts: int, bits: int) -> DataFrame:
     """Ask for the training counts of all sequences of all slices."""
-    parts = ranges(slices, order)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 texts = Texts(row)
                 training = np.repeat(texts.marks, texts.counts)
-                found = Sequences(texts, order)
+                found = Sequences(texts, order, bits)
                 for kind, (keys, numbers) in enumerate(zip(found.keys, found.numbers)):
                     n = np.bincount(numbers, training, len(keys)).astype(np.int64)
-                    for asked in requests(texts.slice, kind, keys, [n], parts):
+                    for asked in requests(texts.slice, kind, keys, [n], parts, bits if kind else BITS):
                         yield pa.RecordBatch.from_pylist([asked], schema=schema)
 
     schema = pa.schema([("slice", pa.int64()), ("part", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()),
@@ -166,11 +165,12 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     texts = texts.select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text",
                          (F.col("mark") + F.when(F.col("doc_id").isNull(), 2).otherwise(0)).alias("mark"))
     slices = sliced(texts, ended_words)
+    parts, bits = ranges(slices)
     trained = F.zip_with("counts", "marks", lambda n, mark: n * (mark % 2))
     all_words = slices.select(F.sum(F.aggregate(trained, F.lit(0).cast("bigint"), lambda a, n: a + n))).first()[0] or 0
 
     def look(texts: Texts, answers: pa.Table) -> pa.Table:
-        found = Sequences(texts, order)
+        found = Sequences(texts, order, bits)
         counts, known = [], 0
         for kind, numbers in enumerate(found.numbers):
             total, new = answered(answers, kind)
@@ -189,7 +189,7 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     longs = pa.list_(pa.int64())
     schema = pa.schema([("ids", longs), ("marks", longs), ("counts", longs), ("known", pa.int64()), ("end", pa.int64()),
                         ("found", pa.list_(pa.binary())), ("cells", longs), ("n", longs)])
-    counted = stored(with_totals(slices, _counted(slices.withColumn("marks", F.transform("marks", lambda m: m % 2)), order), look,
+    counted = stored(with_totals(slices, _counted(slices.withColumn("marks", F.transform("marks", lambda m: m % 2)), order, parts, bits), look,
                                  "ids array<bigint>, marks array<bigint>, counts array<bigint>, known bigint, end bigint, "
                                  "found array<binary>, cells array<bigint>, n array<bigint>"), "word-counts")
     known = counted.select(F.sum("known")).first()[0] or 0

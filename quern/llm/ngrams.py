@@ -25,11 +25,16 @@ from quern.llm.arrays import mix, slices
 from quern.storage import stored
 
 # Words of one slice; a longer text makes a longer slice.
-SLICE_WORDS = 1_500_000
+SLICE_WORDS = 3_000_000
 # Words and sequences that one range task adds up, about.
 RANGE_KEYS = 4_000_000
-# Bits of a hash that are kept.
+# Bits of a word's hash that are kept.
 BITS = 52
+# Of a longer sequence's hash, so many bits more than it takes to number all words: a sequence
+# that was never seen is mistaken for another about once in 250,000 times.
+SPARE_BITS = 18
+# Words of a slice that have numbers of one byte.
+SHORT = 256
 
 SLICES = "slice bigint, ids array<bigint>, marks array<bigint>, counts array<int>, words binary, text binary"
 _MULT = np.uint64(0x9E3779B97F4A7C15)
@@ -50,6 +55,21 @@ def unpack(packed: bytes, rising: bool = False) -> np.ndarray:
     return np.cumsum(values, dtype=np.uint64) if rising else values
 
 
+def pack_text(numbers: np.ndarray) -> bytes:
+    """A text as word numbers; the most frequent ones come first and are then written in one byte."""
+    n = np.bincount(numbers)
+    frequent = np.argsort(-n, kind="stable")[:SHORT]
+    code = np.arange(len(n)) + SHORT
+    code[frequent] = np.arange(len(frequent))
+    return pack(np.r_[len(frequent), frequent, code[numbers]])
+
+
+def unpack_text(packed: bytes) -> np.ndarray:
+    values = unpack(packed).astype(np.int64)
+    frequent, code = values[1:1 + values[0]], values[1 + values[0]:]
+    return np.where(code < SHORT, frequent[np.minimum(code, len(frequent) - 1)], code - SHORT)
+
+
 def shortened(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - BITS)
 
@@ -73,7 +93,7 @@ def sliced(texts: DataFrame, hashes: Callable[[pa.RecordBatch], tuple[np.ndarray
             words, text = np.unique(np.concatenate([p[3] for p in parts]), return_inverse=True)
             number += 1
             columns = [[number], *[[np.concatenate([p[k] for p in parts])] for k in range(3)],
-                       [pack(words, True)], [pack(text)]]
+                       [pack(words, True)], [pack_text(text)]]
             parts = []
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -100,7 +120,7 @@ class Texts:
         self.slice, self.ids, self.marks = row["slice"], np.array(row["ids"], np.int64), np.array(row["marks"], np.int64)
         self.counts = np.array(row["counts"], np.int64)
         self.offsets = np.r_[0, np.cumsum(self.counts)]
-        self.words, self.text = unpack(row["words"], True), unpack(row["text"]).astype(np.int64)
+        self.words, self.text = unpack(row["words"], True), unpack_text(row["text"])
 
     def row(self) -> np.ndarray:
         """Which text each word belongs to."""
@@ -110,19 +130,20 @@ class Texts:
 REQUESTS = "slice bigint, part int, kind int, keys binary, numbers array<binary>"
 
 
-def requests(slice_id: int, kind: int, keys: np.ndarray, numbers: list[np.ndarray], parts: int) -> list[dict]:
-    """Rows that ask for the totals of sorted ``keys``, one for each hash range that holds some."""
-    bounds = np.array([(i << BITS) // parts for i in range(1, parts)], np.uint64)
+def requests(slice_id: int, kind: int, keys: np.ndarray, numbers: list[np.ndarray], parts: int,
+             bits: int = BITS) -> list[dict]:
+    """Rows that ask for the totals of sorted ``keys`` of ``bits`` bits, one for each hash range that holds some."""
+    bounds = np.array([(i << bits) // parts for i in range(1, parts)], np.uint64)
     edges = np.r_[0, np.searchsorted(keys, bounds), len(keys)]
     return [{"slice": slice_id, "part": p, "kind": kind, "keys": pack(keys[a:b], True),
              "numbers": [pack(n[a:b]) for n in numbers]}
             for p, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())) if b > a]
 
 
-def ranges(slices_stored: DataFrame, kinds: int) -> int:
-    """How many hash ranges the keys of all slices fill."""
-    words = slices_stored.select(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n))).first()[0]
-    return max(1, min(1 << 20, math.ceil((words or 0) * kinds / RANGE_KEYS)))
+def ranges(slices_stored: DataFrame) -> tuple[int, int]:
+    """How many hash ranges the words of all slices fill, and how many bits tell their sequences apart."""
+    words = slices_stored.select(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n))).first()[0] or 1
+    return math.ceil(words / RANGE_KEYS), min(BITS, SPARE_BITS + math.ceil(math.log2(words)))
 
 
 def totals(asked: DataFrame) -> DataFrame:
