@@ -40,6 +40,8 @@ ORDER = 3
 STEPS = 4
 ROUNDED = 200
 FREQUENCIES = 48
+# Words whose probabilities are rounded together.
+BLOCK_WORDS = 250_000
 ROUNDS = 60
 
 END = np.uint64(0x5DEECE66D1234567)
@@ -54,28 +56,32 @@ def ended_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found, w.offsets[1:], END), w.counts + 1
 
 
-class Sequences:
-    """The word sequences that end at each place of a slice, by length."""
+def sequences(texts: Texts, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word sequences of a slice by length: sorted keys, and the one that ends at each place."""
+    yield texts.words, texts.text.astype(np.int32)
+    key, end = texts.words[texts.text], END >> np.uint64(64 - BITS)
+    word, context = key, end
+    for _ in range(order - 1):
+        key = np.roll(key, 1)
+        key[texts.offsets[:-1]] = context
+        key = followed(key, word)
+        context = followed(np.array([context], np.uint64), np.array([end], np.uint64))[0]
+        keys, numbers = np.unique(key >> np.uint64(BITS - bits), return_inverse=True)
+        yield keys, numbers.astype(np.int32)
 
-    def __init__(self, texts: Texts, order: int, bits: int):
-        first = np.zeros(len(texts.text), bool)
-        first[texts.offsets[:-1]] = True
-        self.first, end = first, END >> np.uint64(12)
-        word = texts.words[texts.text]
-        self.keys, self.numbers = [texts.words], [texts.text]
-        key, context = word, end
-        for _ in range(order - 1):
-            before = np.where(first, context, np.roll(key, 1))
-            key = followed(before, word)
-            context = followed(np.array([context], np.uint64), np.array([end], np.uint64))[0]
-            keys, numbers = np.unique(key >> np.uint64(BITS - bits), return_inverse=True)
-            self.keys.append(keys)
-            self.numbers.append(numbers)
 
+def text_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``BLOCK_WORDS`` words."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_WORDS, side="right")) - 1
+        last = min(max(last, first + 1), len(offsets) - 1)
+        yield first, last
+        first = last
 
-def _own(texts: Texts, numbers: np.ndarray) -> np.ndarray:
+
+def _own(row: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """How often the sequence at each place occurs in its own text."""
-    row = texts.row()
     _, number, n = np.unique(row * (int(numbers.max()) + 1) + numbers, return_inverse=True, return_counts=True)
     return n[number]
 
@@ -141,8 +147,7 @@ def _counted(slices: DataFrame, order: int, parts: int, bits: int) -> DataFrame:
             for row in batch.to_pylist():
                 texts = Texts(row)
                 training = np.repeat(texts.marks, texts.counts)
-                found = Sequences(texts, order, bits)
-                for kind, (keys, numbers) in enumerate(zip(found.keys, found.numbers)):
+                for kind, (keys, numbers) in enumerate(sequences(texts, order, bits)):
                     n = np.bincount(numbers, training, len(keys)).astype(np.int64)
                     for asked in requests(texts.slice, kind, keys, [n], parts, bits if kind else BITS):
                         yield pa.RecordBatch.from_pylist([asked], schema=schema)
@@ -170,18 +175,23 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     all_words = slices.select(F.sum(F.aggregate(trained, F.lit(0).cast("bigint"), lambda a, n: a + n))).first()[0] or 0
 
     def look(texts: Texts, answers: pa.Table) -> pa.Table:
-        found = Sequences(texts, order, bits)
-        counts, known = [], 0
-        for kind, numbers in enumerate(found.numbers):
+        places, counts = [], []
+        for kind, (_, numbers) in enumerate(sequences(texts, order, bits)):
             total, new = answered(answers, kind)
+            places.append(numbers)
             counts.append(total[numbers])
             if kind == 0:
                 known = int(np.count_nonzero(new & (total > 0)))
-                end = int(total[np.searchsorted(texts.words, END >> np.uint64(12))])
-        training = np.repeat(texts.marks % 2, texts.counts) == 1
-        left = [c - np.where(training, _own(texts, numbers), 0) for c, numbers in zip(counts, found.numbers)]
-        shares, bucket = _shares(left, found.first, end - 1, all_words - np.repeat(texts.counts, texts.counts))
-        cells, n = np.unique(_cells(shares, bucket)[training], return_counts=True)
+                end = int(total[np.searchsorted(texts.words, END >> np.uint64(64 - BITS))])
+        cells = []
+        for i, j in text_blocks(texts.offsets):
+            here, lengths = slice(texts.offsets[i], texts.offsets[j]), texts.counts[i:j]
+            row, first = np.repeat(np.arange(j - i), lengths), np.zeros(int(lengths.sum()), bool)
+            first[np.cumsum(lengths) - lengths] = True
+            training = texts.marks[i:j][row] % 2 == 1
+            left = [c[here] - np.where(training, _own(row, p[here]), 0) for c, p in zip(counts, places)]
+            cells.append(_cells(*_shares(left, first, end - 1, all_words - lengths[row]))[training])
+        cells, n = np.unique(np.concatenate(cells), return_counts=True)
         return pa.Table.from_pylist([{
             "ids": texts.ids, "marks": texts.marks, "counts": texts.counts, "known": known, "end": end,
             "found": [pack(c) for c in counts], "cells": cells, "n": n}], schema=schema)

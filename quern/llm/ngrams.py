@@ -122,10 +122,6 @@ class Texts:
         self.offsets = np.r_[0, np.cumsum(self.counts)]
         self.words, self.text = unpack(row["words"], True), unpack_text(row["text"])
 
-    def row(self) -> np.ndarray:
-        """Which text each word belongs to."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
-
 
 REQUESTS = "slice bigint, part int, kind int, keys binary, numbers array<binary>"
 
