@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.arrays import range_hashes, words
-from quern.llm.ngrams import (BITS, Texts, answered, followed, pack, ranges, requests, REQUESTS, sliced, totals, unpack,
+from quern.llm.ngrams import (BITS, Texts, answered, followed, pack_counts, ranges, requests, REQUESTS, sliced, totals, unpack_counts,
                               with_totals)
 from quern.llm.tables import documents
 from quern.storage import stored
@@ -177,11 +177,11 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     def look(texts: Texts, answers: pa.Table) -> pa.Table:
         places, counts = [], []
         for kind, (_, numbers) in enumerate(sequences(texts, order, bits)):
-            total, new = answered(answers, kind)
+            total, *new = answered(answers, kind)
             places.append(numbers)
             counts.append(total[numbers])
             if kind == 0:
-                known = int(np.count_nonzero(new & (total > 0)))
+                known = int(np.count_nonzero(new[0] & (total > 0)))
                 end = int(total[np.searchsorted(texts.words, END >> np.uint64(64 - BITS))])
         cells = []
         for i, j in text_blocks(texts.offsets):
@@ -194,7 +194,7 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
         cells, n = np.unique(np.concatenate(cells), return_counts=True)
         return pa.Table.from_pylist([{
             "ids": texts.ids, "marks": texts.marks, "counts": texts.counts, "known": known, "end": end,
-            "found": [pack(c) for c in counts], "cells": cells, "n": n}], schema=schema)
+            "found": [pack_counts(c) for c in counts], "cells": cells, "n": n}], schema=schema)
 
     longs = pa.list_(pa.int64())
     schema = pa.schema([("ids", longs), ("marks", longs), ("counts", longs), ("known", pa.int64()), ("end", pa.int64()),
@@ -209,19 +209,19 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     weights = learned_weights(cells.column("cells").to_numpy(), cells.column("n").to_numpy(), order, known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                counts = [unpack(f).astype(np.int64) for f in row["found"]]
-                lengths, marks = np.array(row["counts"]), np.array(row["marks"])
-                starts = np.cumsum(lengths) - lengths
+        for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            all_counts = [unpack_counts(f) for f in row["found"]]
+            offsets = np.r_[0, np.cumsum(row["counts"])]
+            for i, j in text_blocks(offsets):
+                counts = [c[offsets[i]:offsets[j]] for c in all_counts]
+                lengths, marks, starts = np.diff(offsets[i:j + 1]), np.array(row["marks"][i:j]), offsets[i:j] - offsets[i]
                 first = np.zeros(len(counts[0]), bool)
                 first[starts] = True
                 shares, bucket = _shares(counts, first, row["end"], all_words)
                 chance = (weights[:-1, bucket] * shares).sum(0) + weights[-1, bucket] / (known + 1)
                 base = np.add.reduceat(np.log10(counts[0] + 1.0), starts) - lengths * np.log10(all_words + known + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["ids"], pa.int64(), mask=marks >= 2) if len(marks) else pa.array([], pa.int64()),
-                     pa.array(marks % 2 == 0), pa.array(lengths),
+                    [pa.array(row["ids"][i:j], pa.int64(), mask=marks >= 2), pa.array(marks % 2 == 0), pa.array(lengths),
                      pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), starts)),
                      pa.array(np.full(len(lengths), all_words)), pa.array(base),
                      pa.array(np.add.reduceat(np.log10(chance), starts))],

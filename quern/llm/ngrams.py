@@ -33,8 +33,8 @@ BITS = 52
 # Of a longer sequence's hash, so many bits more than it takes to number all words: a sequence
 # that was never seen is mistaken for another about once in 250,000 times.
 SPARE_BITS = 18
-# Words of a slice that have numbers of one byte.
-SHORT = 256
+# Words of a slice that are numbered by their frequency.
+SHORT = 1 << 14
 
 SLICES = "slice bigint, ids array<bigint>, marks array<bigint>, counts array<int>, words binary, text binary"
 _MULT = np.uint64(0x9E3779B97F4A7C15)
@@ -56,7 +56,7 @@ def unpack(packed: bytes, rising: bool = False) -> np.ndarray:
 
 
 def pack_text(numbers: np.ndarray) -> bytes:
-    """A text as word numbers; the most frequent ones come first and are then written in one byte."""
+    """A text as word numbers; the most frequent ones come first, which packs better."""
     n = np.bincount(numbers)
     frequent = np.argsort(-n, kind="stable")[:SHORT]
     code = np.arange(len(n)) + SHORT
@@ -70,6 +70,20 @@ def unpack_text(packed: bytes) -> np.ndarray:
     return np.where(code < SHORT, frequent[np.minimum(code, len(frequent) - 1)], code - SHORT)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts as numbers into a list of their distinct values, frequent ones first."""
+    values, numbers, n = np.unique(counts, return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return pack(np.r_[len(values), values[order], place[numbers]])
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    found = unpack(packed).astype(np.int64)
+    return found[1:1 + found[0]][found[1 + found[0]:]]
+
+
 def shortened(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - BITS)
 
@@ -145,7 +159,7 @@ def ranges(slices_stored: DataFrame) -> tuple[int, int]:
 def totals(asked: DataFrame) -> DataFrame:
     """Answers to ``requests``: ``slice, part, kind, numbers``, added up over all slices.
 
-    The last of ``numbers`` is 1 for keys of which this slice is the first to ask, else 0.
+    For kind 0, one more of ``numbers`` is 1 for keys of which this slice is the first to ask, else 0.
     """
     schema = pa.schema([("slice", pa.int64()), ("part", pa.int32()), ("kind", pa.int32()), ("numbers", pa.list_(pa.binary()))])
 
@@ -158,14 +172,15 @@ def totals(asked: DataFrame) -> DataFrame:
         new = np.r_[True, np.diff(keys[order]) != 0]
         starts, place = np.flatnonzero(new), np.empty(len(keys), np.int64)
         place[order] = np.cumsum(new) - 1
-        first = np.zeros(len(keys), np.int64)
-        first[order[starts]] = 1
         numbers = table.column("numbers").to_pylist()
         answers = []
         for column in range(len(numbers[0])):
             sent = np.concatenate([unpack(n[column]) for n in numbers])
             answers.append(np.split(np.add.reduceat(sent[order], starts)[place], ends))
-        answers.append(np.split(first, ends))
+        if rows[0]["kind"] == 0:
+            first = np.zeros(len(keys), np.int64)
+            first[order[starts]] = 1
+            answers.append(np.split(first, ends))
         for i, row in enumerate(rows):
             row["numbers"] = [pack(a[i]) for a in answers]
         return pa.Table.from_pylist(rows, schema=schema)
