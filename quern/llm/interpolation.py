@@ -9,8 +9,8 @@ weights.
 
 Weights are learned by expectation-maximisation on held-out counts: each
 training text is predicted from the counts of all others. What that takes of
-a text is a histogram over buckets and rounded probabilities, so the whole
-corpus becomes a table of bounded size, and only it reaches the driver.
+a text is a histogram over buckets and rounded probabilities. Buckets learn
+apart from each other, and only their weights reach the driver.
 Scores use exact counts of all training texts.
 
 Words are lower-cased (A-Z); every text ends with one end mark, which
@@ -139,6 +139,22 @@ def learned_weights(cells: np.ndarray, n: np.ndarray, order: int, known: int) ->
     return weights
 
 
+def fitted(cells: DataFrame, order: int, known: int) -> np.ndarray:
+    """Weights of all buckets; each learns from its own cells, so buckets are spread over tasks."""
+    def fit(table: pa.Table) -> pa.Table:
+        found = table.column("cells").to_numpy()
+        bucket = int(found[0]) // ROUNDED ** order
+        weights = learned_weights(found, table.column("n").to_numpy(), order, known)[:, bucket]
+        return pa.table({"bucket": [bucket], "weights": [weights]})
+
+    weights = learned_weights(np.zeros(0, np.int64), np.zeros(0), order, known)
+    learned = (cells.groupBy("cells").agg(F.sum("n").alias("n")).groupBy(F.expr(f"cells div {ROUNDED ** order}"))
+               .applyInArrow(fit, "bucket bigint, weights array<double>"))
+    for row in learned.collect():  # one row for each bucket, of which there are at most a few hundred
+        weights[:, row["bucket"]] = row["weights"]
+    return weights
+
+
 def _counted(slices: DataFrame, order: int, parts: int, bits: int) -> DataFrame:
     """Ask for the training counts of all sequences of all slices."""
 
@@ -203,10 +219,7 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
                                  "ids array<bigint>, marks array<bigint>, counts array<bigint>, known bigint, end bigint, "
                                  "found array<binary>, cells array<bigint>, n array<bigint>"), "word-counts")
     known = counted.select(F.sum("known")).first()[0] or 0
-    # As many rows as the grid of buckets and rounded frequencies has cells in use.
-    cells = (counted.select(F.explode(F.arrays_zip("cells", "n")).alias("c")).groupBy("c.cells")
-             .agg(F.sum("c.n").alias("n")).toArrow())
-    weights = learned_weights(cells.column("cells").to_numpy(), cells.column("n").to_numpy(), order, known)
+    weights = fitted(counted.select(F.explode(F.arrays_zip("cells", "n")).alias("c")).select("c.cells", "c.n"), order, known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
