@@ -32,13 +32,6 @@ def _lines(spark, path: str, prefix: str = "", numbered: bool = True):
     return lines
 
 
-def _require_clean(*tables) -> None:
-    """Raise on the first line that a reader rejects; ``tables`` are pairs of a reader and its lines."""
-    from quern.sources.policy import accepted_rows
-    for classify, lines in tables:
-        accepted_rows(classify(lines), on_error="fail")
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m quern", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -70,40 +63,25 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(os.environ.get("QUERN_MASTER"), shuffle_partitions=None)
     if args.job == "trip":
         from quern.plans.trips import trip_means_job
-        from quern.sources.trips import classify_trips
         lines = _lines(spark, args.input)
-        if args.strict:
-            _require_clean((classify_trips, lines))
-        trip_means_job(spark, lines, args.output)
+        trip_means_job(spark, lines, args.output, strict=args.strict)
     elif args.job == "keyed":
         from quern.plans.readings import keyed_means_job
-        from quern.sources.readings import classify_readings
         lines = _lines(spark, args.input)
-        if args.strict:
-            _require_clean((classify_readings, lines))
-        keyed_means_job(spark, lines, args.output)
+        keyed_means_job(spark, lines, args.output, args.strict)
     elif args.job == "join":
         from quern.plans.staff import join_job
-        from quern.sources.staff import classify_departments, classify_employees
         employees, departments = _lines(spark, args.employees), _lines(spark, args.departments)
-        if args.strict:
-            _require_clean((classify_employees, employees), (classify_departments, departments))
-        join_job(spark, employees, departments, args.output)
+        join_job(spark, employees, departments, args.output, args.strict)
     elif args.job == "add":
         from quern.plans.matrices import block_sum_job
-        from quern.sources.matrices import classify_cells
         lines = _lines(spark, args.m, "m/").unionByName(_lines(spark, args.n, "n/"))
-        if args.strict:
-            _require_clean((classify_cells, lines))
         cells = _lines(spark, args.m, "m/", False).unionByName(_lines(spark, args.n, "n/", False))
-        block_sum_job(spark, lines, args.output, args.rows, args.cols, cell_lines=cells)
+        block_sum_job(spark, lines, args.output, args.rows, args.cols, cell_lines=cells, strict=args.strict)
     elif args.job == "graph":
         from quern.plans.graph import group_sizes_job
-        from quern.sources.adjacency import classify_adjacency
         lines = _lines(spark, args.input)
-        if args.strict:
-            _require_clean((classify_adjacency, lines))
-        group_sizes_job(spark, lines, args.output, args.rounds)
+        group_sizes_job(spark, lines, args.output, args.rounds, args.strict)
 
 
 if __name__ == "__main__":

@@ -61,15 +61,18 @@ def large_star(e: DataFrame, near: DataFrame) -> DataFrame:
     return both_ways(out.where(F.col("a") != F.col("b")))
 
 
-def small_star(e: DataFrame) -> DataFrame:
+def smallest(e: DataFrame) -> DataFrame:
+    """``a, m``: the smallest neighbour of every vertex that has a smaller one."""
+    return e.where(F.col("b") < F.col("a")).groupBy("a").agg(F.min("b").alias("m"))
+
+
+def small_star(e: DataFrame, low: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them.
 
-    A root has no smaller neighbour, so the vertex that gathers a
-    component's edges takes no part in this join.
+    ``low`` is the stored result of ``smallest(e)``, and ``e`` is stored too,
+    so Spark can split a vertex with many smaller neighbours here as well.
     """
-    lower = e.where(F.col("b") < F.col("a"))
-    low = lower.groupBy("a").agg(F.min("b").alias("m"))
-    neighbours = lower.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    neighbours = e.where(F.col("b") < F.col("a")).join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     itself = low.select("a", F.col("m").alias("b"))
     return both_ways(neighbours.unionByName(itself).where(F.col("a") != F.col("b")))
 
@@ -86,7 +89,9 @@ def contract(spark: SparkSession, e: DataFrame, work_dir: str) -> DataFrame:
         near = spark.read.parquet(store(neighbourhoods(current), f"{folder}/round={r}/near", once=True))
         if near.where((F.col("low") < F.col("a")) & (F.col("high") != F.col("low"))).isEmpty():
             return current
-        e = small_star(large_star(current, near))
+        large = spark.read.parquet(store(large_star(current, near), f"{folder}/round={r}/large", once=True))
+        low = spark.read.parquet(store(smallest(large), f"{folder}/round={r}/low", once=True))
+        e = small_star(large, low)
 
 
 def component_labels(spark: SparkSession, declared: DataFrame, edges: DataFrame,
@@ -103,4 +108,4 @@ def component_labels(spark: SparkSession, declared: DataFrame, edges: DataFrame,
 
 
 __all__ = ["component_labels", "contract", "keyed_edges", "large_star",
-           "neighbourhoods", "small_star"]
+           "neighbourhoods", "small_star", "smallest"]

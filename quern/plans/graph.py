@@ -14,10 +14,13 @@ from quern.operators.labels import (
     edges_of, final_labels, group_sizes, merge_adjacency, propagate, round_changes,
     seed_labels, store_round, symmetric,
 )
+from quern.operators.ranking import page_rank
+from quern.operators.triangles import triangle_counts
 from quern.session import line_table, run_dir
 from quern.sinks.text import write_lines
-from quern.sources.adjacency import adjacency_lines_accepted, adjacency_rejects
+from quern.sources.adjacency import adjacency_lines_accepted, adjacency_rejects, classify_adjacency
 from quern.sources.lines import read_line_table
+from quern.sources.policy import require_accepted
 from quern.storage import store, stored
 
 TABLE = "adjacency_lines"
@@ -112,24 +115,28 @@ def _write_sizes(spark: SparkSession, state_dir: str, last: int, out_dir: str) -
 
 
 def group_sizes_job(spark: SparkSession, lines: DataFrame, out_dir: str,
-                    rounds: int = ROUNDS) -> DataFrame:
+                    rounds: int = ROUNDS, strict: bool = False) -> DataFrame:
     """The graph job over any adjacency line table (stored, or raw text).
 
     Writes rejects (``rejects/``), the edges, the labels of every round
     (``labels/round=r``), the sizes and the ``label TAB size`` text by label;
     after a stop, a rerun with the same ``out_dir`` resumes after the last
     stored round. A finished job's text is never replaced.
-    Returns ``label, size``.
+    Returns ``label, size``. With ``strict``, a rejected line stops the job
+    before it writes anything.
     """
+    if strict:
+        require_accepted(classify_adjacency(lines))
     store(adjacency_rejects(lines), f"{out_dir}/rejects", once=True)
     state_dir, last = labels_after(spark, lines, out_dir, rounds=rounds)
     return _write_sizes(spark, state_dir, last, out_dir)
 
 
-def graph_group_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def graph_group_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      strict: bool = False) -> DataFrame:
     """The whole graph job over the adjacency table of ``data_dir`` (see ``group_sizes_job``)."""
     out_dir = out_dir or run_dir(spark, "graph_group_sizes")
-    return group_sizes_job(spark, read_line_table(spark, line_table(data_dir, TABLE)), out_dir)
+    return group_sizes_job(spark, read_line_table(spark, line_table(data_dir, TABLE)), out_dir, strict=strict)
 
 
 def graph_group_sizes_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -181,6 +188,34 @@ def graph_components_symmetric(spark: SparkSession, data_dir: str,
     return group_sizes(labels)
 
 
+def graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many triangles each vertex belongs to, links taken both ways: ``id, triangles``."""
+    return triangle_counts(graph_edges(spark, data_dir))
+
+
+def graph_page_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank of every declared or linked vertex, within a thousandth of the exact one: ``id, rank``."""
+    declared, edges = _prepare(spark, data_dir, out_dir or run_dir(spark, "graph_page_rank"))
+    vertices = (declared.select("id").unionByName(edges.select(F.col("src").alias("id")))
+                .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
+    return page_rank(vertices, edges)
+
+
+def graph_component_diameters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per connected component, the last round in which directed labels still change: ``label, rounds``.
+
+    The greatest of them is the round limit with which the graph job settles every label.
+    """
+    out_dir = out_dir or run_dir(spark, "graph_component_diameters")
+    state_dir, _ = labels_after(spark, data_dir, out_dir, rounds=None)
+    declared, edges = spark.read.parquet(f"{out_dir}/declared"), spark.read.parquet(f"{out_dir}/edges")
+    last = (spark.read.parquet(state_dir).where("round > 0 AND changed").groupBy("id")
+            .agg(F.max("round").cast("int").alias("last")))
+    components = component_labels(spark, declared, edges, f"{out_dir}/stars")
+    return components.join(last, "id", "left").groupBy("label").agg(
+        F.max(F.coalesce("last", F.lit(0))).alias("rounds"))
+
+
 def graph_round_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``round, changed`` for each round up to the first that changes nothing."""
     out_dir = out_dir or run_dir(spark, "graph_round_changes")
@@ -296,3 +331,10 @@ WHERE e.src <> e.dst AND e.dst IN (SELECT id FROM declared)
 
 ADJACENCY_REJECTS_SQL = _GRAPH_PARSE_SQL + """
 SELECT path, line_no, line FROM p WHERE len(list_filter(ids, lambda x: x IS NULL)) > 0"""
+
+GRAPH_TRIANGLES_SQL = _GRAPH_PARSE_SQL + """,
+n AS (SELECT DISTINCT src AS a, dst AS b FROM edges WHERE src <> dst
+      UNION SELECT dst, src FROM edges WHERE src <> dst)
+SELECT x.a AS id, count(*) AS triangles
+FROM n x JOIN n y ON x.a = y.a AND x.b < y.b JOIN n z ON z.a = x.b AND z.b = y.b
+GROUP BY x.a"""

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.operators.blocks import add_blocks, block_text, tile, unpack
+from quern.operators.products import multiply
 from quern.session import line_table, run_dir, shared_dir
 from quern.sinks.text import write_lines
 from quern.sources.lines import read_line_table
+from quern.sources.matrices import classify_cells
 from quern.sources.matrices import matrix_cells as parse_cells
 from quern.sources.matrices import matrix_rejects as parse_rejects
+from quern.sources.policy import require_accepted
 from quern.storage import fingerprint, store
 
 TABLE = "matrix_lines"
@@ -148,26 +151,61 @@ def _sum_and_write(spark: SparkSession, tiles_dir: str, out_dir: str,
 
 def block_sum_job(spark: SparkSession, lines: DataFrame, out_dir: str,
                   rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS,
-                  cell_lines: DataFrame | None = None) -> DataFrame:
+                  cell_lines: DataFrame | None = None, strict: bool = False,
+                  last_listing: bool = False) -> DataFrame:
     """The matrix job over any line table (stored, or read from raw text).
 
     Writes rejects (``rejects/``), the stored tiles (``tiles/``), the summed
     blocks (``sum/``) and the block text in block order (``text/``); returns
     one row per position of every summed block: ``block_i, block_j, row,
     col, v``. ``cell_lines`` may give the same lines without line numbers
-    (cheaper to read from raw text); only the rejects need them.
+    (cheaper to read from raw text); only the rejects need them, and
+    ``last_listing``, with which a repeated cell keeps the value of its last
+    listing (by path, then line number) instead of its greatest one. With
+    ``strict``, a rejected line stops the job before it writes anything.
     """
+    if strict:
+        require_accepted(classify_cells(lines))
     store(parse_rejects(lines), f"{out_dir}/rejects")
-    tiles = tile_matrices(parse_cells(cell_lines if cell_lines is not None else lines), rows, cols)
+    if last_listing:
+        listed = parse_cells(lines).select("matrix", "i", "j", "v", F.struct("path", "line_no").alias("listing"))
+        tiles = tile(listed, rows, cols, keys=("matrix",), order_by="listing")
+    else:
+        tiles = tile_matrices(parse_cells(cell_lines if cell_lines is not None else lines), rows, cols)
     tiles_dir = store(tiles, f"{out_dir}/tiles", partition_by=("matrix",))
     return _sum_and_write(spark, tiles_dir, out_dir, rows, cols)
 
 
 def matrix_block_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
+                     rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS, strict: bool = False) -> DataFrame:
     """The whole matrix job, text lines to block text (see ``block_sum_job``)."""
     out_dir = out_dir or run_dir(spark, "matrix_block_sum")
-    return block_sum_job(spark, _lines(spark, data_dir), out_dir, rows, cols)
+    return block_sum_job(spark, _lines(spark, data_dir), out_dir, rows, cols, strict=strict)
+
+
+def matrix_block_sum_last_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The matrix job for files that carry corrections: a repeated cell keeps its last listing."""
+    out_dir = out_dir or run_dir(spark, "matrix_block_sum_last_listing")
+    return block_sum_job(spark, _lines(spark, data_dir), out_dir, last_listing=True)
+
+
+def matrix_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """M times N, from text to cells: ``i, j, v`` wherever an inner index is listed in both.
+
+    Rejected lines are stored beside the product (``rejects/``, ``product/``).
+    """
+    out_dir = out_dir or run_dir(spark, "matrix_product")
+    store(matrix_rejects(spark, data_dir), f"{out_dir}/rejects")
+    cells = spark.read.parquet(store(distinct_cells(matrix_cells(spark, data_dir)), f"{out_dir}/cells"))
+    m, n = (cells.where(F.col("matrix") == name).select("i", "j", "v") for name in ("M", "N"))
+    return spark.read.parquet(store(multiply(m, n), f"{out_dir}/product"))
+
+
+def matrix_block_sum_text_tail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Length and SHA-256 of each block's text, to compare whole runs: ``block_i, block_j, bytes, sha256``."""
+    texts = matrix_block_text(spark, data_dir, out_dir or run_dir(spark, "matrix_block_sum_text_tail"))
+    return texts.select("block_i", "block_j", F.octet_length("text").cast("bigint").alias("bytes"),
+                        F.sha2("text", 256).alias("sha256"))
 
 
 def matrix_block_sum_fine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -268,3 +306,10 @@ FROM cell GROUP BY 1, 2"""
 MATRIX_CELL_UPSERT_SQL = _MATRIX_PARSE_SQL + """,
 per_file AS (SELECT matrix, path, i, j, max(v) AS v FROM acc GROUP BY ALL)
 SELECT matrix, i, j, arg_max(v, path) AS v FROM per_file GROUP BY matrix, i, j"""
+
+MATRIX_PRODUCT_SQL = _MATRIX_PARSE_SQL + """
+SELECT m.i, n.j, sum(m.v * n.v) AS v FROM cell m JOIN cell n ON m.matrix = 'M' AND n.matrix = 'N' AND m.j = n.i
+GROUP BY 1, 2"""
+
+MATRIX_BLOCK_SUM_LAST_LISTING_SQL = MATRIX_BLOCK_SUM_SQL.replace(
+    "SELECT matrix, i, j, max(v) AS v FROM acc", "SELECT matrix, i, j, arg_max(v, (path, line_no)) AS v FROM acc")

@@ -18,6 +18,8 @@ from quern.operators.aggregates import (
 from quern.session import line_table, run_dir
 from quern.sinks.text import kv_line, write_lines
 from quern.sources.lines import read_line_table
+from quern.sources.policy import require_accepted
+from quern.sources.readings import classify_readings
 from quern.sources.readings import keyed_values as parse_values
 from quern.sources.readings import reading_rejects
 from quern.storage import store
@@ -49,12 +51,15 @@ def text_lines(means: DataFrame) -> DataFrame:
     return means.select("key", kv_line("key", java_double("mean_value")).alias("line"))
 
 
-def keyed_means_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def keyed_means_job(spark: SparkSession, lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """The keyed-average job over any reading line table (stored, or raw text).
 
     Writes rejected lines (``rejects/``), the means (``means/``) and the
     ``key TAB mean`` text in key order (``text/``); returns ``key, mean_value``.
+    With ``strict``, a rejected line stops the job before it writes anything.
     """
+    if strict:
+        require_accepted(classify_readings(lines))
     store(reading_rejects(lines), f"{out_dir}/rejects")
     store(group_mean(parse_values(lines), "key", "value", mean_col="mean_value"), f"{out_dir}/means")
     means = spark.read.parquet(f"{out_dir}/means")
@@ -62,10 +67,11 @@ def keyed_means_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
     return means
 
 
-def keyed_value_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def keyed_value_means(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      strict: bool = False) -> DataFrame:
     """The whole keyed-average job over the readings of ``data_dir`` (see ``keyed_means_job``)."""
     out_dir = out_dir or run_dir(spark, "keyed_value_means")
-    return keyed_means_job(spark, _lines(spark, data_dir), out_dir)
+    return keyed_means_job(spark, _lines(spark, data_dir), out_dir, strict)
 
 
 def keyed_value_means_text(spark: SparkSession, data_dir: str,
@@ -77,6 +83,12 @@ def keyed_value_means_text(spark: SparkSession, data_dir: str,
     return rows
 
 
+def keyed_value_means_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean per file and key, to spot a source that drifts: ``path, key, count, mean_value``."""
+    return keyed_values(spark, data_dir).groupBy("path", "key").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean_value"))
+
+
 def keyed_value_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact lower median per key: ``key, count, median_value``."""
     return lower_quantile(keyed_values(spark, data_dir), ["key"], "value", 0.5,
@@ -126,6 +138,9 @@ KEYED_VALUE_STATE_UPSERT_SQL = _READINGS_PARSE_SQL + """
 SELECT key, count(*) AS count, sum(value) AS value_sum, avg(value) AS mean_value
 FROM acc GROUP BY key"""
 
+KEYED_VALUE_MEANS_BY_FILE_SQL = _READINGS_PARSE_SQL + """
+SELECT path, key, count(*) AS count, avg(value) AS mean_value FROM acc GROUP BY path, key"""
+
 KEYED_VALUE_MEDIANS_SQL = _READINGS_PARSE_SQL + """,
 r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY value) AS rn,
              count(*) OVER (PARTITION BY key) AS count FROM acc)

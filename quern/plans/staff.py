@@ -1,8 +1,8 @@
 """Employee and department jobs: the equi-join and its diagnostics.
 
-Departments are a small fixed list; the join broadcasts them after
-counting them (see ``quern.operators.joins``), so the employee side, with
-about an eighth of its rows on department 1, is never shuffled.
+Departments are a short list as a rule; Spark broadcasts them when their
+measured size allows it, so the employee side, with about an eighth of its
+rows on department 1, is not shuffled for the join.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from quern.operators.joins import equi_join
 from quern.session import line_table, run_dir
 from quern.sinks.text import write_lines
 from quern.sources.lines import read_line_table
+from quern.sources.policy import require_accepted
+from quern.sources.staff import classify_departments, classify_employees, staff_rejects
 from quern.sources.staff import departments as parse_departments
 from quern.sources.staff import employees as parse_employees
-from quern.sources.staff import staff_rejects
 from quern.storage import store
 
 EMPLOYEES, DEPARTMENTS = "employee_lines", "department_lines"
@@ -52,12 +53,16 @@ def join_text(rows: DataFrame) -> DataFrame:
 
 
 def join_job(spark: SparkSession, employee_lines: DataFrame, department_lines: DataFrame,
-             out_dir: str) -> DataFrame:
+             out_dir: str, strict: bool = False) -> DataFrame:
     """The join job over any two line tables (stored, or raw text).
 
     Writes rejects (``rejects/``), the joined rows (``joined/``) and the
     ``dno TAB ename dname`` text (``text/``); returns ``dno, ename, dname``.
+    With ``strict``, a rejected line of either input stops the job before it
+    writes anything.
     """
+    if strict:
+        require_accepted(classify_employees(employee_lines), classify_departments(department_lines))
     store(staff_rejects(employee_lines, department_lines), f"{out_dir}/rejects")
     store(join_rows(parse_employees(employee_lines), parse_departments(department_lines)), f"{out_dir}/joined")
     joined = spark.read.parquet(f"{out_dir}/joined")
@@ -66,11 +71,11 @@ def join_job(spark: SparkSession, employee_lines: DataFrame, department_lines: D
 
 
 def employee_department_join(spark: SparkSession, data_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """The whole join job over the tables of ``data_dir`` (see ``join_job``)."""
     out_dir = out_dir or run_dir(spark, "employee_department_join")
     return join_job(spark, read_line_table(spark, line_table(data_dir, EMPLOYEES)),
-                    read_line_table(spark, line_table(data_dir, DEPARTMENTS)), out_dir)
+                    read_line_table(spark, line_table(data_dir, DEPARTMENTS)), out_dir, strict)
 
 
 def employee_department_text(spark: SparkSession, data_dir: str,

@@ -15,6 +15,8 @@ from quern.operators.aggregates import approx_quantiles, linear_fit, lower_quant
 from quern.session import line_table, run_dir
 from quern.sinks.text import kv_line, write_lines
 from quern.sources.lines import read_line_table
+from quern.sources.policy import require_accepted
+from quern.sources.records import TRIP_FIELDS, classify_records
 from quern.sources.trips import classify_trips, trip_rejects, with_bucket
 from quern.storage import store
 
@@ -73,13 +75,16 @@ def text_lines(means: DataFrame) -> DataFrame:
 
 
 def trip_means_job(spark: SparkSession, lines: DataFrame, out_dir: str,
-                   positive_only: bool = True) -> DataFrame:
+                   positive_only: bool = True, strict: bool = False) -> DataFrame:
     """The trip job over any trip line table (stored, or read from raw text).
 
     Writes the rejected data lines (``rejects/``), the means (``means/``)
     and the ``bucket TAB mean`` text lines in bucket order (``text/``), and
-    returns ``bucket, mean_total``.
+    returns ``bucket, mean_total``. With ``strict``, a rejected line stops the
+    job before it writes anything.
     """
+    if strict:
+        require_accepted(classify_trips(lines))
     store(trip_rejects(lines), f"{out_dir}/rejects")
     accepted = classify_trips(lines).where(F.col("kind") == "accepted")
     store(bucket_means(with_bucket(accepted), positive_only).select("bucket", "mean_total"), f"{out_dir}/means")
@@ -88,10 +93,11 @@ def trip_means_job(spark: SparkSession, lines: DataFrame, out_dir: str,
     return means
 
 
-def trip_fare_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trip_fare_means(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    strict: bool = False) -> DataFrame:
     """The whole trip job over the trip table of ``data_dir`` (see ``trip_means_job``)."""
     out_dir = out_dir or run_dir(spark, "trip_fare_means")
-    return trip_means_job(spark, _lines(spark, data_dir), out_dir)
+    return trip_means_job(spark, _lines(spark, data_dir), out_dir, strict=strict)
 
 
 def trip_fare_means_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,6 +137,32 @@ def trip_fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n").alias("trips"), "intercept", "slope")
 
 
+def trip_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the trip files into one typed table of distinct trips, stored by pickup month.
+
+    Lines equal in all 19 values are one trip, in whatever files they stand,
+    so loading a file twice changes nothing. Rejected lines are stored beside
+    the table (``rejects/``, ``trips/``).
+    """
+    out_dir = out_dir or run_dir(spark, "trip_records")
+    classified = classify_records(_lines(spark, data_dir))
+    store(classified.where(F.col("kind") == "rejected").select("path", "line_no", "line"), f"{out_dir}/rejects")
+    names = list(TRIP_FIELDS)
+    trips = classified.where(F.col("kind") == "accepted").select(*names).distinct()
+    month = F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("pickup_month")
+    store(trips.select("*", month), f"{out_dir}/trips", partition_by=("pickup_month",))
+    return spark.read.parquet(f"{out_dir}/trips").select(*names)
+
+
+def trip_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips picked up before their file's month: ``file_month, days_late, lines``."""
+    trips = classify_trips(_lines(spark, data_dir), with_pickup=True).where(F.col("kind") == "accepted")
+    month = F.regexp_extract("path", "(?:^|/)yellow/([0-9]{4}-[0-9]{2})/", 1)
+    late = (trips.select(month.alias("file_month"), F.to_date("pickup").alias("day")).where("file_month <> ''")
+            .select("file_month", F.date_diff(F.to_date(F.concat("file_month", F.lit("-01"))), "day").alias("days_late")))
+    return late.where("days_late > 0").groupBy("file_month", "days_late").agg(F.count(F.lit(1)).alias("lines"))
+
+
 # Reference SQL (DuckDB) over the line table ``trip_lines``, used by the tests.
 _TRIP_PARSE_SQL = r"""
 WITH t AS (
@@ -139,7 +171,7 @@ WITH t AS (
   FROM trip_lines),
 f AS (
   SELECT *, string_split(regexp_replace(txt, ',+$', ''), ',') AS fs FROM t
-  WHERE txt <> '' AND regexp_matches(txt, '^[0-9]')),
+  WHERE txt <> '' AND regexp_matches(line, '^[0-9]')),
 p AS (
   SELECT path, line_no, line, len(fs) AS n,
          CASE WHEN regexp_matches(trim(fs[5]), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
@@ -213,3 +245,39 @@ SELECT path,
        count(*) AS lines
 FROM c WHERE NOT (n >= 5 AND trip_distance IS NOT NULL AND total_amount IS NOT NULL)
 GROUP BY 1, 2"""
+
+_PICKED_UP = """FROM acc WHERE regexp_matches(pickup, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+  AND try_strptime(pickup, '%Y-%m-%d %H:%M:%S') IS NOT NULL"""
+
+TRIP_HOURLY_TOTALS_SQL = _TRIP_PARSE_SQL + f"""
+SELECT date_trunc('hour', strptime(pickup, '%Y-%m-%d %H:%M:%S')) AS hour, count(*) AS trips,
+       sum(total_amount) AS total_sum {_PICKED_UP} GROUP BY 1"""
+
+TRIP_LATE_LINES_SQL = _TRIP_PARSE_SQL + f""",
+d AS (SELECT regexp_extract(path, 'yellow/([0-9]{{4}}-[0-9]{{2}})/', 1) AS file_month, pickup {_PICKED_UP}),
+l AS (SELECT file_month, CAST(date_diff('day', CAST(strptime(pickup, '%Y-%m-%d %H:%M:%S') AS DATE),
+                                        CAST(file_month || '-01' AS DATE)) AS INTEGER) AS days_late
+      FROM d WHERE file_month <> '')
+SELECT file_month, days_late, count(*) AS lines FROM l WHERE days_late > 0 GROUP BY 1, 2"""
+
+
+def _records_sql() -> str:
+    """Every field by position, read as its kind asks."""
+    decimal = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    reads = {
+        "int": "CASE WHEN regexp_matches({0}, '^[+-]?[0-9]+$') THEN TRY_CAST({0} AS INTEGER) END",
+        "time": "CASE WHEN regexp_matches({0}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+                "THEN try_strptime({0}, '%Y-%m-%d %H:%M:%S') END",
+        "text": "{1}",
+        "decimal": "CASE WHEN regexp_matches({0}, '" + decimal.replace("{", "{{").replace("}", "}}") + "') "
+                   "AND isfinite(TRY_CAST({0} AS DOUBLE)) THEN CAST({0} AS DOUBLE) END",
+    }
+    names = [f'"{name}"' for name in TRIP_FIELDS]
+    columns = ", ".join(f"{reads[how].format(f'trim(fs[{i + 1}])', f'fs[{i + 1}]')} AS {name}"
+                        for i, (name, how) in enumerate(zip(names, TRIP_FIELDS.values())))
+    full = " AND ".join(f"{name} IS NOT NULL" for name in names)
+    return (_TRIP_PARSE_SQL + f", r AS (SELECT {columns} FROM f WHERE len(fs) = {len(names)})\n"
+            f"SELECT DISTINCT {', '.join(names)} FROM r WHERE {full}")
+
+
+TRIP_RECORDS_SQL = _records_sql()

@@ -1,7 +1,7 @@
 """Taxi trip CSV lines: distance (field 5) and total amount (last field).
 
-Fields are bound by position, never by header name. A data line starts
-with a digit; anything else that is not blank is a header (files may repeat
+Fields are bound by position, never by header name. A data line's raw text
+starts with a digit; anything else that is not blank is a header (files may repeat
 the header in the middle). The total is the *last* field after trailing
 empty fields are dropped, so a line cut short reads whatever field is last.
 """
@@ -20,13 +20,19 @@ PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 BUCKET_LO, BUCKET_HI = 0, 200
 
 
+def calendar_time(c: str) -> F.Column:
+    """A trimmed ``YYYY-MM-DD HH:MM:SS`` text as a time without zone, else NULL."""
+    return F.when(F.col(c).rlike(PICKUP_PATTERN), F.col(c).try_cast("timestamp_ntz"))
+
+
 def classify_trips(lines: DataFrame, with_pickup: bool = False) -> DataFrame:
     """Classify every trip line.
 
     Adds ``kind`` ('blank', 'header', 'accepted' or 'rejected'), ``reason``
     (for rejects: 'too_few_fields', 'bad_distance', 'bad_total', and with
     ``with_pickup`` also 'bad_pickup'), and the parsed ``trip_distance`` and
-    ``total_amount`` (plus ``pickup_month`` with ``with_pickup``).
+    ``total_amount`` (plus ``pickup``, a time without zone, and
+    ``pickup_month`` with ``with_pickup``).
     """
     base = ["path", "line_no", "line"]
     s1 = lines.select(*base, trim_spaces("line").alias("__t"))
@@ -46,19 +52,19 @@ def classify_trips(lines: DataFrame, with_pickup: bool = False) -> DataFrame:
               .when(F.col("total_amount").isNull(), F.lit("bad_total")))
     cols = []
     if with_pickup:
-        good_pickup = F.col("__pt").rlike(PICKUP_PATTERN) & F.try_to_timestamp(
-            F.col("__pt"), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+        pickup = calendar_time("__pt")
+        good_pickup = pickup.isNotNull()
         reason = reason.when(~good_pickup, F.lit("bad_pickup"))
-        cols.append(F.when(good_pickup, F.substring("__pt", 1, 7)).alias("pickup_month"))
+        cols += [pickup.alias("pickup"), F.when(good_pickup, F.substring("__pt", 1, 7)).alias("pickup_month")]
     t = F.col("__t")
     s6 = s5.select(*base, *cols, "trip_distance", "total_amount",
                    F.when(t == F.lit(""), F.lit("blank"))
-                   .when(~t.rlike("^[0-9]"), F.lit("header")).alias("__skip"),
+                   .when(~F.col("line").rlike("^[0-9]"), F.lit("header")).alias("__skip"),
                    reason.alias("__why"))
     kind = (F.when(F.col("__skip").isNotNull(), F.col("__skip"))
             .when(F.col("__why").isNull(), F.lit("accepted"))
             .otherwise(F.lit("rejected")))
-    return settle(s6, base, [*[F.col(c) for c in ["pickup_month"] if with_pickup],
+    return settle(s6, base, [*[F.col(c) for c in ["pickup", "pickup_month"] if with_pickup],
                              kind.alias("kind"),
                              F.when(F.col("__skip").isNull(), F.col("__why")).alias("reason"),
                              F.col("trip_distance"), F.col("total_amount")])

@@ -13,7 +13,7 @@ from quern.sources.readings import keyed_values
 from quern.sources.staff import departments, employees
 from quern.sources.trips import classify_trips, with_bucket
 from quern.storage import store
-from quern.streaming.snapshots import latest, publish
+from quern.streaming.snapshots import latest, newest_rows, publish
 from quern.streaming.sources import run_until_idle, stream_lines
 
 
@@ -36,6 +36,27 @@ def trip_means_stream(spark: SparkSession, source: str, work_dir: str, fmt: str
     return latest(spark, f"{work_dir}/out")
 
 
+def hourly_totals_stream(spark: SparkSession, source: str, work_dir: str, fmt: str = "parquet",
+                         glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Trips and revenue per pickup hour over files arrived under ``source``: ``hour, trips, total_sum``.
+
+    Each batch publishes only the hours it changed, so a late trip corrects
+    its own hour whenever it arrives; readers take an hour's newest row.
+    Without a watermark, no hour is ever closed. There is one state for each
+    hour, however many trips it has.
+    """
+    lines = stream_lines(spark, source, fmt, glob, files_per_batch)
+    trips = classify_trips(lines, with_pickup=True).where(F.col("kind") == "accepted")
+    # The stream's clock is UTC whatever the session's, so that hours keep their written time.
+    hour = F.date_trunc("hour", "pickup").cast("timestamp_ntz")
+    totals = trips.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("trips"),
+                                                   F.sum("total_amount").alias("total_sum"))
+    run_until_idle(totals.writeStream.outputMode("update")
+                   .option("checkpointLocation", f"{work_dir}/checkpoint")
+                   .foreachBatch(publish(f"{work_dir}/out")))
+    return newest_rows(spark, f"{work_dir}/out", "hour")
+
+
 def keyed_means_stream(spark: SparkSession, source: str, work_dir: str, fmt: str = "parquet",
                        glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the keyed means over files arrived under ``source``: ``key, count, mean_value``."""
@@ -54,13 +75,13 @@ def join_stream(spark: SparkSession, source: str, department_lines: DataFrame, w
                 files_per_batch: int | None = None) -> DataFrame:
     """Join arriving employee files to the fixed departments; append rows to ``work_dir/out``.
 
-    The department list is small and fixed, so it is broadcast to the
-    stream; the file sink and the checkpoint make each output row appear
+    Spark broadcasts the department list when its measured size allows it;
+    the file sink and the checkpoint make each output row appear
     exactly once across restarts.
     """
     emps = employees(stream_lines(spark, source, fmt, glob, files_per_batch))
     depts = departments(department_lines).select("dno", F.col("name").alias("dname"))
-    rows = emps.select("dno", F.col("name").alias("ename")).join(F.broadcast(depts), "dno")
+    rows = emps.select("dno", F.col("name").alias("ename")).join(depts, "dno")
     run_until_idle(rows.select("dno", "ename", "dname").writeStream.format("parquet")
                    .option("checkpointLocation", f"{work_dir}/checkpoint")
                    .option("path", f"{work_dir}/out").outputMode("append"))
@@ -120,6 +141,12 @@ def trip_fare_means_stream(spark: SparkSession, data_dir: str, work_dir: str | N
                              glob=glob)
 
 
+def trip_hourly_totals_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streaming totals per pickup hour over the trip line files of ``data_dir``."""
+    source, glob = _table_stream(spark, data_dir, "trip_lines")
+    return hourly_totals_stream(spark, source, work_dir or run_dir(spark, "trip_hourly_totals_stream"), glob=glob)
+
+
 def keyed_value_means_stream(spark: SparkSession, data_dir: str,
                              work_dir: str | None = None) -> DataFrame:
     """Streaming keyed means over the reading line files of ``data_dir``."""

@@ -27,6 +27,14 @@ CASES = {
     "trip_bucket_state_upsert": (upserts.trip_bucket_state_upsert, trips.TRIP_BUCKET_STATE_UPSERT_SQL),
     "trip_fare_means_stream": (streams.trip_fare_means_stream, trips.TRIP_FARE_MEANS_ALL_SQL),
     "trip_reject_counts": (trips.trip_reject_counts, trips.TRIP_REJECT_COUNTS_SQL),
+    "trip_records": (trips.trip_records, trips.TRIP_RECORDS_SQL),
+    "trip_late_lines": (trips.trip_late_lines, trips.TRIP_LATE_LINES_SQL),
+    "trip_hourly_totals_stream": (streams.trip_hourly_totals_stream, trips.TRIP_HOURLY_TOTALS_SQL),
+    "keyed_value_means_by_file": (readings.keyed_value_means_by_file, readings.KEYED_VALUE_MEANS_BY_FILE_SQL),
+    "matrix_product": (matrices.matrix_product, matrices.MATRIX_PRODUCT_SQL),
+    "matrix_block_sum_last_listing": (matrices.matrix_block_sum_last_listing,
+                                      matrices.MATRIX_BLOCK_SUM_LAST_LISTING_SQL),
+    "graph_triangles": (graph.graph_triangles, graph.GRAPH_TRIANGLES_SQL),
     "keyed_value_spread": (readings.keyed_value_spread, readings.KEYED_VALUE_SPREAD_SQL),
     "keyed_values": (readings.keyed_values, readings.KEYED_VALUES_SQL),
     "keyed_value_rejects": (readings.keyed_value_rejects, readings.KEYED_VALUE_REJECTS_SQL),
