@@ -11,11 +11,12 @@ A text's own pairs do not count as seen, or words in random order would look
 familiar. Words are runs of letters and digits without case; a character of
 a script written without spaces is a word of its own.
 
-A document's perplexity a character is held against a limit above its language's median,
-a multiple of the spread between the quartiles away. Text beyond it is noise
-to the model. There is no lower limit: a text whose copies are in the corpus
-is familiar, not bad, and text that repeats itself fails the base rules. The
-limit follows the documents that pass the base rules, and so does the verdict.
+A document's perplexity a character must lie in a band around its language's
+median, as wide on each side as a multiple of the quartile's distance there.
+Text above the band is noise to the model. The lower limit is for text made of
+few common words; it looks at the words alone, without what pairs tell, since
+a text whose near copies are in the corpus has familiar pairs and is not bad.
+Bands follow the documents that pass the base rules, each text counted once.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ from quern.storage import stored
 # Fewest words, and the share (in percent) of words in repeated three-word windows.
 MIN_WORDS = 50
 MAX_REPEATED = 50
-# From the median to the limit, in quartile spreads and at least in bits a character.
-SPREADS = 4.0
+# From the median to a limit, in distances to the quartile on that side, and at least in bits a character.
+SPREADS = 6.0
 LEAST_WIDTH = 0.5
 # Bytes whose pairs are counted together before they leave a task.
 COUNT_BYTES = 2 << 20
@@ -104,12 +105,30 @@ def _key() -> Column:
     return F.xxhash64("v", "w").alias("key")
 
 
+# Columns that count the pairs seen so many times.
+TIMES = ("once", "twice", "thrice", "four_times")
+
+
+def _cuts(totals: DataFrame) -> DataFrame:
+    """``lang, all_kinds, cuts``: what is taken off a pair seen once, twice, or more often.
+
+    They follow from how many pairs occur one to four times. A small corpus
+    that lacks some of them takes off a half each time; no cut leaves its bounds.
+    """
+    n = [F.col(c) for c in TIMES]
+    base = n[0] / (n[0] + 2 * n[1])
+    cuts = [F.when(F.least(*n) > 0, F.greatest(F.least(k + 1 - (k + 2) * base * n[k + 1] / n[k], F.lit(k + 0.9)), F.lit(0.1)))
+            .otherwise(0.5) for k in range(3)]
+    return totals.select("lang", "all_kinds", F.array(*cuts).alias("cuts"))
+
+
 def train(texts: DataFrame) -> DataFrame:
-    """The models of all languages of ``texts`` (``text``, and ``lang`` as a hash): ``key, seen, weight, cut``.
+    """The models of all languages of ``texts`` (``text``, and ``lang`` as a hash): ``key, seen, weight, cuts``.
 
     A word has ``seen`` 0, and its ``weight`` is the base-2 logarithm of its
     share in a pair's probability when the pair was not seen. A pair seen
-    ``c`` times elsewhere multiplies that by ``1 + (c - cut) * weight``.
+    ``c`` times elsewhere multiplies that by ``1 + (c - cut) * weight``;
+    there is one cut each for pairs seen once, twice and more often.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,36 +147,39 @@ def train(texts: DataFrame) -> DataFrame:
     # One plan, so that all three parts read the same shuffle; pairs seen once only count for their words.
     leading = seen.groupBy("lang", "v").agg(
         F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds"),
-        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+        *[F.count_if(F.col("n") == k).alias(name) for k, name in enumerate(TIMES, 1)])
     ending = seen.groupBy("lang", "w").agg(F.count_if(F.col("n") > 0).alias("kinds"))
     tables = stored(
         seen.where("n > 1").select(F.lit("pair").alias("part"), "lang", "v", "w", "n", none.alias("kinds"),
-                                   none.alias("once"), none.alias("twice"))
-        .unionByName(leading.select(F.lit("first").alias("part"), "lang", "v", none.alias("w"), "n", "kinds", "once", "twice"))
+                                   *[none.alias(name) for name in TIMES])
+        .unionByName(leading.select(F.lit("first").alias("part"), "lang", "v", none.alias("w"), "n", "kinds", *TIMES))
         .unionByName(ending.select(F.lit("second").alias("part"), "lang", none.alias("v"), "w", none.alias("n"), "kinds",
-                                   none.alias("once"), none.alias("twice"))), "word-pairs")
+                                   *[none.alias(name) for name in TIMES])), "word-pairs")
     first, second = tables.where("part = 'first'"), tables.where("part = 'second'")
     # One row for each language.
-    whole = first.groupBy("lang").agg(
-        F.sum("kinds").alias("all_kinds"),
-        F.when(F.sum("twice") > 0, F.greatest(F.sum("once") / (F.sum("once") + 2 * F.sum("twice")), F.lit(0.1)))
-        .otherwise(0.5).alias("cut"))
+    whole = _cuts(first.groupBy("lang").agg(F.sum("kinds").alias("all_kinds"), *[F.sum(c).alias(c) for c in TIMES]))
+    spare = (F.col("cuts")[0] * F.col("once") + F.col("cuts")[1] * F.col("twice")
+             + F.col("cuts")[2] * (F.col("kinds") - F.col("once") - F.col("twice")))
     known = stored(
-        first.select("lang", "v", "n", "kinds").join(second.select(F.col("w").alias("v"), F.col("kinds").alias("before")), "v")
+        first.select("lang", "v", "n", "kinds", "once", "twice").join(second.select(F.col("w").alias("v"), F.col("kinds").alias("before")), "v")
         .join(F.broadcast(whole), "lang")
-        .select("v", "n", "cut", (F.col("cut") * F.col("kinds")).alias("spare"),
+        .select("v", "n", "lang", spare.alias("spare"),
                 (F.col("before") / F.col("all_kinds")).alias("share")), "word-weights")
     words_alone = known.select("v", none.alias("w"), none.alias("seen"),
-                               F.log2(F.col("spare") / F.col("n") * F.col("share")).alias("weight"), "cut")
+                               F.log2(F.col("spare") / F.col("n") * F.col("share")).alias("weight"), "lang")
     together = (tables.where("part = 'pair'").select("v", "w", F.col("n").alias("seen"))
-                .join(known.select("v", "spare", "cut"), "v")
+                .join(known.select("v", "spare", "lang"), "v")
                 .join(known.select(F.col("v").alias("w"), "share"), "w")
-                .select("v", "w", "seen", (1 / (F.col("spare") * F.col("share"))).alias("weight"), "cut"))
-    return words_alone.unionByName(together).select(_key(), "seen", "weight", "cut")
+                .select("v", "w", "seen", (1 / (F.col("spare") * F.col("share"))).alias("weight"), "lang"))
+    return (words_alone.unionByName(together).join(F.broadcast(whole.select("lang", "cuts")), "lang")
+            .select(_key(), "seen", "weight", "cuts"))
 
 
 def perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """``id, bits``: the base-2 logarithm of the perplexity a word, for all ``texts`` that have words."""
+    """``id, bits, plain_bits`` for all ``texts`` that have words: base-2 logarithms of the perplexity a word.
+
+    ``plain_bits`` leaves out what seen pairs tell.
+    """
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,10 +195,13 @@ def perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
 
     elsewhere = F.col("seen") - F.col("own")
     gain = F.when(F.col("seen") == 0, F.col("weight")).when(
-        elsewhere > 0, F.log2(1 + (elsewhere - F.col("cut")) * F.col("weight"))).otherwise(0.0)
+        elsewhere > 0, F.log2(1 + (elsewhere - F.col("cuts")[F.least(elsewhere, F.lit(3)).cast("int") - 1]) * F.col("weight"))
+    ).otherwise(0.0)
+    word = F.col("seen") == 0
+    told, n_words = F.col("own") * gain, F.sum(F.when(word, F.col("own")))
     return (texts.mapInArrow(look_up, "id bigint, v bigint, w bigint, own int").select("id", _key(), "own")
             .join(model, "key").groupBy("id")
-            .agg((-F.sum(F.col("own") * gain) / F.sum(F.when(F.col("seen") == 0, F.col("own")))).alias("bits")))
+            .agg((-F.sum(told) / n_words).alias("bits"), (-F.sum(F.when(word, told)) / n_words).alias("plain_bits")))
 
 
 def _sums(marks: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -210,10 +235,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def scored(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of every row with a struct ``quality``, its counts, and ``bits`` a character.
+    """``columns`` of every row with a struct ``quality``, its counts, and ``bits`` and ``plain_bits`` a character.
 
-    ``bits`` is the base-2 logarithm of the perplexity; texts without words
-    have none. Long words tell more than short ones, so visible characters
+    They are base-2 logarithms of the perplexity; texts without words have
+    none, and equal texts have equal ones. ``id`` is the text's hash. Long words tell more than short ones, so visible characters
     are the measure.
     """
 
@@ -238,7 +263,8 @@ def scored(docs: DataFrame, columns: list[str]) -> DataFrame:
     texts = rows.select("id", F.col("_text").alias("text"), F.xxhash64("_lang").alias("lang"))
     bits = stored(perplexities(texts, train(texts)), "perplexities")
     return rows.mapInArrow(count, schema).join(bits, "id", "left") \
-        .withColumn("bits", F.col("bits") * F.col("density")).drop("id", "density")
+        .withColumn("bits", F.col("bits") * F.col("density")) \
+        .withColumn("plain_bits", F.col("plain_bits") * F.col("density")).drop("density")
 
 
 def _base_failed() -> Column:
@@ -248,11 +274,19 @@ def _base_failed() -> Column:
 
 def judged(rows: DataFrame) -> DataFrame:
     """Stored rows of ``scored`` with ``base_failed`` and ``kept``."""
-    quartile = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
-    bands = (rows.where(~_base_failed() & F.col("bits").isNotNull())
-             .groupBy(F.col("_lang").alias("band_lang")).agg(quartile.alias("q"))
-             .withColumn("width", F.greatest(SPREADS * (F.col("q")[2] - F.col("q")[0]), F.lit(LEAST_WIDTH))))
-    inside = F.col("bits") - F.col("q")[1] <= F.col("width")
+    def quartiles(c: str) -> Column:
+        return F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(c)
+
+    def width(near: Column, far: Column) -> Column:
+        return F.greatest(SPREADS * (far - near), F.lit(LEAST_WIDTH))
+
+    once = (rows.where(~_base_failed() & F.col("bits").isNotNull()).groupBy("_lang", "id")
+            .agg(F.first("bits").alias("bits"), F.first("plain_bits").alias("plain_bits")))
+    q, plain = F.col("bits"), F.col("plain_bits")
+    bands = (once.groupBy(F.col("_lang").alias("band_lang")).agg(quartiles("bits"), quartiles("plain_bits"))
+             .select("band_lang", (q[1] + width(q[1], q[2])).alias("highest"),
+                     (plain[1] - width(plain[0], plain[1])).alias("lowest")))
+    inside = (F.col("bits") <= F.col("highest")) & (F.col("plain_bits") >= F.col("lowest"))
     # One row for each language.
     return (rows.join(F.broadcast(bands), F.col("_lang") == F.col("band_lang"), "left")
             .withColumn("base_failed", _base_failed())
