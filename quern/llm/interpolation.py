@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.arrays import range_hashes, words
-from quern.llm.ngrams import (BITS, Texts, answered, followed, pack_counts, ranges, requests, REQUESTS, sliced, totals, unpack_counts,
+from quern.llm.ngrams import (BITS, Texts, answered, followed, own_counts, pack_counts, ranges, requests, REQUESTED, REQUESTS, sliced, text_blocks, totals, unpack_counts,
                               with_totals)
 from quern.llm.tables import documents
 from quern.storage import stored
@@ -40,8 +40,6 @@ ORDER = 3
 STEPS = 4
 ROUNDED = 200
 FREQUENCIES = 48
-# Words whose probabilities are rounded together.
-BLOCK_WORDS = 250_000
 ROUNDS = 60
 
 END = np.uint64(0x5DEECE66D1234567)
@@ -70,22 +68,6 @@ def sequences(texts: Texts, order: int, bits: int) -> Iterator[tuple[np.ndarray,
         yield keys, numbers.astype(np.int32)
 
 
-def text_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of texts of about ``BLOCK_WORDS`` words."""
-    first = 0
-    while first < len(offsets) - 1:
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_WORDS, side="right")) - 1
-        last = min(max(last, first + 1), len(offsets) - 1)
-        yield first, last
-        first = last
-
-
-def _own(row: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """How often the sequence at each place occurs in its own text."""
-    _, number, n = np.unique(row * (int(numbers.max()) + 1) + numbers, return_inverse=True, return_counts=True)
-    return n[number]
-
-
 def _shares(counts: list[np.ndarray], first: np.ndarray, texts_seen, all_words) -> tuple[np.ndarray, np.ndarray]:
     """Relative frequencies by length, and the bucket of each place's context.
 
@@ -166,10 +148,8 @@ def _counted(slices: DataFrame, order: int, parts: int, bits: int) -> DataFrame:
                 for kind, (keys, numbers) in enumerate(sequences(texts, order, bits)):
                     n = np.bincount(numbers, training, len(keys)).astype(np.int64)
                     for asked in requests(texts.slice, kind, keys, [n], parts, bits if kind else BITS):
-                        yield pa.RecordBatch.from_pylist([asked], schema=schema)
+                        yield pa.RecordBatch.from_pylist([asked], schema=REQUESTED)
 
-    schema = pa.schema([("slice", pa.int64()), ("part", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()),
-                        ("numbers", pa.list_(pa.binary()))])
     return totals(slices.mapInArrow(ask, REQUESTS))
 
 
@@ -205,7 +185,7 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
             row, first = np.repeat(np.arange(j - i), lengths), np.zeros(int(lengths.sum()), bool)
             first[np.cumsum(lengths) - lengths] = True
             training = texts.marks[i:j][row] % 2 == 1
-            left = [c[here] - np.where(training, _own(row, p[here]), 0) for c, p in zip(counts, places)]
+            left = [c[here] - np.where(training, own_counts(row, p[here]), 0) for c, p in zip(counts, places)]
             cells.append(_cells(*_shares(left, first, end - 1, all_words - lengths[row]))[training])
         cells, n = np.unique(np.concatenate(cells), return_counts=True)
         return pa.Table.from_pylist([{

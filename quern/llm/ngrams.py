@@ -28,6 +28,8 @@ from quern.storage import stored
 SLICE_WORDS = 3_000_000
 # Words and sequences that one range task adds up, about.
 RANGE_KEYS = 4_000_000
+# Words of texts that are worked on together within a slice.
+BLOCK_WORDS = 250_000
 # Bits of a word's hash that are kept.
 BITS = 52
 # Of a longer sequence's hash, so many bits more than it takes to number all words: a sequence
@@ -37,6 +39,8 @@ SPARE_BITS = 18
 SHORT = 1 << 14
 
 SLICES = "slice bigint, ids array<bigint>, marks array<bigint>, counts array<int>, words binary, text binary"
+SLICE_SCHEMA = pa.schema([("slice", pa.int64()), ("ids", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64())),
+                          ("counts", pa.list_(pa.int32())), ("words", pa.binary()), ("text", pa.binary())])
 _MULT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,7 +101,8 @@ def sliced(texts: DataFrame, hashes: Callable[[pa.RecordBatch], tuple[np.ndarray
     """Store the words of all ``texts`` (``id``, ``mark``, ``text``) in slices.
 
     ``hashes`` returns the word hashes of a batch and the number of words of
-    each text. ``id`` and ``mark`` (both bigint) are kept with their text.
+    each text. ``id`` and ``mark`` (both bigint) are kept with their text;
+    texts without words are left out.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, parts = TaskContext.get().partitionId() << 32, []
@@ -109,35 +114,57 @@ def sliced(texts: DataFrame, hashes: Callable[[pa.RecordBatch], tuple[np.ndarray
             columns = [[number], *[[np.concatenate([p[k] for p in parts])] for k in range(3)],
                        [pack(words, True)], [pack_text(text)]]
             parts = []
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, SLICE_SCHEMA)], schema=SLICE_SCHEMA)
 
         for batch in batches:
             for part in slices(batch, "text"):
                 found, counts = hashes(part)
-                parts.append((part.column("id").to_numpy(), part.column("mark").to_numpy(), counts.astype(np.int32),
-                              shortened(found)))
+                worded = counts > 0
+                if not worded.any():
+                    continue
+                parts.append((part.column("id").to_numpy()[worded], part.column("mark").to_numpy()[worded],
+                              counts[worded].astype(np.int32), shortened(found)))
                 if sum(len(p[3]) for p in parts) >= SLICE_WORDS:
                     yield emit()
         if parts:
             yield emit()
 
-    longs = pa.list_(pa.int64())
-    schema = pa.schema([("slice", pa.int64()), ("ids", longs), ("marks", longs), ("counts", pa.list_(pa.int32())),
-                        ("words", pa.binary()), ("text", pa.binary())])
     return stored(texts.select("id", "mark", "text").mapInArrow(cut, SLICES), "text-slices")
 
 
 class Texts:
-    """The texts of one stored slice; ``words`` are sorted hashes and ``text`` numbers into them."""
+    """The texts of one stored slice; ``words`` are sorted hashes and ``text`` numbers into them.
+
+    ``stored`` is the slice's row, with whatever else was stored in it.
+    """
 
     def __init__(self, row: dict):
+        self.stored = row
         self.slice, self.ids, self.marks = row["slice"], np.array(row["ids"], np.int64), np.array(row["marks"], np.int64)
         self.counts = np.array(row["counts"], np.int64)
         self.offsets = np.r_[0, np.cumsum(self.counts)]
         self.words, self.text = unpack(row["words"], True), unpack_text(row["text"])
 
 
+def text_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``BLOCK_WORDS`` words."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_WORDS, side="right")) - 1
+        last = min(max(last, first + 1), len(offsets) - 1)
+        yield first, last
+        first = last
+
+
+def own_counts(row: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """How often the sequence at each place occurs in its own text."""
+    _, number, n = np.unique(row * (int(numbers.max()) + 1) + numbers, return_inverse=True, return_counts=True)
+    return n[number]
+
+
 REQUESTS = "slice bigint, part int, kind int, keys binary, numbers array<binary>"
+REQUESTED = pa.schema([("slice", pa.int64()), ("part", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()),
+                       ("numbers", pa.list_(pa.binary()))])
 
 
 def requests(slice_id: int, kind: int, keys: np.ndarray, numbers: list[np.ndarray], parts: int,

@@ -1,11 +1,9 @@
 """Quality rules: text statistics and word perplexity bands by language.
 
 An interpolated Kneser-Ney model of word pairs is trained for each language
-on all of its texts. Its tables grow with the corpus, so they stay in Spark,
-split by the hash of their entries, and a text is scored by joining its words
-and pairs to them; no task holds a model. That works because the logarithm
-of a text's probability is a sum: each word has a weight for the case that
-no pair was seen, and each pair seen elsewhere adds a gain.
+on all of its texts. The model grows with the corpus, so it is kept as sorted
+hash arrays, split by hash range; no task holds all of it. Slices of texts
+ask the ranges for their pairs, then for their words (see ``ngrams``).
 
 A text's own pairs do not count as seen, or words in random order would look
 familiar. Words are runs of letters and digits without case; a character of
@@ -30,7 +28,10 @@ from pyspark.sql import functions as F
 
 from quern.llm.arrays import (IS_SPACE, mix, range_hashes, slices, text_bytes, window_hashes, window_mask,
                               word_hashes, words)
-from quern.llm.tables import documents
+from quern.llm.ngrams import (BITS, REQUESTED, REQUESTS, SLICE_SCHEMA, SLICES, Texts, answered, followed, own_counts, pack,
+                              pack_counts, ranges, requests, sliced, text_blocks, totals, unpack, unpack_counts,
+                              with_totals)
+from quern.llm.tables import documents, unused_name
 from quern.storage import stored
 
 # Fewest words, and the share (in percent) of words in repeated three-word windows.
@@ -39,8 +40,6 @@ MAX_REPEATED = 50
 # From the median to a limit, in distances to the quartile on that side, and at least in bits a character.
 SPREADS = 6.0
 LEAST_WIDTH = 0.5
-# Bytes whose pairs are counted together before they leave a task.
-COUNT_BYTES = 2 << 20
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -70,138 +69,136 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(folded, starts, ends), np.searchsorted(starts, rows)
 
 
-def pairs(texts: pa.Array, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first and second word of all pairs; a mark of the language stands before and after each text.
+def marked_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every text's words, apart for each language, with a mark of the language behind them.
 
-    So every word, and the mark, is first as often as it is second. ``langs``
-    are hashes and keep equal words of two languages apart.
+    Texts without words have no mark.
     """
-    hashes, offsets = terms(texts)
-    counts, marks = np.diff(offsets), mix(langs.view(np.uint64))
+    hashes, offsets = terms(batch.column("text"))
+    counts, marks = np.diff(offsets), mix(batch.column("mark").to_numpy().view(np.uint64))
+    worded = counts > 0
     hashes = mix(hashes ^ np.repeat(marks, counts))
-    first = np.insert(hashes, offsets[:-1], marks)
-    second = np.roll(first, -1)
-    second[offsets[1:] + np.arange(len(counts))] = marks
-    row = np.repeat(np.arange(len(counts)), counts + 1)
-    worded = counts[row] > 0
-    return row[worded], first[worded], second[worded]
+    return np.insert(hashes, offsets[1:][worded], marks[worded]), counts + worded
 
 
-def _unique(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each combination of ``keys`` first stands, and how often it occurs."""
-    joined = np.zeros(len(keys[0]), np.uint64)
-    for key in keys:
-        joined = mix(joined * np.uint64(3) + key.astype(np.uint64))
-    _, at, n = np.unique(joined, return_index=True, return_counts=True)
-    return at, n
-
-
-def _language() -> Column:
-    return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
+class Pairs:
+    """The pairs of words of a slice: sorted keys, and which one ends at each place.
 
+    The language's mark stands before each text, too. ``before`` is the
+    first word of the pair at each place, and ``at`` a place of each pair.
+    """
 
-def _key() -> Column:
-    """The entry of a pair, or of the word ``v`` alone when ``w`` is 0."""
-    return F.xxhash64("v", "w").alias("key")
+    def __init__(self, texts: Texts, bits: int):
+        self.before = np.roll(texts.text, 1)
+        self.before[texts.offsets[:-1]] = texts.text[texts.offsets[1:] - 1]
+        keys = followed(texts.words[self.before], texts.words[texts.text]) >> np.uint64(BITS - bits)
+        self.keys, self.at, self.numbers = np.unique(keys, return_index=True, return_inverse=True)
 
 
-# Columns that count the pairs seen so many times.
-TIMES = ("once", "twice", "thrice", "four_times")
+def _language() -> Column:
+    return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
 
 
-def _cuts(totals: DataFrame) -> DataFrame:
-    """``lang, all_kinds, cuts``: what is taken off a pair seen once, twice, or more often.
+def cuts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray:
+    """What is taken off a pair seen once, twice, or more often.
 
-    They follow from how many pairs occur one to four times. A small corpus
+    It follows from how many pairs occur one to four times. A small corpus
     that lacks some of them takes off a half each time; no cut leaves its bounds.
     """
-    n = [F.col(c) for c in TIMES]
-    base = n[0] / (n[0] + 2 * n[1])
-    cuts = [F.when(F.least(*n) > 0, F.greatest(F.least(k + 1 - (k + 2) * base * n[k + 1] / n[k], F.lit(k + 0.9)), F.lit(0.1)))
-            .otherwise(0.5) for k in range(3)]
-    return totals.select("lang", "all_kinds", F.array(*cuts).alias("cuts"))
+    n = np.array([once, twice, thrice, four_times], float)
+    if not n.all():
+        return np.full(3, 0.5)
+    times = np.arange(1, 4)
+    return np.clip(times - (times + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1], 0.1, times - 0.1)
 
 
-def train(texts: DataFrame) -> DataFrame:
-    """The models of all languages of ``texts`` (``text``, and ``lang`` as a hash): ``key, seen, weight, cuts``.
+# What is known of a word: after how many words it stands; how many pairs it begins that occur once,
+# twice and more often; and how often it begins one.
+FACTS = 5
+COUNTED = (SLICES + ", elsewhere binary, facts array<binary>, langs array<bigint>, kinds array<bigint>")
 
-    A word has ``seen`` 0, and its ``weight`` is the base-2 logarithm of its
-    share in a pair's probability when the pair was not seen. A pair seen
-    ``c`` times elsewhere multiplies that by ``1 + (c - cut) * weight``;
-    there is one cut each for pairs seen once, twice and more often.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(slices: DataFrame, parts: int, bits: int) -> DataFrame:
+    """Slices with how often each pair occurs in other texts, and their share of the facts on words.
+
+    A pair's facts are told by the first slice that asks for it. ``kinds``
+    has five numbers for each language: all pairs, and those that occur one
+    to four times.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", COUNT_BYTES):
-                langs = part.column("lang").to_numpy()
-                row, v, w = pairs(part.column("text"), langs)
-                at, n = _unique(v, w)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs[row[at]]), pa.array(v[at].view(np.int64)), pa.array(w[at].view(np.int64)),
-                     pa.array(n, pa.int64())], ["lang", "v", "w", "n"])
-
-    seen = (texts.mapInArrow(count, "lang bigint, v bigint, w bigint, n bigint")
-            .groupBy("lang", "v", "w").agg(F.sum("n").alias("n")))
-    none = F.lit(0).cast("bigint")
-    # One plan, so that all three parts read the same shuffle; pairs seen once only count for their words.
-    leading = seen.groupBy("lang", "v").agg(
-        F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds"),
-        *[F.count_if(F.col("n") == k).alias(name) for k, name in enumerate(TIMES, 1)])
-    ending = seen.groupBy("lang", "w").agg(F.count_if(F.col("n") > 0).alias("kinds"))
-    tables = stored(
-        seen.where("n > 1").select(F.lit("pair").alias("part"), "lang", "v", "w", "n", none.alias("kinds"),
-                                   *[none.alias(name) for name in TIMES])
-        .unionByName(leading.select(F.lit("first").alias("part"), "lang", "v", none.alias("w"), "n", "kinds", *TIMES))
-        .unionByName(ending.select(F.lit("second").alias("part"), "lang", none.alias("v"), "w", none.alias("n"), "kinds",
-                                   *[none.alias(name) for name in TIMES])), "word-pairs")
-    first, second = tables.where("part = 'first'"), tables.where("part = 'second'")
-    # One row for each language.
-    whole = _cuts(first.groupBy("lang").agg(F.sum("kinds").alias("all_kinds"), *[F.sum(c).alias(c) for c in TIMES]))
-    spare = (F.col("cuts")[0] * F.col("once") + F.col("cuts")[1] * F.col("twice")
-             + F.col("cuts")[2] * (F.col("kinds") - F.col("once") - F.col("twice")))
-    known = stored(
-        first.select("lang", "v", "n", "kinds", "once", "twice").join(second.select(F.col("w").alias("v"), F.col("kinds").alias("before")), "v")
-        .join(F.broadcast(whole), "lang")
-        .select("v", "n", "lang", spare.alias("spare"),
-                (F.col("before") / F.col("all_kinds")).alias("share")), "word-weights")
-    words_alone = known.select("v", none.alias("w"), none.alias("seen"),
-                               F.log2(F.col("spare") / F.col("n") * F.col("share")).alias("weight"), "lang")
-    together = (tables.where("part = 'pair'").select("v", "w", F.col("n").alias("seen"))
-                .join(known.select("v", "spare", "lang"), "v")
-                .join(known.select(F.col("v").alias("w"), "share"), "w")
-                .select("v", "w", "seen", (1 / (F.col("spare") * F.col("share"))).alias("weight"), "lang"))
-    return (words_alone.unionByName(together).join(F.broadcast(whole.select("lang", "cuts")), "lang")
-            .select(_key(), "seen", "weight", "cuts"))
-
-
-def perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """``id, bits, plain_bits`` for all ``texts`` that have words: base-2 logarithms of the perplexity a word.
-
-    ``plain_bits`` leaves out what seen pairs tell.
+            for row in batch.to_pylist():
+                texts = Texts(row)
+                found = Pairs(texts, bits)
+                for asked in requests(texts.slice, 0, found.keys, [np.bincount(found.numbers)], parts, bits):
+                    yield pa.RecordBatch.from_pylist([asked], schema=REQUESTED)
+
+    def count(texts: Texts, answers: pa.Table) -> pa.Table:
+        found = Pairs(texts, bits)
+        total, first = answered(answers, 0)
+        elsewhere = total[found.numbers]
+        for i, j in text_blocks(texts.offsets):
+            here = slice(texts.offsets[i], texts.offsets[j])
+            elsewhere[here] -= own_counts(np.repeat(np.arange(j - i), texts.counts[i:j]), found.numbers[here])
+        at, n, size = found.at[first == 1], total[first == 1], len(texts.words)
+        v, w = found.before[at], texts.text[at]
+        facts = [np.bincount(w, minlength=size), *[np.bincount(v[k], minlength=size) for k in (n == 1, n == 2, n > 2)],
+                 np.bincount(found.before, minlength=size)]
+        langs, lang = np.unique(texts.marks, return_inverse=True)
+        lang = lang[np.searchsorted(texts.offsets, at, side="right") - 1]
+        kinds = np.stack([np.bincount(lang[k], minlength=len(langs)) for k in (n > 0, n == 1, n == 2, n == 3, n == 4)], 1)
+        return pa.Table.from_pylist([texts.stored | {
+            "elsewhere": pack_counts(elsewhere), "facts": [pack(f) for f in facts], "langs": langs, "kinds": kinds.ravel()}],
+            schema=schema)
+
+    longs, schema = pa.list_(pa.int64()), SLICE_SCHEMA
+    for name, kind in (("elsewhere", pa.binary()), ("facts", pa.list_(pa.binary())), ("langs", longs), ("kinds", longs)):
+        schema = schema.append(pa.field(name, kind))
+    return stored(with_totals(slices, totals(slices.mapInArrow(ask, REQUESTS)), count, COUNTED), "word-pairs")
+
+
+def perplexities(texts: DataFrame) -> DataFrame:
+    """``id, bits, plain_bits`` of all ``texts`` (``id``, ``text``, and ``lang`` as a hash) that have words.
+
+    Both are base-2 logarithms of the perplexity a word; ``plain_bits`` leaves
+    out what seen pairs tell. A pair's own text does not count as seeing it.
     """
+    slices = sliced(texts.select("id", "text", F.col("lang").alias("mark")), marked_words)
+    parts, bits = ranges(slices)
+    counted = _counted(slices, parts, bits)
+    # One row for each language.
+    kinds = {row["lang"]: (row["kinds"][0], cuts(*row["kinds"][1:])) for row in counted.select(
+        F.posexplode("langs").alias("i", "lang"), "kinds").groupBy("lang").agg(
+        F.array(*[F.sum(F.col("kinds")[F.col("i") * 5 + k]) for k in range(5)]).alias("kinds")).collect()}
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                row, v, w = pairs(part.column("text"), part.column("lang").to_numpy())
-                ids = part.column("id").to_numpy()
-                for second in (w, np.zeros_like(w)):
-                    at, n = _unique(row, v, second)
-                    at, n = (x[np.argsort(at)] for x in (at, n))  # by text, which packs better
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[row[at]]), pa.array(v[at].view(np.int64)), pa.array(second[at].view(np.int64)),
-                         pa.array(n, pa.int32())], ["id", "v", "w", "own"])
-
-    elsewhere = F.col("seen") - F.col("own")
-    gain = F.when(F.col("seen") == 0, F.col("weight")).when(
-        elsewhere > 0, F.log2(1 + (elsewhere - F.col("cuts")[F.least(elsewhere, F.lit(3)).cast("int") - 1]) * F.col("weight"))
-    ).otherwise(0.0)
-    word = F.col("seen") == 0
-    told, n_words = F.col("own") * gain, F.sum(F.when(word, F.col("own")))
-    return (texts.mapInArrow(look_up, "id bigint, v bigint, w bigint, own int").select("id", _key(), "own")
-            .join(model, "key").groupBy("id")
-            .agg((-F.sum(told) / n_words).alias("bits"), (-F.sum(F.when(word, told)) / n_words).alias("plain_bits")))
+            for row in batch.to_pylist():
+                for asked in requests(row["slice"], 1, unpack(row["words"], True), [unpack(f) for f in row["facts"]], parts):
+                    yield pa.RecordBatch.from_pylist([asked], schema=REQUESTED)
+
+    def score(texts: Texts, answers: pa.Table) -> pa.Table:
+        after, once, twice, more, begins = answered(answers, 1)
+        before, elsewhere = Pairs(texts, bits).before, unpack_counts(texts.stored["elsewhere"])
+        sums = []
+        for i, j in text_blocks(texts.offsets):
+            here, lengths = slice(texts.offsets[i], texts.offsets[j]), texts.counts[i:j]
+            row = np.repeat(np.arange(j - i), lengths)
+            v, w, seen = before[here], texts.text[here], elsewhere[here]
+            cut = np.array([kinds[m][1] for m in texts.marks[i:j].tolist()])
+            every = np.array([kinds[m][0] for m in texts.marks[i:j].tolist()])
+            spare = cut[row, 0] * once[v] + cut[row, 1] * twice[v] + cut[row, 2] * more[v]
+            share = after[w] / every[row]
+            plain = np.log2(spare / begins[v] * share)
+            gain = np.where(seen > 0, np.log2(1 + (seen - cut[row, np.clip(seen, 1, 3) - 1]) * (seen > 0) / (spare * share)), 0)
+            sums.append([-np.bincount(row, x, j - i) / lengths for x in (plain + gain, plain)])
+        return pa.table({"id": texts.ids, **{name: np.concatenate([s[k] for s in sums])
+                                             for k, name in enumerate(("bits", "plain_bits"))}})
+
+    answers = totals(counted.mapInArrow(ask, REQUESTS))
+    # Equal texts have equal results.
+    return (with_totals(counted.drop("facts", "langs", "kinds"), answers, score, "id bigint, bits double, plain_bits double")
+            .groupBy("id").agg(F.first("bits").alias("bits"), F.first("plain_bits").alias("plain_bits")))
 
 
 def _sums(marks: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -234,6 +231,10 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def _text_key(text: Column, lang: Column) -> Column:
+    return F.xxhash64(text, lang)
+
+
 def scored(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of every row with a struct ``quality``, its counts, and ``bits`` and ``plain_bits`` a character.
 
@@ -256,12 +257,12 @@ def scored(docs: DataFrame, columns: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)],
                        _language(), text.alias("_text")).withColumnRenamed("lang", "_lang") \
-        .withColumn("id", F.xxhash64("_text", "_lang"))
+        .withColumn("id", _text_key(F.col("_text"), F.col("_lang")))
     names = [c for c in rows.columns if c != "_text"]
     schema = ", ".join([*(f"{c} {rows.schema[c].dataType.simpleString()}" for c in names),
                         "quality struct<" + ", ".join(f"{c}: bigint" for c in COUNTS) + ">", "density double"])
     texts = rows.select("id", F.col("_text").alias("text"), F.xxhash64("_lang").alias("lang"))
-    bits = stored(perplexities(texts, train(texts)), "perplexities")
+    bits = stored(perplexities(texts), "perplexities")
     return rows.mapInArrow(count, schema).join(bits, "id", "left") \
         .withColumn("bits", F.col("bits") * F.col("density")) \
         .withColumn("plain_bits", F.col("plain_bits") * F.col("density")).drop("density")
@@ -295,8 +296,11 @@ def judged(rows: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    rows = stored(scored(docs, docs.columns), "quality-scores")
-    return judged(rows).where("kept").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)])
+    rows = stored(scored(docs, []), "quality-scores")
+    bad = unused_name(docs, "bad")
+    rejected = stored(judged(rows).where(~F.col("kept")).select(F.col("id").alias(bad)).distinct(), "rejected-texts")
+    # Only the few rejected texts are looked up; Spark decides how by their size.
+    return docs.join(rejected, _text_key(F.coalesce("text", F.lit("")), _language()) == F.col(bad), "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
