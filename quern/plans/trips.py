@@ -151,7 +151,7 @@ def trip_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     trips = classified.where(F.col("kind") == "accepted").select(*names).distinct()
     month = F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("pickup_month")
     store(trips.select("*", month), f"{out_dir}/trips", partition_by=("pickup_month",))
-    return spark.read.parquet(f"{out_dir}/trips").select(*names)
+    return spark.read.schema(trips.schema).parquet(f"{out_dir}/trips").select(*names)
 
 
 def trip_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
