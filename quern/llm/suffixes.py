@@ -23,6 +23,11 @@ first cut into short pieces that can be sorted apart:
    positional Burrows-Wheeler transform), and how far back each one agrees
    with its neighbour. Neighbours that agree on ``LENGTH`` symbols share a
    string. The columns lie in a temporary file that is read once, in order.
+4. An anchor with more different pieces than one collection may hold, such
+   as a licence line in a third of all documents, is dealt again. Its strings
+   are halved by where they begin; all strings of one half share more bytes
+   than the anchor, and these are the new key. Steps 2 and 3 follow for the
+   shorter pieces, and so on: strings with one beginning are wholly equal.
 
 NULL texts are empty; texts shorter than ``LENGTH`` are left as they are.
 Repeated rows count as separate documents and remove each other, like any
@@ -36,15 +41,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.arrays import mix, range_hashes, slices, text_bytes, window_mask, window_minima
 from quern.llm.tables import documents
+from quern.storage import stored
 
 LENGTH = 400
 ANCHOR = 100
-# Pieces sorted together, unless one anchor alone has more.
+# Different pieces that are sorted together; an anchor with more is dealt again.
 COLLECTION = 20_000
 _KEYS = ["doc", "copy"]
 
@@ -60,9 +67,9 @@ def anchors(data: np.ndarray, rows: np.ndarray, length: int, anchor: int) -> tup
     return at, hashes[at]
 
 
-def _extent(at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int, anchor: int):
-    """The piece around an anchor: all strings that hold it, within the document."""
-    return np.maximum(at - (length - anchor), low), np.minimum(at + length, high)
+def _extent(begin: np.ndarray, first, last, low, high, length: int):
+    """The piece of strings that start ``first`` to ``last`` bytes behind ``begin``, within the document."""
+    return np.maximum(begin + first, low), np.minimum(begin + last + length, high)
 
 
 def beyond_two(pieces: np.ndarray) -> np.ndarray:
@@ -82,7 +89,6 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A row settled before carries the complement of its place (a negative
     ``at``), comes last in its piece and never speaks.
     """
-    names = ["doc", "copy", "at", "hash", "whole", "speaks"]
     held, before = None, (None, None)
 
     def judge(table: pa.Table, following) -> Iterator[pa.RecordBatch]:
@@ -96,10 +102,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         equal[n] = same[n] and pieces[-1] == following[1]
         at = table["at"].to_numpy()
         settled = at < 0
-        out = (table.select(["doc", "copy", "hash"]).append_column("at", pa.array(np.maximum(at, ~at)))
+        out = (table.drop_columns(["piece", "at"]).append_column("at", pa.array(np.maximum(at, ~at)))
                .append_column("whole", pa.array(equal[1:] | equal[:-1] | settled))
                .append_column("speaks", pa.array(~equal[:-1] & ~settled)))
-        yield from out.filter(pa.array(same[1:] | same[:-1] | settled)).select(names).to_batches()
+        yield from out.filter(pa.array(same[1:] | same[:-1] | settled)).to_batches()
 
     for batch in batches:
         if not batch.num_rows:
@@ -117,6 +123,38 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from judge(held, (None, None))
 
 
+def marked(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Add ``hot`` to rows sorted by ``hash``: true for speaking rows whose hash has more than ``limit`` of them.
+
+    At most that many rows, and one batch, are held back.
+    """
+    held, hot_hash = None, None
+
+    def flagged(rows: pa.RecordBatch | pa.Table, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+        table = rows if isinstance(rows, pa.Table) else pa.Table.from_batches([rows])
+        yield from table.append_column("hot", pa.array(hot)).to_batches()
+
+    for batch in batches:
+        silent = batch.filter(pc.invert(batch.column("speaks")))
+        yield from flagged(silent, np.zeros(silent.num_rows, bool))
+        table = pa.Table.from_batches([batch.filter(batch.column("speaks"))])
+        if held is not None:
+            table = pa.concat_tables([held, table])
+        if not table.num_rows:
+            continue
+        hashes = table["hash"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        sizes = np.diff(np.r_[starts, len(hashes)])
+        hot = (sizes > limit) | (hashes[starts] == hot_hash)
+        # The last hash may go on in the next batch.
+        done = len(hashes) if hot[-1] else int(starts[-1])
+        hot_hash = hashes[-1] if hot[-1] else None
+        yield from flagged(table.slice(0, done), np.repeat(hot, sizes)[:done])
+        held = table.slice(done)
+    if held is not None:
+        yield from flagged(held, np.zeros(held.num_rows, bool))
+
+
 def shared_extents(pieces: list[bytes], skipped: np.ndarray, columns: int,
                    length: int) -> tuple[np.ndarray, np.ndarray]:
     """For aligned pieces, the part of each that strings shared with another piece cover.
@@ -157,14 +195,14 @@ def shared_extents(pieces: list[bytes], skipped: np.ndarray, columns: int,
     return low, high
 
 
-def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by ``hash`` in runs of whole collections; an anchor with one piece is left out."""
+def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Rows sorted by ``hash`` in runs of whole groups, of about ``size`` rows."""
     held: list[pa.RecordBatch] = []
     count = 0
     for batch in batches:
         held.append(batch)
         count += batch.num_rows
-        if count < COLLECTION:
+        if count < size:
             continue
         table = pa.Table.from_batches(held)
         hashes = table["hash"].to_numpy()
@@ -177,73 +215,127 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
+                    collection: int = COLLECTION) -> DataFrame:
     """``doc, copy, found``: byte ranges (``low``, ``high``) covered by repeated strings."""
     reach = length - anchor
 
+    def dealt(hashes, pieces, docs: pa.Array, copies: pa.Array, at: np.ndarray) -> list[pa.Array]:
+        return [pa.array(hashes.view(np.int64)), pa.array(pieces.view(np.int64)), docs, copies,
+                pa.array(np.where(beyond_two(pieces), ~at, at).astype(np.int32))]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, rows = text_bytes(part.column("text"))
                 at, hashes = anchors(data, rows, length, anchor)
                 row = np.searchsorted(rows, at, "right") - 1
-                low, high = _extent(at, rows[row], rows[row + 1], length, anchor)
+                low, high = _extent(at - reach, 0, reach, rows[row], rows[row + 1], length)
                 # Equal pieces must also hold the anchor at the same place.
                 pieces = mix(range_hashes(data, low, high) + (at - low).astype(np.uint64))
-                place = at - rows[row]
-                place = np.where(beyond_two(pieces), ~place, place)
+                docs, copies = (part.column(k).take(pa.array(row)) for k in _KEYS)
+                yield pa.RecordBatch.from_arrays(dealt(hashes, pieces, docs, copies, at - rows[row]),
+                                                 ["hash", "piece", "doc", "copy", "at"])
+
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = []
+                for row, (text, wanted) in enumerate(zip(part.column("text"), part.column("wanted"))):
+                    data = np.frombuffer(text.as_buffer(), np.uint8)
+                    at, first, last = (wanted.values.field(k).to_numpy().astype(np.int64) for k in range(3))
+                    middle = (first + last) // 2
+                    at, first, last = np.r_[at, at], np.r_[first, middle + 1], np.r_[middle, last]
+                    begin = at - reach
+                    # What all strings of a half share must lie within the document.
+                    fits = (first <= last) & (begin + last >= 0) & (begin + first + length <= len(data))
+                    at, first, last, begin = at[fits], first[fits], last[fits], begin[fits]
+                    node = (first * (reach + 1) + last).astype(np.uint64)
+                    hashes = mix(range_hashes(data, begin + last, begin + first + length) + node)
+                    low, high = _extent(begin, first, last, 0, len(data), length)
+                    pieces = mix(range_hashes(data, low, high) + (at - low).astype(np.uint64)) ^ node
+                    found.append((hashes, pieces, np.full(len(at), row), at, first, last))
+                if not found:
+                    continue
+                hashes, pieces, row, at, first, last = (np.concatenate(c) for c in zip(*found))
+                docs, copies = (part.column(k).take(pa.array(row)) for k in _KEYS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(pieces.view(np.int64)),
-                     part.column("doc").take(pa.array(row)), part.column("copy").take(pa.array(row)),
-                     pa.array(place.astype(np.int32))], ["hash", "piece", "doc", "copy", "at"])
+                    [*dealt(hashes, pieces, docs, copies, at), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+                    ["hash", "piece", "doc", "copy", "at", "first", "last"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, copy, text, wanted in zip(*(batch.column(c) for c in ("doc", "copy", "text", "wanted"))):
                 data = text.as_buffer().to_pybytes()
-                at, hashes, whole = (wanted.values.field(k) for k in range(3))
-                low, high = _extent(at.to_numpy(), 0, len(data), length, anchor)
+                at, first, last, hashes, whole = (wanted.values.field(k) for k in range(5))
+                low, high = _extent(at.to_numpy() - reach, first.to_numpy(), last.to_numpy(), 0, len(data), length)
                 yield pa.RecordBatch.from_arrays(
                     [hashes, pa.array([doc.as_py()] * len(at), pa.int64()), pa.array([copy.as_py()] * len(at), pa.int64()),
-                     at, whole, pa.array([data[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
-                    ["hash", "doc", "copy", "at", "whole", "piece"])
+                     at, first, whole, pa.array([data[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
+                    ["hash", "doc", "copy", "at", "first", "whole", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _collections(batches):
+        for table in _collections(batches, collection):
             hashes = table["hash"].to_numpy()
             same = np.r_[False, hashes[1:] == hashes[:-1], False]
             table = table.filter(pa.array(same[1:] | same[:-1])).combine_chunks()
             if not table.num_rows:
                 continue
-            at = table["at"].to_numpy().astype(np.int64)
-            low, high = shared_extents(table["piece"].to_pylist(), np.maximum(reach - at, 0), reach + length, length)
+            at, first = (table[k].to_numpy().astype(np.int64) for k in ("at", "first"))
+            low, high = shared_extents(table["piece"].to_pylist(), np.maximum(reach - at, first), reach + length, length)
             found = pa.array((high > low) & ~table["whole"].to_numpy())
             out = pa.table([table["doc"], table["copy"], pa.array((at - reach + low).astype(np.int32)),
                             pa.array((at - reach + high).astype(np.int32))], ["doc", "copy", "low", "high"])
             yield from out.filter(found).to_batches()
 
-    common = (texts.mapInArrow(cut, "hash bigint, piece bigint, doc bigint, copy bigint, at int")
-              .repartition("hash", F.when(F.col("at") < 0, F.col("doc")))
-              .sortWithinPartitions("hash", "piece", F.desc("at"))
-              .mapInArrow(_runs, "doc bigint, copy bigint, at int, hash bigint, whole boolean, speaks boolean"))
-    wanted = (common.where("speaks").groupBy(*_KEYS)
-              .agg(F.collect_list(F.struct("at", "hash", "whole")).alias("wanted")))
-    pieces = (texts.join(wanted, _KEYS).select("doc", "copy", "text", "wanted")
-              .mapInArrow(fetch, "hash bigint, doc bigint, copy bigint, at int, whole boolean, piece binary")
+    def common(rows: DataFrame) -> DataFrame:
+        """Rows whose hash is repeated; stored, as it decides what is dealt again."""
+        nodes = [c for c in ("first", "last") if c in rows.columns]
+        names = ["doc", "copy", "at", *nodes, "hash", "whole", "speaks", "hot"]
+
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.select(names) for batch in marked(_runs(batches), collection))
+
+        found = (rows.repartition("hash", F.when(F.col("at") < 0, F.col("doc")))
+                 .sortWithinPartitions("hash", "piece", F.desc("at"))
+                 .mapInArrow(runs, "doc bigint, copy bigint, at int, " + "".join(f"{c} int, " for c in nodes)
+                             + "hash bigint, whole boolean, speaks boolean, hot boolean"))
+        if not nodes:
+            found = found.withColumns({"first": F.lit(0), "last": F.lit(reach)})
+        return stored(found, "repeated-strings")
+
+    def wanted(rows: DataFrame, *columns: str) -> DataFrame:
+        # Pieces of one document at most.
+        lists = rows.groupBy(*_KEYS).agg(F.collect_list(F.struct(*columns)).alias("wanted"))
+        return placed.join(lists, _KEYS).select("doc", "copy", "text", "wanted")
+
+    placed = texts.repartition(*_KEYS)
+    level = common(texts.mapInArrow(cut, "hash bigint, piece bigint, doc bigint, copy bigint, at int"))
+    found = level
+    # One round for each halving of ``reach`` at most, and none without a hot anchor.
+    while not (hot := level.where("hot")).isEmpty():
+        level = common(wanted(hot, "at", "first", "last").mapInArrow(
+            halve, "hash bigint, piece bigint, doc bigint, copy bigint, at int, first int, last int"))
+        found = found.unionByName(level)
+    pieces = (wanted(found.where("speaks AND NOT hot"), "at", "first", "last", "hash", "whole")
+              .mapInArrow(fetch, "hash bigint, doc bigint, copy bigint, at int, first int, whole boolean, piece binary")
               .repartition("hash").sortWithinPartitions("hash"))
     partly = pieces.mapInArrow(compare, "doc bigint, copy bigint, low int, high int")
-    wholly = common.where("whole").select(*_KEYS, (F.col("at") - reach).alias("low"), (F.col("at") + length).alias("high"))
+    begin = F.col("at") - reach
+    wholly = found.where("whole").select(*_KEYS, (begin + F.col("first")).alias("low"),
+                                         (begin + F.col("last") + length).alias("high"))
     # Ranges of one document at most.
     return partly.unionByName(wholly).groupBy(*_KEYS).agg(F.collect_list(F.struct("low", "high")).alias("found"))
 
 
-def without_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
+                             collection: int = COLLECTION) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept``: every row's remaining bytes."""
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("doc"),
         F.xxhash64(text).alias("copy"), text.alias("text"),
-        F.col("doc_id").isNull().alias("nameless")).repartition(*_KEYS)
+        F.col("doc_id").isNull().alias("nameless"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,8 +358,8 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int
                 [batch.column("doc"), batch.column("nameless"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 ["doc", "nameless", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = repeated_ranges(texts, length, anchor)
-    return (texts.join(found, _KEYS, "left").select("doc", "nameless", "text", "found")
+    found = repeated_ranges(texts, length, anchor, collection)
+    return (texts.repartition(*_KEYS).join(found, _KEYS, "left").select("doc", "nameless", "text", "found")
             .mapInArrow(strip, "doc bigint, nameless boolean, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
             .select(F.when(~F.col("nameless"), F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quern.llm import passages, simhash, suffixes
@@ -42,9 +43,8 @@ def test_passages(documents, window):
     assert sorted(map(tuple, passages.without_repeats(documents(rows), window).collect())) == kept_words(rows, window)
 
 
-@pytest.mark.parametrize("length, anchor", [(16, 4), (40, 10)])
-def test_repeated_strings(documents, length, anchor):
-    rows = [*made_up(40), (90, "a" * 100), (91, "ab" * 30), (92, "é" * 45)]
+def without_strings(rows, length):
+    """Every text without repeated strings, by looking at all of them."""
     texts = [(i, t.encode()) for i, t in rows]
     seen = {}
     for _, b in texts:
@@ -58,8 +58,36 @@ def test_repeated_strings(documents, length, anchor):
                 gone[k:k + length] = True
         spans = int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
         want.append((i, len(b), int(gone.sum()), spans, bytes(x for x, g in zip(b, gone) if not g)))
-    found = suffixes.without_repeated_strings(documents(rows), length, anchor).collect()
-    assert sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found) == sorted(want)
+    return sorted(want)
+
+
+@pytest.mark.parametrize("collection", [20_000, 3])
+@pytest.mark.parametrize("length, anchor", [(16, 4), (40, 10)])
+def test_repeated_strings(documents, length, anchor, collection):
+    rows = [*made_up(40), (90, "a" * 100), (91, "ab" * 30), (92, "é" * 45)]
+    found = suffixes.without_repeated_strings(documents(rows), length, anchor, collection).collect()
+    assert sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found) == without_strings(rows, length)
+
+
+def test_a_line_in_many_different_texts(documents):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    line = "".join(R.choices(letters, k=55))
+    rows = []
+    for i in range(400):
+        before, after = ("".join(R.choices(letters, k=R.randrange(60))) for _ in range(2))
+        # Some texts agree beyond the line, on one side or both.
+        rows.append((i, before + "the same " * (i % 7 == 0) + line + " and more" * (i % 5 == 0) + after))
+    found = suffixes.without_repeated_strings(documents(rows), 60, 15, collection=20).collect()
+    assert sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found) == without_strings(rows, 60)
+
+
+def test_hashes_with_many_pieces_are_marked():
+    hashes, speaks = np.array([1, 1, 2, 2, 2, 2, 2, 3, 3, 4]), np.array([1, 1, 1, 0, 1, 1, 1, 1, 0, 1], bool)
+    table = pa.table({"hash": hashes, "speaks": speaks})
+    for size in (1, 2, 3, 10):
+        out = pa.Table.from_batches(suffixes.marked(table.to_batches(max_chunksize=size), 2)).to_pylist()
+        assert sorted((r["hash"], r["speaks"]) for r in out) == sorted(zip(hashes.tolist(), speaks.tolist()))
+        assert [r["hash"] for r in out if r["hot"]] == [2] * 4 and all(r["speaks"] for r in out if r["hot"])
 
 
 def test_hot_rows_are_settled_before_they_meet(documents):
