@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.arrays import range_hashes, words
-from quern.llm.ngrams import (BITS, Texts, answered, followed, own_counts, pack_counts, ranges, requests, REQUESTED, REQUESTS, sliced, text_blocks, totals, unpack_counts,
-                              with_totals)
+from quern.llm.ngrams import (BITS, BLOCK_WORDS, REQUESTED, REQUESTS, Texts, answered, followed, numbered, own_counts,
+                              pack_counts, ranges, requests, sliced, text_blocks, totals, unpack_counts, with_totals)
 from quern.llm.tables import documents
 from quern.storage import stored
 
@@ -62,10 +62,11 @@ def sequences(texts: Texts, order: int, bits: int) -> Iterator[tuple[np.ndarray,
     for _ in range(order - 1):
         key = np.roll(key, 1)
         key[texts.offsets[:-1]] = context
-        key = followed(key, word)
+        for a in range(0, len(key), BLOCK_WORDS):
+            here = slice(a, a + BLOCK_WORDS)
+            key[here] = followed(key[here], word[here])
         context = followed(np.array([context], np.uint64), np.array([end], np.uint64))[0]
-        keys, numbers = np.unique(key >> np.uint64(BITS - bits), return_inverse=True)
-        yield keys, numbers.astype(np.int32)
+        yield numbered(key >> np.uint64(BITS - bits))
 
 
 def _shares(counts: list[np.ndarray], first: np.ndarray, texts_seen, all_words) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +176,7 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
         for kind, (_, numbers) in enumerate(sequences(texts, order, bits)):
             total, *new = answered(answers, kind)
             places.append(numbers)
-            counts.append(total[numbers])
+            counts.append(total)
             if kind == 0:
                 known = int(np.count_nonzero(new[0] & (total > 0)))
                 end = int(total[np.searchsorted(texts.words, END >> np.uint64(64 - BITS))])
@@ -185,12 +186,12 @@ def scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
             row, first = np.repeat(np.arange(j - i), lengths), np.zeros(int(lengths.sum()), bool)
             first[np.cumsum(lengths) - lengths] = True
             training = texts.marks[i:j][row] % 2 == 1
-            left = [c[here] - np.where(training, own_counts(row, p[here]), 0) for c, p in zip(counts, places)]
+            left = [c[p[here]] - np.where(training, own_counts(row, p[here]), 0) for c, p in zip(counts, places)]
             cells.append(_cells(*_shares(left, first, end - 1, all_words - lengths[row]))[training])
         cells, n = np.unique(np.concatenate(cells), return_counts=True)
         return pa.Table.from_pylist([{
             "ids": texts.ids, "marks": texts.marks, "counts": texts.counts, "known": known, "end": end,
-            "found": [pack_counts(c) for c in counts], "cells": cells, "n": n}], schema=schema)
+            "found": [pack_counts(c, p) for c, p in zip(counts, places)], "cells": cells, "n": n}], schema=schema)
 
     longs = pa.list_(pa.int64())
     schema = pa.schema([("ids", longs), ("marks", longs), ("counts", longs), ("known", pa.int64()), ("end", pa.int64()),

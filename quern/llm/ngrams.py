@@ -46,11 +46,11 @@ _MULT = np.uint64(0x9E3779B97F4A7C15)
 
 def pack(values: np.ndarray, rising: bool = False) -> bytes:
     """Whole numbers from 0 on, byte by byte; sorted ones as differences."""
-    values = values.astype("<u8")
+    values = values.astype("<u8", copy=False)
     if rising:
         values = np.diff(values, prepend=np.uint64(0))
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=1).compress(planes)
 
 
 def unpack(packed: bytes, rising: bool = False) -> np.ndarray:
@@ -74,17 +74,33 @@ def unpack_text(packed: bytes) -> np.ndarray:
     return np.where(code < SHORT, frequent[np.minimum(code, len(frequent) - 1)], code - SHORT)
 
 
-def pack_counts(counts: np.ndarray) -> bytes:
-    """Counts as numbers into a list of their distinct values, frequent ones first."""
-    values, numbers, n = np.unique(counts, return_inverse=True, return_counts=True)
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the number of each place's key; takes half the memory of ``np.unique``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    keys = keys[new]
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return keys, numbers
+
+
+def pack_counts(counts: np.ndarray, numbers: np.ndarray) -> bytes:
+    """``counts[numbers]`` as numbers into a list of the distinct counts, frequent ones first."""
+    values, value = np.unique(counts, return_inverse=True)
+    n = np.bincount(value, np.bincount(numbers, minlength=len(counts)), len(values))
     order = np.argsort(-n, kind="stable")
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    return pack(np.r_[len(values), values[order], place[numbers]])
+    packed = np.empty(1 + len(values) + len(numbers), np.int64)
+    packed[0], packed[1:1 + len(values)] = len(values), values[order]
+    np.take(place[value], numbers, out=packed[1 + len(values):])
+    return pack(packed)
 
 
 def unpack_counts(packed: bytes) -> np.ndarray:
-    found = unpack(packed).astype(np.int64)
+    found = unpack(packed).view(np.int64)
     return found[1:1 + found[0]][found[1 + found[0]:]]
 
 
@@ -195,10 +211,12 @@ def totals(asked: DataFrame) -> DataFrame:
         lists = [unpack(k.as_py(), True) for k in table.column("keys")]
         ends = np.cumsum([len(x) for x in lists])[:-1]
         keys = np.concatenate(lists)
+        del lists
         order = np.argsort(keys, kind="stable")
-        new = np.r_[True, np.diff(keys[order]) != 0]
-        starts, place = np.flatnonzero(new), np.empty(len(keys), np.int64)
-        place[order] = np.cumsum(new) - 1
+        keys = keys[order]
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        starts, place = np.flatnonzero(new), np.empty(len(keys), np.int32)
+        place[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
         numbers = table.column("numbers").to_pylist()
         answers = []
         for column in range(len(numbers[0])):

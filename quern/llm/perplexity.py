@@ -148,7 +148,7 @@ def _counted(slices: DataFrame, parts: int, bits: int) -> DataFrame:
         lang = lang[np.searchsorted(texts.offsets, at, side="right") - 1]
         kinds = np.stack([np.bincount(lang[k], minlength=len(langs)) for k in (n > 0, n == 1, n == 2, n == 3, n == 4)], 1)
         return pa.Table.from_pylist([texts.stored | {
-            "elsewhere": pack_counts(elsewhere), "facts": [pack(f) for f in facts], "langs": langs, "kinds": kinds.ravel()}],
+            "elsewhere": pack_counts(*np.unique(elsewhere, return_inverse=True)), "facts": [pack(f) for f in facts], "langs": langs, "kinds": kinds.ravel()}],
             schema=schema)
 
     longs, schema = pa.list_(pa.int64()), SLICE_SCHEMA
