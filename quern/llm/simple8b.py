@@ -4,8 +4,8 @@ The top four bits of a word select how many values it holds and how wide
 each is; the other 60 bits hold the values, the first one lowest. Values
 come in blocks of fixed length: every block starts a new word, and the
 word where it starts is stored, so blocks decode on their own and side by
-side. A value of more than 60 bits takes a word with selector 0, which
-holds its place in a list of plain 64-bit values after the words.
+side. A value of more than 60 bits takes two words: one with selector 0 for
+its low 60 bits, then one that holds the others as a value.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 1024
-# Values per word and bits per value, by selector; selector 0 is the escape.
-COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
+# Values per word and bits per value, by selector; selector 0 holds the low bits of the next word's value.
+COUNTS = np.array([0, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([60, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 _SHIFT = np.uint64(60)
 _LOW = np.uint64((1 << 60) - 1)
@@ -68,25 +68,25 @@ def encode(values: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarr
     at, row = np.zeros(blocks, np.int64), np.arange(blocks)
     while len(row):
         begins[row, at] = True
-        at = at + COUNTS[best[row, at]]
+        at = at + np.maximum(COUNTS[best[row, at]], 1)
         more = at < sizes[row]
         at, row = at[more], row[more]
     first = np.flatnonzero(begins)
     selector = best.reshape(-1)[first]
+    escaped = np.flatnonzero(selector == 0)
     packed = np.zeros(len(first), np.uint64)
     for s in np.unique(selector):
         of = selector == s
         if s == 0:
-            escaped = first[of]
-            packed[of] = np.arange(len(escaped), dtype=np.uint64)
+            packed[of] = np.uint64(15) << _SHIFT | values[first[of]] >> _SHIFT
             continue
         at, word = first[of], np.full(int(of.sum()), np.uint64(s) << _SHIFT)
         for k in range(COUNTS[s] if WIDTHS[s] else 0):
             word |= values[at + k] << np.uint64(k * WIDTHS[s])
         packed[of] = word
     offsets = np.searchsorted(first, np.arange(blocks) * block)
-    plain = values[first[selector == 0]]
-    return np.concatenate([packed, plain]), offsets
+    packed = np.insert(packed, escaped, values[first[escaped]] & _LOW)
+    return packed, offsets + np.searchsorted(escaped, offsets)
 
 
 def decode(words: np.ndarray, total: int) -> np.ndarray:
@@ -96,15 +96,16 @@ def decode(words: np.ndarray, total: int) -> np.ndarray:
         return out
     counts = COUNTS[(words >> _SHIFT).astype(np.int64)]
     n = int(np.searchsorted(np.cumsum(counts), total)) + 1
-    packed, plain = words[:n], words[n:]
+    packed = words[:n]
     selector = packed >> _SHIFT
     first = np.cumsum(counts[:n]) - counts[:n]
     for s in np.unique(selector).astype(int):
         of = selector == s
         if s == 0:
-            out[first[of]] = plain[(packed[of] & _LOW).astype(np.int64)]
             continue
         at, word, mask = first[of], packed[of], np.uint64((1 << int(WIDTHS[s])) - 1)
         for k in range(COUNTS[s] if WIDTHS[s] else 0):
             out[at + k] = (word >> np.uint64(k * WIDTHS[s])) & mask
+    low = np.flatnonzero(selector == 0)
+    out[first[low]] = out[first[low]] << _SHIFT | packed[low] & _LOW
     return out

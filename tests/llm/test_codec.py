@@ -27,6 +27,10 @@ def test_blocks_decode_alone():
     values = np.arange(5000, dtype=np.uint64)
     words, offsets = simple8b.encode(values, 1000)
     assert (simple8b.decode(words[offsets[3]:offsets[4]], 1000) == values[3000:4000]).all()
+    values[::700] = 2 ** 64 - 1 - values[::700]
+    words, offsets = simple8b.encode(values, 1000)
+    ends = [*offsets[1:], len(words)]
+    assert [simple8b.decode(words[a:b], 1000).tolist() for a, b in zip(offsets, ends)] == values.reshape(5, 1000).tolist()
 
 
 @settings(max_examples=150, deadline=None)
