@@ -25,17 +25,27 @@ def fixed3(c) -> Column:
     thousands separators. Both round the shortest decimal that reads back
     as the double, which may be a half-way point where the double itself is
     just below it (1.0005). Such a value is first moved down by a few units
-    in its last place. From 2**39 on, ten-thousandths are no longer exact and
+    in its last place. From 2**39 on, ten-thousandths are no longer exact, so
+    the whole part is set aside and only the rest is rounded. From 2**63 on,
     the shortest decimal decides.
     """
     x = F.col(c) if isinstance(c, str) else c
     size = F.abs(x)
+    whole = size.try_cast("bigint")
+    rest = _halves_settled(size - whole.cast("double")).try_cast("decimal(4,3)")
+    large = F.concat(F.when(x < 0, "-").otherwise(""), (whole.cast("decimal(19,0)") + rest).cast("string"))
+    as_decimal = _halves_settled(x).try_cast("decimal(38,3)").cast("string")
+    plain = (F.when((size >= float(1 << 39)) & (size < float(1 << 63)), large)
+             .when(x != F.lit(0.0), as_decimal)
+             .when(x.cast("string") == F.lit("0.0"), F.lit("0.000")))
+    return F.coalesce(plain, F.format_string("%.3f", x))
+
+
+def _halves_settled(x: Column) -> Column:
+    """``x``, moved down where its shortest decimal is half-way between thousandths but ``x`` is below that."""
+    size = F.abs(x)
     units = F.rint(size * 10_000)
     # The upper half of the digits times 10000 is exact, and so is the rest: their sum tells the side.
     upper = size * _SPLIT - (size * _SPLIT - size)
     below = (upper * 10_000 - units) + (size - upper) * 10_000 < 0
-    x = F.when((size < float(1 << 39)) & (units % 10 == 5) & below, x * (1 - 2.0 ** -50)).otherwise(x)
-    as_decimal = x.try_cast("decimal(38,3)").cast("string")
-    plain = (F.when(x != F.lit(0.0), as_decimal)
-             .when(x.cast("string") == F.lit("0.0"), F.lit("0.000")))
-    return F.coalesce(plain, F.format_string("%.3f", x))
+    return F.when((size < float(1 << 39)) & (units % 10 == 5) & below, x * (1 - 2.0 ** -50)).otherwise(x)

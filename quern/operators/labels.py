@@ -9,11 +9,11 @@ received. After k rounds a vertex's label is the smallest declared id
 that reaches it along at most k links.
 
 Rounds are semi-naive: only vertices whose label changed in the previous
-round send, since an unchanged label was already delivered. Each round's
-state is written as its own table (``round=r``), which cuts the plan's
-lineage (each round reads the previous one twice, so an unbroken plan
-would double per round), makes a stopped job resumable, and keeps the
-convergence trace.
+round send, since an unchanged label was already delivered. Each round
+stores only the labels it changed (``round=r``), so a late round with few
+changes writes few rows. Labels never rise: a vertex's label after a round
+is the least one stored for it up to then. The stored rounds cut the plan's
+lineage, make a stopped job resumable, and are the convergence trace.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quern import storage
 
-LABEL_COLUMNS = ["id", "label", "changed"]
+LABELS = "id bigint, label bigint"
 
 
 def merge_adjacency(accepted: DataFrame) -> DataFrame:
@@ -46,29 +46,29 @@ def symmetric(edges: DataFrame) -> DataFrame:
 
 
 def seed_labels(accepted: DataFrame) -> DataFrame:
-    """Round-0 state: each declared id labelled with itself (all marked changed)."""
-    return (accepted.select("id").distinct()
-            .select("id", F.col("id").alias("label"), F.lit(True).alias("changed")))
+    """Labels of round 0: each declared id is labelled with itself."""
+    return accepted.select("id").distinct().select("id", F.col("id").alias("label"))
 
 
-def propagate_round(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """One synchronous round from ``state`` (``id, label, changed``).
+def least_labels(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("id").agg(F.min("label").alias("label"))
 
-    Messages go only from vertices whose label changed last round. Own
-    labels and messages meet in one grouping by id; the minimum over
-    messages is combined map-side, so a vertex many links point to (a hub)
-    is reduced before the shuffle. ``changed`` marks a lower label or a
-    first label.
+
+def sent(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, label``: the labels that arrive along ``edges``, repeats included."""
+    return (edges.join(labels.select(F.col("id").alias("src"), "label"), "src")
+            .select(F.col("dst").alias("id"), "label"))
+
+
+def lowered(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The least label that arrived at each vertex, where it is its first or below its ``known`` ones.
+
+    What arrived is reduced and stored first. Spark then knows its size: when
+    few vertices are concerned, it looks them up without moving all others.
     """
-    senders = state.where(F.col("changed")).select(F.col("id").alias("src"), "label")
-    messages = edges.join(senders, "src").select(
-        F.col("dst").alias("id"), "label", F.lit(None).cast("bigint").alias("own"))
-    own = state.select("id", "label", F.col("label").alias("own"))
-    merged = own.unionByName(messages).groupBy("id").agg(
-        F.min("label").alias("label"), F.min("own").alias("own"))
-    return merged.select(
-        "id", "label",
-        (F.col("own").isNull() | (F.col("label") < F.col("own"))).alias("changed"))
+    arrived = storage.stored(least_labels(arrived), "arrived-labels")
+    own = least_labels(known.join(arrived.select("id"), "id", "left_semi")).withColumnRenamed("label", "own")
+    return (arrived.join(own, "id", "left").where("own IS NULL OR label < own").select("id", "label"))
 
 
 def round_path(state_dir: str, r: int) -> str:
@@ -86,12 +86,13 @@ def last_stored_round(spark: SparkSession, state_dir: str) -> int | None:
     return max(done) if done else None
 
 
-def read_round(spark: SparkSession, state_dir: str, r: int) -> DataFrame:
-    return spark.read.parquet(round_path(state_dir, r)).select(*LABEL_COLUMNS)
+def read_rounds(spark: SparkSession, state_dir: str, first: int, last: int) -> DataFrame:
+    """``id, label`` as stored by the rounds from ``first`` to ``last``."""
+    return spark.read.schema(LABELS).parquet(*[round_path(state_dir, r) for r in range(first, last + 1)])
 
 
-def store_round(state: DataFrame, state_dir: str, r: int) -> None:
-    storage.store(state.select(*LABEL_COLUMNS), round_path(state_dir, r), once=True)
+def store_round(labels: DataFrame, state_dir: str, r: int) -> None:
+    storage.store(labels.select("id", "label"), round_path(state_dir, r), once=True)
 
 
 def propagate(spark: SparkSession, accepted: DataFrame, edges: DataFrame, state_dir: str,
@@ -109,17 +110,17 @@ def propagate(spark: SparkSession, accepted: DataFrame, edges: DataFrame, state_
     while rounds is None or r < rounds:
         if stop_after is not None and r >= stop_after:
             return r
-        previous = read_round(spark, state_dir, r)
-        if rounds is None and r > 0 and previous.where(F.col("changed")).limit(1).count() == 0:
+        changed = read_rounds(spark, state_dir, r, r)
+        if rounds is None and r > 0 and changed.isEmpty():
             return r
-        store_round(propagate_round(previous, edges), state_dir, r + 1)
+        store_round(lowered(sent(changed, edges), read_rounds(spark, state_dir, 0, r)), state_dir, r + 1)
         r += 1
     return r
 
 
 def final_labels(spark: SparkSession, state_dir: str, r: int) -> DataFrame:
-    """``id, label`` of the stored round ``r``."""
-    return read_round(spark, state_dir, r).select("id", "label")
+    """``id, label`` after the stored round ``r``."""
+    return least_labels(read_rounds(spark, state_dir, 0, r))
 
 
 def round_changes(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def round_changes(spark: SparkSession, state_dir: str) -> DataFrame:
               if n.startswith("round=") and n[6:].isdigit() and int(n[6:]) >= 1]
     rounds = spark.createDataFrame([(r,) for r in sorted(stored)], "round int")
     counts = (spark.read.parquet(state_dir).where(F.col("round") >= 1).groupBy("round")
-              .agg(F.sum(F.col("changed").cast("bigint")).alias("changed"))
+              .agg(F.count(F.lit(1)).alias("changed"))
               .select(F.col("round").cast("int").alias("round"), "changed"))
     return rounds.join(counts, "round", "left").select(
         "round", F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"))

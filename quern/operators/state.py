@@ -1,99 +1,116 @@
-"""Versioned state tables with idempotent batch merges (upserts).
-
-A state table is a folder of snapshots ``v=<n>`` plus a ledger of merged
-batches. Merging a batch reads the newest snapshot, combines it with the
-batch's rows by key (existing keys updated, new keys inserted), writes
-snapshot ``n + 1``, and only then records the batch in the ledger. A batch
-already in the ledger is skipped, so re-running a merge changes nothing;
-a merge interrupted before its ledger entry is simply redone under the next
-free number, and the ledger never names the first attempt.
+"""State tables that grow batch by batch (upserts), at a cost that follows the batch.
+
+A state table is a folder of runs ``v=<n>`` and a ledger. Merging a batch
+writes its rows as a run of its own and records it; nothing stored before is
+read. Readers combine the rows that live runs hold for a key. Now and then
+the newest runs are folded into one: whenever the runs behind an older one
+hold as many rows as it does. So a table has few runs, and a row is written
+again only when the rows behind it have doubled.
+
+A batch in the ledger is skipped, so merging it again changes nothing. A run
+that was written but not recorded is never read; the next one takes another
+number.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quern import storage
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("batch", T.StringType(), False),
-    T.StructField("version", T.LongType(), False),
-])
+LEDGER = "batch string, version bigint, since bigint, rows bigint"
 
 
 class StateTable:
-    """A keyed table merged batch by batch under ``root``."""
+    """A keyed table under ``root``; ``combine`` makes one row per key from those of several runs.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    Its argument has one more column, ``version``, which rises from run to run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keys = keys
+        self.combine = combine
 
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/_ledger"
 
-    def ledger(self) -> dict[str, int]:
-        """Merged batch name -> snapshot version (a small metadata table)."""
-        if not storage.exists(self.spark, self.ledger_path):
-            return {}
-        rows = self.spark.read.schema(LEDGER_SCHEMA).json(self.ledger_path).collect()
-        return {r["batch"]: r["version"] for r in rows}
-
-    def version(self) -> int:
-        merged = self.ledger()
-        return max(merged.values()) if merged else 0
-
-    def snapshot_path(self, version: int) -> str:
+    def run_path(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
+    def ledger(self) -> list[Row]:
+        """A row for each run: its batch (NULL for folded runs), number, first run it replaces, and size."""
+        if not storage.exists(self.spark, self.ledger_path):
+            return []
+        return sorted(self.spark.read.schema(LEDGER).json(self.ledger_path).collect(), key=lambda r: r["version"])
+
+    def live(self) -> list[Row]:
+        """Runs that no later one replaces, oldest first."""
+        runs: list[Row] = []
+        for entry in self.ledger():
+            while runs and runs[-1]["version"] >= entry["since"]:
+                runs.pop()
+            runs.append(entry)
+        return runs
+
+    def _read(self, runs: list[Row]) -> DataFrame:
+        tables = [self.spark.read.parquet(self.run_path(r["version"])) for r in runs]
+        if len(runs) == 1:
+            return tables[0]
+        return self.combine(reduce(DataFrame.unionByName, [
+            t.withColumn("version", F.lit(r["version"])) for t, r in zip(tables, runs)]))
+
     def current(self) -> DataFrame | None:
-        v = self.version()
-        return self.spark.read.parquet(self.snapshot_path(v)) if v else None
-
-    def merge(self, batch: str, rows: DataFrame,
-              combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
-        """Merge ``rows`` as batch ``batch``; return False when it was merged before."""
-        merged = self.ledger()
-        if batch in merged:
-            return False
+        """One row per key, or None before the first batch."""
+        runs = self.live()
+        return self._read(runs) if runs else None
+
+    def _append(self, rows: DataFrame, batch: str | None, since: int | None = None) -> None:
         taken = [int(n[2:]) for n in storage.list_dirs(self.spark, self.root) if n.startswith("v=")]
         version = max([0, *taken]) + 1
-        old = self.current()
-        storage.store(combine(old, rows), self.snapshot_path(version))
-        entry = json.dumps({"batch": batch, "version": version})
+        size = self.spark.read.parquet(storage.store(rows, self.run_path(version))).count()
+        entry = json.dumps({"batch": batch, "version": version, "since": since or version, "rows": size})
         (self.spark.createDataFrame([(entry,)], "value string").coalesce(1)
          .write.mode("append").text(self.ledger_path))
+
+    def merge(self, batch: str, rows: DataFrame) -> bool:
+        """Add ``rows``, one per key, as batch ``batch``; return False when it was merged before."""
+        if any(r["batch"] == batch for r in self.ledger()):
+            return False
+        self._append(rows, batch)
+        self._fold()
         return True
 
+    def _fold(self) -> None:
+        runs = self.live()
+        first, size = len(runs) - 1, runs[-1]["rows"]
+        while first and runs[first - 1]["rows"] <= size:
+            first -= 1
+            size += runs[first]["rows"]
+        if first < len(runs) - 1:
+            self._append(self._read(runs[first:]), None, runs[first]["since"])
 
-def add_counts(keys: list[str], measures: list[str]):
+
+def add_counts(keys: list[str], measures: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Combine by adding ``measures`` per key (count and sum states)."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
-    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        if old is None:
-            return new.select(*keys, *measures)
-        joined = old.select(*keys, *[F.col(m).alias(f"__o_{m}") for m in measures]).join(
-            new.select(*keys, *measures), keys, "full")
-        return joined.select(*keys, *[
-            (F.coalesce(F.col(f"__o_{m}"), F.lit(0)) + F.coalesce(F.col(m), F.lit(0))).alias(m)
-            for m in measures])
 
-    return combine
+def latest_values(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Combine by keeping each key's values from the latest run that has it."""
+    def combine(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("newest"))
+        return newest.select(*keys, *[F.col("newest")[v].alias(v) for v in values])
 
+    return combine
 
-def replace_values(keys: list[str], values: list[str]):
-    """Combine by letting the batch's values replace stored ones per key."""
-
-    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        if old is None:
-            return new.select(*keys, *values)
-        kept = old.join(new.select(*keys), keys, "left_anti").select(*keys, *values)
-        return kept.unionByName(new.select(*keys, *values))
 
-    return combine
+def least_values(keys: list[str], value: str) -> Callable[[DataFrame], DataFrame]:
+    """Combine by keeping each key's least value."""
+    return lambda rows: rows.groupBy(*keys).agg(F.min(value).alias(value))

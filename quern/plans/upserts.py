@@ -2,7 +2,7 @@
 
 The batch list is the set of input file paths (or month folders), a
 metadata-sized list; each batch's rows are aggregated by Spark before the
-merge, so a merge only touches one row per key.
+merge, so a merge writes one row for each key of the batch.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.operators.state import StateTable, add_counts, replace_values
+from quern.operators.state import StateTable, add_counts, latest_values
 from quern.session import line_table, run_dir
 from quern.sources.lines import read_line_table
 from quern.sources.matrices import matrix_cells
@@ -24,12 +24,11 @@ def _batches(lines: DataFrame, batch: F.Column) -> list[str]:
 
 def merge_keyed_batches(spark: SparkSession, lines: DataFrame, state_root: str) -> StateTable:
     """Merge each file's accepted readings as one batch, in path order."""
-    table = StateTable(spark, state_root, ["key"])
-    combine = add_counts(["key"], ["count", "value_sum"])
+    table = StateTable(spark, state_root, add_counts(["key"], ["count", "value_sum"]))
     for path in _batches(lines, F.col("path")):
         batch = keyed_values(lines.where(F.col("path") == path)).groupBy("key").agg(
             F.count(F.lit(1)).alias("count"), F.sum("value").alias("value_sum"))
-        table.merge(path, batch, combine)
+        table.merge(path, batch)
     return table
 
 
@@ -53,14 +52,13 @@ def month_folder(path: F.Column) -> F.Column:
 
 def merge_trip_batches(spark: SparkSession, lines: DataFrame, state_root: str) -> StateTable:
     """Merge each month folder's kept trips as one batch, in folder order."""
-    table = StateTable(spark, state_root, ["bucket"])
-    combine = add_counts(["bucket"], ["trips", "total_sum"])
+    table = StateTable(spark, state_root, add_counts(["bucket"], ["trips", "total_sum"]))
     for folder in _batches(lines, month_folder(F.col("path"))):
         chosen = lines.where(F.col("path").startswith(folder) & (month_folder(F.col("path")) == folder))
         trips = with_bucket(classify_trips(chosen).where(F.col("kind") == "accepted"))
         batch = trips.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_sum"))
-        table.merge(folder, batch, combine)
+        table.merge(folder, batch)
     return table
 
 
@@ -82,13 +80,12 @@ def merge_cell_batches(spark: SparkSession, lines: DataFrame, state_root: str) -
     tables = {}
     cells = matrix_cells(lines)
     for matrix in ("M", "N"):
-        table = StateTable(spark, f"{state_root}/{matrix}", ["i", "j"])
-        combine = replace_values(["i", "j"], ["v"])
+        table = StateTable(spark, f"{state_root}/{matrix}", latest_values(["i", "j"], ["v"]))
         prefix = "m/" if matrix == "M" else "n/"
         for path in _batches(lines.where(F.col("path").startswith(prefix)), F.col("path")):
             batch = (cells.where(F.col("path") == path).groupBy("i", "j")
                      .agg(F.max("v").alias("v")))
-            table.merge(path, batch, combine)
+            table.merge(path, batch)
         tables[matrix] = table
     return tables
 

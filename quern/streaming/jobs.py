@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.operators.labels import edges_of, final_labels, propagate
+from quern.operators.labels import edges_of, lowered, seed_labels, sent
+from quern.operators.state import StateTable, least_values
 from quern.session import line_table, run_dir
 from quern.sources.adjacency import adjacency_lines_accepted
 from quern.sources.lines import read_line_table
@@ -59,15 +60,18 @@ def hourly_totals_stream(spark: SparkSession, source: str, work_dir: str, fmt: s
 
 def keyed_means_stream(spark: SparkSession, source: str, work_dir: str, fmt: str = "parquet",
                        glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Run the keyed means over files arrived under ``source``: ``key, count, mean_value``."""
+    """Run the keyed means over files arrived under ``source``: ``key, count, mean_value``.
+
+    Each batch publishes only the keys it changed; readers take a key's newest row.
+    """
     values = keyed_values(stream_lines(spark, source, fmt, glob, files_per_batch))
     agg = values.groupBy("key").agg(F.count(F.lit(1)).alias("count"),
                                     F.sum("value").alias("value_sum"))
     result = agg.select("key", "count", (F.col("value_sum") / F.col("count")).alias("mean_value"))
-    run_until_idle(result.writeStream.outputMode("complete")
+    run_until_idle(result.writeStream.outputMode("update")
                    .option("checkpointLocation", f"{work_dir}/checkpoint")
                    .foreachBatch(publish(f"{work_dir}/out")))
-    return latest(spark, f"{work_dir}/out")
+    return newest_rows(spark, f"{work_dir}/out", "key")
 
 
 def join_stream(spark: SparkSession, source: str, department_lines: DataFrame, work_dir: str,
@@ -93,34 +97,38 @@ def graph_labels_stream_run(spark: SparkSession, source: str, work_dir: str, rou
                             files_per_batch: int | None = None) -> DataFrame:
     """Keep five-round labels current as adjacency files arrive: ``id, label``.
 
-    Each batch's accepted lines and their links are stored in the batch's
-    own folder (kept if the batch is replayed), so earlier batches are
-    never parsed again; the labels are then recomputed over the whole stored
-    graph and published as the batch's snapshot. New links can shorten
-    paths anywhere within five hops, so the rounds start from the seeds.
-    A batch without accepted lines leaves the last snapshot in place.
+    The labels after every round are a state table of their own. A batch
+    starts from its new vertices and links and stores, round by round, only
+    the labels that these lower: those within ``rounds`` links of them.
+    What was stored before is looked up, not worked out again. A replayed
+    batch finds its own changes, and merging them twice changes nothing.
     """
-    accepted_dir = f"{work_dir}/accepted"
-    edges_dir = f"{work_dir}/edges"
+    tables = [StateTable(spark, f"{work_dir}/labels/after={r}", least_values(["id"], "label"))
+              for r in range(rounds + 1)]
+
+    def known(r: int) -> DataFrame:
+        labels = tables[r].current()
+        return spark.createDataFrame([], "id bigint, label bigint") if labels is None else labels
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         new = adjacency_lines_accepted(batch).select("id", "links")
-        fresh = spark.read.parquet(store(new, f"{accepted_dir}/epoch={epoch}", once=True))
-        if fresh.limit(1).count() == 0 and epoch > 0:
-            return
-        # Only this batch's links are added; a link stored twice sends the same label twice,
-        # which leaves every minimum unchanged.
-        store(edges_of(fresh), f"{edges_dir}/epoch={epoch}", once=True)
-        declared = spark.read.parquet(accepted_dir).select("id").distinct()
-        edges = spark.read.parquet(edges_dir).select("src", "dst")
-        state_dir = f"{work_dir}/labels/epoch={epoch}"
-        last = propagate(spark, declared, edges, state_dir, rounds)
-        store(final_labels(spark, state_dir, last), f"{work_dir}/out/epoch={epoch}", once=True)
+        fresh = spark.read.parquet(store(new, f"{work_dir}/accepted/epoch={epoch}", once=True))
+        fresh_edges = spark.read.parquet(store(edges_of(fresh), f"{work_dir}/edges/epoch={epoch}", once=True))
+        # A link stored twice sends the same label twice, which leaves every minimum unchanged.
+        edges = spark.read.parquet(f"{work_dir}/edges").select("src", "dst")
+        arrived = seed_labels(fresh)
+        for r, table in enumerate(tables):
+            path = f"{work_dir}/changes/epoch={epoch}/after={r}"
+            changed = spark.read.parquet(store(lowered(arrived, known(r)), path, once=True))
+            table.merge(str(epoch), changed)
+            if r < rounds:
+                # A vertex keeps its label; it also sends it along all links if new, and along new links in any case.
+                arrived = changed.unionByName(sent(changed, edges)).unionByName(sent(known(r), fresh_edges))
 
     run_until_idle(stream_lines(spark, source, fmt, glob, files_per_batch).writeStream
                    .option("checkpointLocation", f"{work_dir}/checkpoint")
                    .foreachBatch(on_batch))
-    return latest(spark, f"{work_dir}/out")
+    return known(rounds)
 
 
 # Jobs over a data folder whose line tables are the arriving files.

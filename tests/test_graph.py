@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from line_tables import write_tables
+from quern.operators.labels import final_labels
 from quern.plans import graph
 
 
@@ -51,6 +52,14 @@ def test_round_changes_trace(spark, tmp_path):
     assert got == [(1, 2), (2, 1), (3, 0)]
 
 
+def test_a_round_stores_only_what_it_changed(spark, tmp_path):
+    lines = path_graph(6) + [str(v) for v in range(100, 200)]
+    data = write_tables(tmp_path, spark, {"adjacency_lines": [("graph/a.txt", t) for t in lines]})
+    state_dir, last = graph.labels_after(spark, data, str(tmp_path / "out"), rounds=None)
+    written = [spark.read.parquet(f"{state_dir}/round={r}").count() for r in range(last + 1)]
+    assert written[0] >= 105 and max(written[1:]) <= 6 and written[-1] == 0
+
+
 def test_resume_equals_uninterrupted(spark, tmp_path):
     lines = path_graph(12) + ["100,101", "101,102", "102,103"]
     whole = run_sizes(spark, tmp_path / "a", lines)
@@ -64,11 +73,11 @@ def test_labels_never_rise_and_sizes_sum(spark, tmp_path):
     state_dir, last = graph.labels_after(spark, data, str(tmp_path / "out"), rounds=5)
     prev = None
     for r in range(last + 1):
-        cur = {row["id"]: row["label"] for row in spark.read.parquet(f"{state_dir}/round={r}").collect()}
+        cur = {row["id"]: row["label"] for row in final_labels(spark, state_dir, r).collect()}
         if prev:
             assert all(cur[v] <= label for v, label in prev.items())
         prev = cur
-    sizes = graph.group_sizes(spark.read.parquet(f"{state_dir}/round={last}")).collect()
+    sizes = graph.group_sizes(final_labels(spark, state_dir, last)).collect()
     assert sum(r["size"] for r in sizes) == len(prev)
 
 

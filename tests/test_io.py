@@ -7,7 +7,7 @@ import os
 import pytest
 
 from line_tables import write_tables
-from quern.operators.state import StateTable, add_counts
+from quern.operators.state import StateTable, add_counts, latest_values
 from quern.plans import audit, matrices, readings, trips, upserts
 from quern.session import shared_dir
 from quern.sinks.text import write_lines
@@ -86,17 +86,27 @@ def test_audit_counts_matrix_files_outside_both_folders(spark):
 
 
 def test_state_table_merge_is_idempotent(spark, tmp_path):
-    table = StateTable(spark, str(tmp_path / "state"), ["key"])
-    combine = add_counts(["key"], ["count", "value_sum"])
+    table = StateTable(spark, str(tmp_path / "state"), add_counts(["key"], ["count", "value_sum"]))
     b1 = spark.createDataFrame([(1, 2, 3.0), (2, 1, 1.0)], "key int, count bigint, value_sum double")
     b2 = spark.createDataFrame([(1, 1, 1.0), (3, 4, 4.0)], "key int, count bigint, value_sum double")
-    assert table.merge("a", b1, combine)
-    assert table.merge("b", b2, combine)
-    assert not table.merge("a", b1, combine)
+    assert table.merge("a", b1)
+    assert table.merge("b", b2)
+    assert not table.merge("a", b1)
     got = sorted(tuple(r) for r in table.current().collect())
     assert got == [(1, 3, 4.0), (2, 1, 1.0), (3, 4, 4.0)]
 
 
+def test_a_small_batch_writes_few_rows(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path / "state"), latest_values(["key"], ["v"]))
+    table.merge("large", spark.range(1000).selectExpr("id AS key", "0 AS v"))
+    for n in range(1, 7):
+        table.merge(f"small {n}", spark.createDataFrame([(n, n), (0, n)], "key bigint, v int"))
+    assert sum(r["rows"] for r in table.ledger()[1:]) < 50
+    assert len(table.live()) <= 4
+    got = {r["key"]: r["v"] for r in table.current().collect()}
+    assert got == {k: 0 for k in range(1000)} | {n: n for n in range(1, 7)} | {0: 6}
+
+
 def reading_tables(tmp_path, spark):
     rows = [("readings/a.txt", "1,1.0"), ("readings/a.txt", "2,4.0"), ("readings/a.txt", "x"),
             ("readings/b.txt", "1,3.0"), ("readings/b.txt", ""), ("readings/c.txt", " 5,.5,note")]

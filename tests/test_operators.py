@@ -151,6 +151,8 @@ def test_fixed3_rounds_the_exact_value(spark):
     from decimal import ROUND_HALF_UP, Decimal
     from quern.functions.render import fixed3
     xs = [s * (k + d / 10_000) for s in (1, -1) for k in (0, 1, 2, 77, 4095, 123_456_789) for d in range(5, 10_000, 490)]
+    xs += [s * (2.0 ** p + d / 8192) for s in (1, -1) for p in (39, 40, 45, 52, 62) for d in range(0, 8192, 511)]
+    xs += [600_000_000_000.0005, 2.0 ** 39 + 0.9998]
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     want = [str(Decimal(x).quantize(Decimal("0.001"), ROUND_HALF_UP)) for x in xs]
     assert [r[0] for r in df.select(fixed3("x")).collect()] == want

@@ -81,13 +81,14 @@ def test_audit_law_and_reader_counts(spark, data_dir):
 
 
 def test_graph_label_stream_restart_equals_batch(spark, tmp_path):
-    lines = ["1,2", "2,3", "3,4", "4,5", "5,6", "6,7", "7", "10,11", "12,10"]
+    lines = ["1,2", "2,3", "3,4", "4,5", "5,6", "6,7", "7", "10,11", "12,10",
+             "0,4,11", "3,12", "9"]
     data = write_tables(tmp_path / "all", spark,
                         {"adjacency_lines": [("graph/a.txt", t) for t in lines]})
     batch = sorted(tuple(r) for r in graph.graph_labels_after_rounds(
         spark, data, out_dir=str(tmp_path / "batch")).collect())
     src, work = tmp_path / "src", str(tmp_path / "work")
-    for k, chunk in enumerate((lines[:4], lines[4:])):
+    for k, chunk in enumerate((lines[:4], lines[4:9], lines[9:])):
         rows = [("graph/a.txt", i + 1 + 4 * k, t) for i, t in enumerate(chunk)]
         spark.createDataFrame(rows, "path string, line_no bigint, line string") \
             .coalesce(1).write.parquet(str(src / f"part{k}"))
