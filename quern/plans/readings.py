@@ -22,7 +22,7 @@ from quern.sources.policy import require_accepted
 from quern.sources.readings import classify_readings
 from quern.sources.readings import keyed_values as parse_values
 from quern.sources.readings import reading_rejects
-from quern.storage import store
+from quern.storage import store, stored
 
 TABLE = "pair_lines"
 
@@ -95,6 +95,28 @@ def keyed_value_medians(spark: SparkSession, data_dir: str) -> DataFrame:
                           count_col="count", out_col="median_value")
 
 
+def outliers(values: DataFrame, limit: float = 3.5) -> DataFrame:
+    """Readings far outside their key's usual range, with ``median_value`` and ``score``.
+
+    The usual range is told by medians, which a few wrong readings cannot
+    move: a score is the distance from the key's median over the median of
+    these distances, scaled so that it counts standard deviations where
+    values are normally distributed. Keys whose readings are mostly equal
+    have no range and give no rows.
+    """
+    medians = stored(lower_quantile(values, ["key"], "value", 0.5, out_col="median_value")
+                     .select("key", "median_value"), "medians")
+    apart = values.join(medians, "key").withColumn("distance", F.abs(F.col("value") - F.col("median_value")))
+    spreads = lower_quantile(apart, ["key"], "distance", 0.5, out_col="spread").where("spread > 0").select("key", "spread")
+    scored = apart.join(spreads, "key").withColumn("score", 0.6745 * F.col("distance") / F.col("spread"))
+    return scored.where(F.col("score") > limit).drop("distance", "spread")
+
+
+def keyed_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings to check before they distort the means: ``path, line_no, key, value, median_value, score``."""
+    return outliers(keyed_values(spark, data_dir)).select("path", "line_no", "key", "value", "median_value", "score")
+
+
 def keyed_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50 and p90 per key with rank error within 1%: ``key, count, p50, p90``."""
     return approx_quantiles(keyed_values(spark, data_dir), ["key"], "value",
@@ -147,6 +169,14 @@ r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY value) AS
 SELECT key, count, value AS median_value FROM r WHERE rn = CAST(ceil(count / 2.0) AS BIGINT)"""
 
 
+KEYED_VALUE_OUTLIERS_SQL = _READINGS_PARSE_SQL + """,
+m AS (SELECT key, quantile_disc(value, 0.5) AS median_value FROM acc GROUP BY key),
+d AS (SELECT acc.*, median_value, abs(value - median_value) AS distance FROM acc JOIN m USING (key)),
+s AS (SELECT key, quantile_disc(distance, 0.5) AS spread FROM d GROUP BY key)
+SELECT path, line_no, key, value, median_value, 0.6745 * distance / spread AS score
+FROM d JOIN s USING (key) WHERE spread > 0 AND 0.6745 * distance / spread > 3.5"""
+
+
 def keyed_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of readings per key: ``key, count, min_value, max_value, stddev_value``.
 

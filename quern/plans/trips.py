@@ -7,7 +7,7 @@ here is small however many trips are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quern.functions.render import java_double
@@ -163,6 +163,38 @@ def trip_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.where("days_late > 0").groupBy("file_month", "days_late").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def fleet_peaks(trips: DataFrame) -> DataFrame:
+    """How many trips are under way at once in each hour: ``hour, pickups, peak, peak_at``.
+
+    ``trips`` has ``pickup`` and ``dropoff`` (timestamp_ntz, whole seconds). A
+    trip counts from its pickup until just before its dropoff; one that ends
+    before it begins, or more than a day later, is left out as a clock error.
+
+    A trip enters every hour that it touches, so hours are worked out apart.
+    Changes are added up by second before they are put in order: no hour has
+    more than 3,600 of them, however many trips it has.
+    """
+    hour = F.expr("pickup - make_dt_interval(0, 0, minute(pickup), second(pickup))")
+    sound = trips.where("dropoff > pickup AND dropoff <= pickup + INTERVAL '24' HOUR")
+    touched = (sound.select("pickup", "dropoff", hour.alias("first"), F.explode(F.sequence(F.lit(0), F.lit(24))).alias("k"))
+               .withColumn("hour", F.expr("first + make_dt_interval(0, k)")).where("hour < dropoff"))
+    changes = touched.select("hour", F.inline(F.expr("""array(
+        struct(greatest(pickup, hour) AS second, 1 AS change, int(k = 0) AS picked),
+        struct(dropoff AS second, -1 AS change, 0 AS picked))"""))).where("second < hour + INTERVAL '1' HOUR")
+    seconds = changes.groupBy("hour", "second").agg(F.sum("change").alias("change"), F.sum("picked").alias("picked"))
+    under_way = seconds.withColumn("n", F.sum("change").over(Window.partitionBy("hour").orderBy("second")))
+    # The greatest number; of equal ones, the earliest second.
+    peaks = under_way.groupBy("hour").agg(F.sum("picked").alias("pickups"), F.max("n").alias("peak"),
+                                          F.min_by("second", F.struct(-F.col("n"), F.col("second"))).alias("peak_at"))
+    return peaks.where("pickups > 0")
+
+
+def trip_fleet_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most taxis busy at one moment of each hour, over the distinct trips of ``data_dir``."""
+    trips = trip_records(spark, data_dir)
+    return fleet_peaks(trips.select(F.col("tpep_pickup_datetime").alias("pickup"), F.col("tpep_dropoff_datetime").alias("dropoff")))
+
+
 # Reference SQL (DuckDB) over the line table ``trip_lines``, used by the tests.
 _TRIP_PARSE_SQL = r"""
 WITH t AS (
@@ -281,3 +313,15 @@ def _records_sql() -> str:
 
 
 TRIP_RECORDS_SQL = _records_sql()
+
+# The number under way can only rise at a pickup, so it is counted there and at the start of each hour.
+TRIP_FLEET_PEAKS_SQL = f"""
+WITH trips AS ({TRIP_RECORDS_SQL}),
+busy AS (SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM trips
+         WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+           AND tpep_dropoff_datetime <= tpep_pickup_datetime + INTERVAL 24 HOUR),
+hours AS (SELECT date_trunc('hour', p) AS hour, count(*) AS pickups FROM busy GROUP BY 1),
+moments AS (SELECT hour, hour AS moment FROM hours UNION SELECT date_trunc('hour', p), p FROM busy),
+loads AS (SELECT hour, moment, count(*) AS n FROM moments JOIN busy ON p <= moment AND d > moment GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n DESC, moment) AS place FROM loads)
+SELECT hour, pickups, n AS peak, moment AS peak_at FROM ranked JOIN hours USING (hour) WHERE place = 1"""

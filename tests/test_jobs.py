@@ -28,6 +28,8 @@ CASES = {
     "trip_fare_means_stream": (streams.trip_fare_means_stream, trips.TRIP_FARE_MEANS_ALL_SQL),
     "trip_reject_counts": (trips.trip_reject_counts, trips.TRIP_REJECT_COUNTS_SQL),
     "trip_records": (trips.trip_records, trips.TRIP_RECORDS_SQL),
+    "trip_fleet_peaks": (trips.trip_fleet_peaks, trips.TRIP_FLEET_PEAKS_SQL),
+    "keyed_value_outliers": (readings.keyed_value_outliers, readings.KEYED_VALUE_OUTLIERS_SQL),
     "trip_late_lines": (trips.trip_late_lines, trips.TRIP_LATE_LINES_SQL),
     "trip_hourly_totals_stream": (streams.trip_hourly_totals_stream, trips.TRIP_HOURLY_TOTALS_SQL),
     "keyed_value_means_by_file": (readings.keyed_value_means_by_file, readings.KEYED_VALUE_MEANS_BY_FILE_SQL),

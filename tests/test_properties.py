@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from line_tables import write_tables
+from quern.operators.labels import final_labels
 from quern.plans import audit, graph, readings, staff, trips
 from quern.plans.matrices import matrix_cells
 from quern.streaming.jobs import graph_labels_stream_run
@@ -122,9 +123,9 @@ def test_block_addition_commutes(spark, data_dir):
 def test_group_sizes_sum_to_labelled_vertices(spark, data_dir, tmp_path):
     out = str(tmp_path / "g")
     sizes = graph.graph_group_sizes(spark, data_dir, out_dir=out).collect()
-    labelled = spark.read.parquet(f"{out}/labels/round=5").count()
+    labelled = final_labels(spark, f"{out}/labels", 5).count()
     assert sum(r["size"] for r in sizes) == labelled
-    rounds = [{r["id"]: r["label"] for r in spark.read.parquet(f"{out}/labels/round={k}").collect()}
+    rounds = [{r["id"]: r["label"] for r in final_labels(spark, f"{out}/labels", k).collect()}
               for k in range(6)]
     for before, after in zip(rounds, rounds[1:]):
         assert all(after[v] <= label for v, label in before.items())
