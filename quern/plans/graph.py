@@ -209,7 +209,8 @@ def graph_component_diameters(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or run_dir(spark, "graph_component_diameters")
     state_dir, _ = labels_after(spark, data_dir, out_dir, rounds=None)
     declared, edges = spark.read.parquet(f"{out_dir}/declared"), spark.read.parquet(f"{out_dir}/edges")
-    last = (spark.read.parquet(state_dir).where("round > 0 AND changed").groupBy("id")
+    # A round stores just the labels that it changed.
+    last = (spark.read.parquet(state_dir).where("round > 0").groupBy("id")
             .agg(F.max("round").cast("int").alias("last")))
     components = component_labels(spark, declared, edges, f"{out_dir}/stars")
     return components.join(last, "id", "left").groupBy("label").agg(

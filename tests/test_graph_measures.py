@@ -90,3 +90,9 @@ def test_component_diameters(spark, case):
         component = reached(v, both)
         want[min(c for c in component if c in declared)] = max(labels.get(c, 0) for c in component)
     assert {r["label"]: r["rounds"] for r in graph.graph_component_diameters(spark, data).collect()} == want
+
+
+def test_rounds_reach_vertices_without_a_line(spark, tmp_path):
+    lines = ["5,6", "6,7", "7,8", "2,6", "30"]
+    data = write_tables(tmp_path, spark, {"adjacency_lines": [("graph/a.txt", t) for t in lines]})
+    assert {r["label"]: r["rounds"] for r in graph.graph_component_diameters(spark, data).collect()} == {2: 3, 30: 0}
