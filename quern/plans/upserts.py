@@ -1,12 +1,14 @@
 """Incremental jobs: merge input files batch by batch into stored state tables.
 
 The batch list is the set of input file paths (or month folders), a
-metadata-sized list; each batch's rows are aggregated by Spark before the
-merge, so a merge writes one row for each key of the batch.
+metadata-sized list. All new batches are read and aggregated in one pass,
+each for itself, so the work follows their rows and not their number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,23 @@ from quern.sources.readings import keyed_values
 from quern.sources.trips import classify_trips, with_bucket
 
 
-def _batches(lines: DataFrame, batch: F.Column) -> list[str]:
-    return sorted(r[0] for r in lines.select(batch.alias("b")).distinct().collect())
+def _merge_new(table: StateTable, lines: DataFrame, batch: F.Column,
+               rows: Callable[[DataFrame], DataFrame]) -> StateTable:
+    """Merge the batches of ``lines`` that ``table`` does not have yet, in the order of their names.
+
+    ``rows`` turns lines into one row per ``batch`` and key.
+    """
+    new = table.missing(sorted(r[0] for r in lines.select(batch.alias("b")).distinct().collect()))
+    if new:
+        table.merge_all(new, rows(lines.where(batch.isin(new))))
+    return table
 
 
 def merge_keyed_batches(spark: SparkSession, lines: DataFrame, state_root: str) -> StateTable:
     """Merge each file's accepted readings as one batch, in path order."""
     table = StateTable(spark, state_root, add_counts(["key"], ["count", "value_sum"]))
-    for path in _batches(lines, F.col("path")):
-        batch = keyed_values(lines.where(F.col("path") == path)).groupBy("key").agg(
-            F.count(F.lit(1)).alias("count"), F.sum("value").alias("value_sum"))
-        table.merge(path, batch)
-    return table
+    return _merge_new(table, lines, F.col("path"), lambda new: keyed_values(new).groupBy(
+        F.col("path").alias("batch"), "key").agg(F.count(F.lit(1)).alias("count"), F.sum("value").alias("value_sum")))
 
 
 def keyed_value_state_upsert(spark: SparkSession, data_dir: str,
@@ -53,13 +60,10 @@ def month_folder(path: F.Column) -> F.Column:
 def merge_trip_batches(spark: SparkSession, lines: DataFrame, state_root: str) -> StateTable:
     """Merge each month folder's kept trips as one batch, in folder order."""
     table = StateTable(spark, state_root, add_counts(["bucket"], ["trips", "total_sum"]))
-    for folder in _batches(lines, month_folder(F.col("path"))):
-        chosen = lines.where(F.col("path").startswith(folder) & (month_folder(F.col("path")) == folder))
-        trips = with_bucket(classify_trips(chosen).where(F.col("kind") == "accepted"))
-        batch = trips.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_sum"))
-        table.merge(folder, batch)
-    return table
+    folder = month_folder(F.col("path"))
+    return _merge_new(table, lines, folder, lambda new: with_bucket(
+        classify_trips(new).where(F.col("kind") == "accepted")).groupBy(folder.alias("batch"), "bucket").agg(
+            F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_sum")))
 
 
 def trip_bucket_state_upsert(spark: SparkSession, data_dir: str,
@@ -75,6 +79,10 @@ def trip_bucket_state_upsert(spark: SparkSession, data_dir: str,
         "bucket", "trips", "total_sum", (F.col("total_sum") / F.col("trips")).alias("mean_total"))
 
 
+def _batches(lines: DataFrame, batch: F.Column) -> list[str]:
+    return sorted(r[0] for r in lines.select(batch.alias("b")).distinct().collect())
+
+
 def merge_cell_batches(spark: SparkSession, lines: DataFrame, state_root: str) -> dict:
     """Merge each matrix file as one batch into its matrix's cell table, in path order."""
     tables = {}

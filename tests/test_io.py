@@ -107,6 +107,19 @@ def test_a_small_batch_writes_few_rows(spark, tmp_path):
     assert got == {k: 0 for k in range(1000)} | {n: n for n in range(1, 7)} | {0: 6}
 
 
+def test_many_batches_are_merged_in_their_order_at_the_cost_of_one(spark, tmp_path):
+    def jobs(batches, name):
+        table = StateTable(spark, str(tmp_path / name), latest_values(["key"], ["v"]))
+        rows = spark.createDataFrame([(f"{b:02}", k, b) for b in range(batches) for k in (b, 99)], "batch string, key int, v int")
+        spark.sparkContext.setJobGroup(name, name)
+        assert len(table.merge_all([f"{b:02}" for b in range(batches)], rows)) == batches
+        assert not table.merge_all(["00"], rows)
+        assert {r["key"]: r["v"] for r in table.current().collect()} == {b: b for b in range(batches)} | {99: batches - 1}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs(30, "many") <= jobs(3, "few") + 5
+
+
 def reading_tables(tmp_path, spark):
     rows = [("readings/a.txt", "1,1.0"), ("readings/a.txt", "2,4.0"), ("readings/a.txt", "x"),
             ("readings/b.txt", "1,3.0"), ("readings/b.txt", ""), ("readings/c.txt", " 5,.5,note")]
