@@ -79,22 +79,14 @@ def trip_bucket_state_upsert(spark: SparkSession, data_dir: str,
         "bucket", "trips", "total_sum", (F.col("total_sum") / F.col("trips")).alias("mean_total"))
 
 
-def _batches(lines: DataFrame, batch: F.Column) -> list[str]:
-    return sorted(r[0] for r in lines.select(batch.alias("b")).distinct().collect())
-
-
 def merge_cell_batches(spark: SparkSession, lines: DataFrame, state_root: str) -> dict:
     """Merge each matrix file as one batch into its matrix's cell table, in path order."""
     tables = {}
-    cells = matrix_cells(lines)
-    for matrix in ("M", "N"):
+    for matrix, prefix in (("M", "m/"), ("N", "n/")):
         table = StateTable(spark, f"{state_root}/{matrix}", latest_values(["i", "j"], ["v"]))
-        prefix = "m/" if matrix == "M" else "n/"
-        for path in _batches(lines.where(F.col("path").startswith(prefix)), F.col("path")):
-            batch = (cells.where(F.col("path") == path).groupBy("i", "j")
-                     .agg(F.max("v").alias("v")))
-            table.merge(path, batch)
-        tables[matrix] = table
+        tables[matrix] = _merge_new(
+            table, lines.where(F.col("path").startswith(prefix)), F.col("path"),
+            lambda new: matrix_cells(new).groupBy(F.col("path").alias("batch"), "i", "j").agg(F.max("v").alias("v")))
     return tables
 
 

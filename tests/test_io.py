@@ -120,6 +120,17 @@ def test_many_batches_are_merged_in_their_order_at_the_cost_of_one(spark, tmp_pa
     assert jobs(30, "many") <= jobs(3, "few") + 5
 
 
+def test_files_that_arrive_later_replace_cells(spark, tmp_path):
+    def merged(rows):
+        lines = spark.createDataFrame([(p, n, t) for n, (p, t) in enumerate(rows)], "path string, line_no bigint, line string")
+        table = upserts.merge_cell_batches(spark, lines, str(tmp_path / "cells"))["M"]
+        return sorted(tuple(r) for r in table.current().select("i", "j", "v").collect())
+
+    rows = [("m/b", "0,0,2"), ("m/a", "0,0,9"), ("m/a", "0,1,1"), ("m/b", "0,0,1"), ("m/c", "x"), ("n/a", "0,0,7")]
+    assert merged(rows) == [(0, 0, 2.0), (0, 1, 1.0)]
+    assert merged([*rows, ("m/d", "0,1,5")]) == [(0, 0, 2.0), (0, 1, 5.0)]
+
+
 def reading_tables(tmp_path, spark):
     rows = [("readings/a.txt", "1,1.0"), ("readings/a.txt", "2,4.0"), ("readings/a.txt", "x"),
             ("readings/b.txt", "1,3.0"), ("readings/b.txt", ""), ("readings/c.txt", " 5,.5,note")]
