@@ -104,12 +104,17 @@ def outliers(values: DataFrame, limit: float = 3.5) -> DataFrame:
     values are normally distributed. Keys whose readings are mostly equal
     have no range and give no rows.
     """
+    # Readings pass by a hash table of the keys unsorted, so a key's readings take no memory there.
     medians = stored(lower_quantile(values, ["key"], "value", 0.5, out_col="median_value")
                      .select("key", "median_value"), "medians")
-    apart = values.join(medians, "key").withColumn("distance", F.abs(F.col("value") - F.col("median_value")))
+    distance = F.abs(F.col("value") - F.col("median_value"))
+    # Stored, or all distances of a key would be counted in the task that joined them.
+    apart = stored(values.select("key", "value").join(medians.hint("shuffle_hash"), "key")
+                   .select("key", distance.alias("distance")), "distances")
     spreads = lower_quantile(apart, ["key"], "distance", 0.5, out_col="spread").where("spread > 0").select("key", "spread")
-    scored = apart.join(spreads, "key").withColumn("score", 0.6745 * F.col("distance") / F.col("spread"))
-    return scored.where(F.col("score") > limit).drop("distance", "spread")
+    usual = stored(medians.join(spreads, "key"), "usual-ranges")
+    scored = values.join(usual.hint("shuffle_hash"), "key").withColumn("score", 0.6745 * distance / F.col("spread"))
+    return scored.where(F.col("score") > limit).drop("spread")
 
 
 def keyed_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
