@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from line_tables import write_tables
+from quern.operators import ranking
 from quern.operators.triangles import ahead, neighbours
 from quern.plans import graph
+from quern.storage import stored
 
 
 def random_lines(seed, n=60):
@@ -68,6 +70,15 @@ def test_page_rank_is_within_its_error(spark, case):
     assert sum(got.values()) == pytest.approx(1)
 
 
+def test_page_rank_needs_few_rounds(spark, tmp_path, monkeypatch):
+    rng, rounds = random.Random(3), []
+    pairs = {(a, b) for a in range(1, 400) for b in (a // 2, rng.randrange(400)) if a != b}
+    edges = spark.createDataFrame(sorted(pairs | {(b, a) for a, b in pairs}), "src bigint, dst bigint")
+    monkeypatch.setattr(ranking, "stored", lambda df, job: rounds.append(job) or stored(df, job))
+    ranking.page_rank(spark.range(400), edges)
+    assert len(rounds) < 25
+
+
 def test_component_diameters(spark, case):
     data, declared, edges = case
     follow, both = {}, {}
