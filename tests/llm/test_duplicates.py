@@ -81,6 +81,18 @@ def test_a_line_in_many_different_texts(documents):
     assert sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found) == without_strings(rows, 60)
 
 
+def test_texts_move_once_for_repeated_strings(documents, monkeypatch):
+    rounds, store = [], suffixes.stored
+    monkeypatch.setattr(suffixes, "stored", lambda df, job: rounds.append(df) or store(df, job))
+    rows = [(i, f"{i:04d}" * 15 + "a line in all of these texts" + f"{i * 7:05d}" * 12) for i in range(100)]
+    found = suffixes.without_repeated_strings(documents([*rows, (100, rows[0][1])]), 60, 15, collection=20)
+    found.collect()
+    assert len(rounds) > 1
+    assert not any("Join" in df._jdf.queryExecution().executedPlan().toString() for df in rounds)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_hashes_with_many_pieces_are_marked():
     hashes, speaks = np.array([1, 1, 2, 2, 2, 2, 2, 3, 3, 4]), np.array([1, 1, 1, 0, 1, 1, 1, 1, 0, 1], bool)
     table = pa.table({"hash": hashes, "speaks": speaks})
