@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ BITS = 52
 # Of a longer sequence's hash, so many bits more than it takes to number all words: a sequence
 # that was never seen is mistaken for another about once in 250,000 times.
 SPARE_BITS = 18
+# Parts of the slices that meet their answers one after the other.
+TURNS = 3
 # Words of a slice that are numbered by their frequency.
 SHORT = 1 << 14
 
@@ -245,3 +248,16 @@ def with_totals(slices_stored: DataFrame, answers: DataFrame, use: Callable[[Tex
         return use(Texts(left.to_pylist()[0]), right)
 
     return slices_stored.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(both, schema)
+
+
+def with_totals_in_turns(slices_stored: DataFrame, answers: DataFrame, use: Callable[[Texts, pa.Table], pa.Table],
+                         schema: str, job: str) -> DataFrame:
+    """``with_totals``, stored, for one part of the slices after the other.
+
+    Texts must move to meet their answers; so only a part of them is on disk a second time.
+    """
+    # Both halves of a slice's number count from the start, one for tasks and one for the slices of a task.
+    turn = F.pmod(F.shiftright("slice", 32) + F.col("slice").bitwiseAND((1 << 32) - 1), F.lit(TURNS))
+    return reduce(DataFrame.unionByName, [
+        stored(with_totals(slices_stored.where(turn == k), answers.where(turn == k), use, schema), job, drop_shuffles=True)
+        for k in range(TURNS)])

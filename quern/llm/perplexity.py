@@ -3,7 +3,9 @@
 An interpolated Kneser-Ney model of word pairs is trained for each language
 on all of its texts. The model grows with the corpus, so it is kept as sorted
 hash arrays, split by hash range; no task holds all of it. Slices of texts
-ask the ranges for their pairs, then for their words (see ``ngrams``).
+ask the ranges for their pairs, then for their words (see ``ngrams``). The
+texts are stored once. Only answers are stored beside them, and a step's
+shuffle files are deleted before the next one starts.
 
 A text's own pairs do not count as seen, or words in random order would look
 familiar. Words are runs of letters and digits without case; a character of
@@ -28,9 +30,8 @@ from pyspark.sql import functions as F
 
 from quern.llm.arrays import (IS_SPACE, mix, range_hashes, slices, text_bytes, window_hashes, window_mask,
                               word_hashes, words)
-from quern.llm.ngrams import (BITS, REQUESTED, REQUESTS, SLICE_SCHEMA, SLICES, Texts, answered, followed, own_counts, pack,
-                              pack_counts, ranges, requests, sliced, text_blocks, totals, unpack, unpack_counts,
-                              with_totals)
+from quern.llm.ngrams import (BITS, REQUESTED, REQUESTS, Texts, answered, followed, numbered, own_counts, ranges,
+                              requests, sliced, text_blocks, totals, with_totals_in_turns)
 from quern.llm.tables import documents, unused_name
 from quern.storage import stored
 
@@ -85,14 +86,16 @@ class Pairs:
     """The pairs of words of a slice: sorted keys, and which one ends at each place.
 
     The language's mark stands before each text, too. ``before`` is the
-    first word of the pair at each place, and ``at`` a place of each pair.
+    first word of the pair at each place, and ``at`` the first place of each pair.
     """
 
     def __init__(self, texts: Texts, bits: int):
         self.before = np.roll(texts.text, 1)
         self.before[texts.offsets[:-1]] = texts.text[texts.offsets[1:] - 1]
         keys = followed(texts.words[self.before], texts.words[texts.text]) >> np.uint64(BITS - bits)
-        self.keys, self.at, self.numbers = np.unique(keys, return_index=True, return_inverse=True)
+        self.keys, self.numbers = numbered(keys)
+        self.at = np.empty(len(self.keys), np.int32)
+        self.at[self.numbers[::-1]] = np.arange(len(keys), dtype=np.int32)[::-1]
 
 
 def _language() -> Column:
@@ -112,34 +115,30 @@ def cuts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray:
     return np.clip(times - (times + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1], 0.1, times - 0.1)
 
 
-# What is known of a word: after how many words it stands; how many pairs it begins that occur once,
-# twice and more often; and how often it begins one.
-FACTS = 5
-COUNTED = (SLICES + ", elsewhere binary, facts array<binary>, langs array<bigint>, kinds array<bigint>")
-
-
-def _counted(slices: DataFrame, parts: int, bits: int) -> DataFrame:
-    """Slices with how often each pair occurs in other texts, and their share of the facts on words.
-
-    A pair's facts are told by the first slice that asks for it. ``kinds``
-    has five numbers for each language: all pairs, and those that occur one
-    to four times.
-    """
+def _pair_totals(slices: DataFrame, parts: int, bits: int) -> DataFrame:
+    """Answers to all slices: how often each of their pairs occurs."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                texts = Texts(row)
+            for i in range(batch.num_rows):
+                texts = Texts(batch.slice(i, 1).to_pylist()[0])
                 found = Pairs(texts, bits)
                 for asked in requests(texts.slice, 0, found.keys, [np.bincount(found.numbers)], parts, bits):
                     yield pa.RecordBatch.from_pylist([asked], schema=REQUESTED)
 
-    def count(texts: Texts, answers: pa.Table) -> pa.Table:
+    return stored(totals(slices.mapInArrow(ask, REQUESTS)), "pair-totals", drop_shuffles=True)
+
+
+def _word_requests(slices: DataFrame, pair_totals: DataFrame, parts: int, bits: int) -> DataFrame:
+    """What each slice knows of its words, as requests for the totals.
+
+    That is after how many words a word stands; how many pairs it begins that
+    occur once, twice and more often; and how often it begins one. A pair is
+    told by the first slice that asks for it. ``kinds`` has five numbers for
+    each of ``langs``: all pairs, and those that occur one to four times.
+    """
+    def tell(texts: Texts, answers: pa.Table) -> pa.Table:
         found = Pairs(texts, bits)
         total, first = answered(answers, 0)
-        elsewhere = total[found.numbers]
-        for i, j in text_blocks(texts.offsets):
-            here = slice(texts.offsets[i], texts.offsets[j])
-            elsewhere[here] -= own_counts(np.repeat(np.arange(j - i), texts.counts[i:j]), found.numbers[here])
         at, n, size = found.at[first == 1], total[first == 1], len(texts.words)
         v, w = found.before[at], texts.text[at]
         facts = [np.bincount(w, minlength=size), *[np.bincount(v[k], minlength=size) for k in (n == 1, n == 2, n > 2)],
@@ -147,14 +146,15 @@ def _counted(slices: DataFrame, parts: int, bits: int) -> DataFrame:
         langs, lang = np.unique(texts.marks, return_inverse=True)
         lang = lang[np.searchsorted(texts.offsets, at, side="right") - 1]
         kinds = np.stack([np.bincount(lang[k], minlength=len(langs)) for k in (n > 0, n == 1, n == 2, n == 3, n == 4)], 1)
-        return pa.Table.from_pylist([texts.stored | {
-            "elsewhere": pack_counts(*np.unique(elsewhere, return_inverse=True)), "facts": [pack(f) for f in facts], "langs": langs, "kinds": kinds.ravel()}],
-            schema=schema)
+        rows = requests(texts.slice, 1, texts.words, facts, parts)
+        rows[0] |= {"langs": langs, "kinds": kinds.ravel()}
+        return pa.Table.from_pylist(rows, schema=schema)
 
-    longs, schema = pa.list_(pa.int64()), SLICE_SCHEMA
-    for name, kind in (("elsewhere", pa.binary()), ("facts", pa.list_(pa.binary())), ("langs", longs), ("kinds", longs)):
-        schema = schema.append(pa.field(name, kind))
-    return stored(with_totals(slices, totals(slices.mapInArrow(ask, REQUESTS)), count, COUNTED), "word-pairs")
+    schema = REQUESTED
+    for name in ("langs", "kinds"):
+        schema = schema.append(pa.field(name, pa.list_(pa.int64())))
+    return with_totals_in_turns(slices, pair_totals, tell, REQUESTS + ", langs array<bigint>, kinds array<bigint>",
+                                "word-requests")
 
 
 def perplexities(texts: DataFrame) -> DataFrame:
@@ -165,26 +165,23 @@ def perplexities(texts: DataFrame) -> DataFrame:
     """
     slices = sliced(texts.select("id", "text", F.col("lang").alias("mark")), marked_words)
     parts, bits = ranges(slices)
-    counted = _counted(slices, parts, bits)
+    pair_totals = _pair_totals(slices, parts, bits)
+    asked = _word_requests(slices, pair_totals, parts, bits)
     # One row for each language.
-    kinds = {row["lang"]: (row["kinds"][0], cuts(*row["kinds"][1:])) for row in counted.select(
+    kinds = {row["lang"]: (row["kinds"][0], cuts(*row["kinds"][1:])) for row in asked.select(
         F.posexplode("langs").alias("i", "lang"), "kinds").groupBy("lang").agg(
         F.array(*[F.sum(F.col("kinds")[F.col("i") * 5 + k]) for k in range(5)]).alias("kinds")).collect()}
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                for asked in requests(row["slice"], 1, unpack(row["words"], True), [unpack(f) for f in row["facts"]], parts):
-                    yield pa.RecordBatch.from_pylist([asked], schema=REQUESTED)
+    word_totals = stored(totals(asked.drop("langs", "kinds")), "word-totals", drop_shuffles=True)
 
     def score(texts: Texts, answers: pa.Table) -> pa.Table:
         after, once, twice, more, begins = answered(answers, 1)
-        before, elsewhere = Pairs(texts, bits).before, unpack_counts(texts.stored["elsewhere"])
+        found, total = Pairs(texts, bits), answered(answers, 0)[0]
         sums = []
         for i, j in text_blocks(texts.offsets):
             here, lengths = slice(texts.offsets[i], texts.offsets[j]), texts.counts[i:j]
             row = np.repeat(np.arange(j - i), lengths)
-            v, w, seen = before[here], texts.text[here], elsewhere[here]
+            v, w, pair = found.before[here], texts.text[here], found.numbers[here]
+            seen = total[pair] - own_counts(row, pair)
             cut = np.array([kinds[m][1] for m in texts.marks[i:j].tolist()])
             every = np.array([kinds[m][0] for m in texts.marks[i:j].tolist()])
             spare = cut[row, 0] * once[v] + cut[row, 1] * twice[v] + cut[row, 2] * more[v]
@@ -195,9 +192,9 @@ def perplexities(texts: DataFrame) -> DataFrame:
         return pa.table({"id": texts.ids, **{name: np.concatenate([s[k] for s in sums])
                                              for k, name in enumerate(("bits", "plain_bits"))}})
 
-    answers = totals(counted.mapInArrow(ask, REQUESTS))
     # Equal texts have equal results.
-    return (with_totals(counted.drop("facts", "langs", "kinds"), answers, score, "id bigint, bits double, plain_bits double")
+    return (with_totals_in_turns(slices, pair_totals.unionByName(word_totals), score,
+                                 "id bigint, bits double, plain_bits double", "text-perplexities")
             .groupBy("id").agg(F.first("bits").alias("bits"), F.first("plain_bits").alias("plain_bits")))
 
 
