@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from quern.llm.arrays import slices, spread
 from quern.llm.tables import documents
-from quern.llm.tokens import Numbers
+from quern.llm.tokens import Pieces, grown
 from quern.llm.workers import kept
 from quern.storage import stored
 
@@ -76,17 +76,14 @@ class Side:
         self.ids, self.used = np.zeros(1 << 16, np.uint16), 0
         self.begins, self.counts = np.zeros(1 << 16, np.int64), np.full(1 << 16, -1, np.int64)
 
-    def learn(self, places: np.ndarray, pieces: list[str], total: int) -> None:
+    def learn(self, places: np.ndarray, runs: list[str], total: int) -> None:
         """Encode pieces many at a time; each begins at its leading space."""
-        while total > len(self.counts):
-            self.begins = np.concatenate([self.begins, np.zeros_like(self.begins)])
-            self.counts = np.concatenate([self.counts, np.full_like(self.counts, -1)])
-        if not pieces:
+        self.begins, self.counts = grown(self.begins, total), grown(self.counts, total, -1)
+        if not runs:
             return
-        ids = np.concatenate(self.encode([" ".join(pieces[i:i + 500]) for i in range(0, len(pieces), 500)]))
+        ids = np.concatenate([self.encode([run[1:]])[0] for run in runs])
         begins = np.flatnonzero(self.after_space[ids])
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids = grown(self.ids, self.used + len(ids))
         self.ids[self.used:self.used + len(ids)] = ids
         self.begins[places] = self.used + begins
         self.counts[places] = np.diff(begins, append=len(ids))
@@ -119,33 +116,30 @@ class TwoTokenizers:
                 [" " + t for t in texts], add_special_tokens=False)],
                 [bytes(alphabet[c] for c in name) for name in names]),
             Side(lambda texts: [np.array(ids, np.uint16) for ids in second.encode(texts, num_threads=1)], pieces))
-        self.known = Numbers()
+        self.known = Pieces()
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of every text on both sides; none where they do not spell it."""
-        if len(self.known) > REMEMBERED:
-            self.known = Numbers()
+        if self.known.count > REMEMBERED:
+            self.known = Pieces()
             for side in self.sides:
                 side.forget()
+        texts = column.to_pylist()
         usable = [bool(t) and SPACE_MARK not in t for t in texts]
-        cut = [text.split(" ") if ok else [] for text, ok in zip(texts, usable)]
-        # Looking a new piece up gives it the next number and notes it.
-        numbers = [np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces)) for pieces in cut]
-        new, self.known.new = self.known.new, []
-        safe = np.array([bool(p) and not p[-1].isspace() for p in new], bool)
-        places = len(self.known) - len(new) + np.flatnonzero(safe)
-        joined = [new[i] for i in np.flatnonzero(safe)]
+        if not all(usable):
+            column = pa.array([text if ok else "" for text, ok in zip(texts, usable)], pa.string())
+        numbers, offsets, places, runs = self.known.of(column)
         for side in self.sides:
-            side.learn(places, joined, len(self.known))
+            side.learn(places, runs, self.known.count)
         nothing = np.zeros(0, np.uint16)
         out = []
-        for text, ok, at in zip(texts, usable, numbers):
+        for text, ok, i, j in zip(texts, usable, offsets[:-1], offsets[1:]):
             ids = (nothing, nothing)
             if ok:
-                ids = tuple(side.encode([text])[0] if (counts := side.counts[at]).min() < 0
-                            else side.ids[spread(side.begins[at], counts)] for side in self.sides)
+                ids = tuple(side.encode([text])[0] if (counts := side.counts[numbers[i:j]]).min() < 0
+                            else side.ids[spread(side.begins[numbers[i:j]], counts)] for side in self.sides)
                 whole = b" " + text.encode()
-                if any(b"".join(side.spelled[i].tolist()) != whole for side, i in zip(self.sides, ids)):
+                if any(b"".join(side.spelled[x].tolist()) != whole for side, x in zip(self.sides, ids)):
                     ids = (nothing, nothing)
             out.append(ids)
         return out
@@ -192,7 +186,7 @@ def encoded(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = both.encode(part.column("text").to_pylist())
+                ids = both.encode(part.column("text"))
                 sides = list(zip(*ids))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part.column("doc_id").to_pylist()], STORED.field(0).type),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quern.llm import simple8b
-from quern.llm.arrays import slices, spread
+from quern.llm.arrays import range_hashes, slices, spread, text_bytes
 from quern.llm.tables import documents
 from quern.llm.workers import kept
 from quern.storage import stored
@@ -38,17 +38,81 @@ SHARDS = ("part int, before bigint, n_ids bigint, doc_ids array<bigint>, "
           "counts array<bigint>, words binary, blocks array<bigint>")
 
 
-class Numbers(dict):
-    """Numbers strings in the order they are first looked up; ``new`` lists the latest."""
+# Last bytes of white space characters in UTF-8; other characters may share them.
+SPACE_ENDS = np.zeros(256, bool)
+SPACE_ENDS[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]] = True
 
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
 
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        self.new.append(piece)
-        return number
+class Pieces:
+    """Numbers the distinct pieces between the spaces of texts; number 0 is the empty piece.
+
+    A piece is found by a hash of its bytes, then compared with the bytes kept
+    of it. One that only shares a hash is given number 0: no ids are kept for it.
+    """
+
+    def __init__(self):
+        self.hashes, self.numbers = np.zeros(1, np.uint64), np.zeros(1, np.int64)  # in order of the hashes
+        self.data, self.ends = np.zeros(1 << 20, np.uint8), np.zeros(1 << 16, np.int64)
+        self.count = 1
+
+    def of(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """The numbers of all pieces, text after text, and where each text's begin; then what is new.
+
+        That is the numbers of new pieces that do not end in white space, and
+        the pieces themselves, each behind a space and 500 in a string: what a
+        tokenizer returns is far larger than the ids kept of it.
+        """
+        data, rows = text_bytes(column)
+        gap = data == 0x20
+        spaces = np.flatnonzero(gap)
+        offsets = np.arange(len(rows)) + np.searchsorted(spaces, rows)
+        starts, ends = np.empty((2, offsets[-1]), np.int64)
+        inner = np.ones(len(starts) + 1, bool)
+        inner[offsets] = False
+        starts[offsets[:-1]], starts[inner[:-1]] = rows[:-1], spaces + 1
+        ends[offsets[1:] - 1], ends[inner[1:]] = rows[1:], spaces
+        hashes, first, where = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = self.hashes[np.minimum(at, len(self.hashes) - 1)] != hashes
+        numbers = self._add(data, starts[first[new]], ends[first[new]])
+        fresh = _runs(data, numbers, starts[first[new]], ends[first[new]])
+        self.numbers = np.insert(self.numbers, at[new], numbers)
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        found = self.numbers[np.searchsorted(self.hashes, hashes)][where]
+        sizes, begins = ends - starts, self.ends[found - (found > 0)]
+        same = sizes == self.ends[found] - begins
+        wrong = np.flatnonzero(self.data.take(spread(begins, sizes), mode="clip") != data[~gap])
+        same[np.searchsorted(np.cumsum(sizes), wrong, side="right")] = False
+        return np.where(same, found, 0), offsets, *fresh
+
+    def _add(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        first, used = self.count, self.ends[self.count - 1]
+        self.count += len(starts)
+        self.ends = grown(self.ends, self.count)
+        self.ends[first:self.count] = used + np.cumsum(ends - starts)
+        total = self.ends[self.count - 1]
+        self.data = grown(self.data, total)
+        self.data[used:total] = data[spread(starts, ends - starts)]
+        return np.arange(first, self.count)
+
+
+def _runs(data: np.ndarray, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    closed = np.ones(len(ends), bool)
+    for i in np.flatnonzero(SPACE_ENDS[data[ends - 1]]):
+        closed[i] = not data[max(starts[i], ends[i] - 4):ends[i]].tobytes().decode(errors="ignore")[-1].isspace()
+    sizes = (ends - starts)[closed] + 1
+    joined = data[spread(starts[closed] - 1, sizes)]
+    begins = np.cumsum(sizes) - sizes
+    joined[begins] = 0x20
+    cuts = [*begins[::500].tolist(), len(joined)]
+    return numbers[closed], [joined[i:j].tobytes().decode() for i, j in zip(cuts[:-1], cuts[1:])]
+
+
+def grown(values: np.ndarray, size: int, fill: int = 0) -> np.ndarray:
+    """``values``, doubled with ``fill`` until it holds ``size`` items."""
+    while size > len(values):
+        values = np.concatenate([values, np.full_like(values, fill)])
+    return values
 
 
 class PieceEncoder:
@@ -70,7 +134,7 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known = Numbers()
+        self.known = Pieces()
         self.ids = np.zeros(1 << 16, np.int32)
         self.begins = np.zeros(1 << 16, np.int64)
         self.counts = np.full(1 << 16, -1, np.int64)
@@ -80,46 +144,36 @@ class PieceEncoder:
         return [np.array(e.ids, np.int32)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self) -> None:
+    def learn(self, places: np.ndarray, runs: list[str]) -> None:
         """Encode new pieces many at a time; each begins at its leading space."""
-        pieces, self.known.new = self.known.new, []
-        first = len(self.known) - len(pieces)
-        while len(self.known) > len(self.counts):
-            self.begins = np.concatenate([self.begins, np.zeros_like(self.begins)])
-            self.counts = np.concatenate([self.counts, np.full_like(self.counts, -1)])
-        safe = np.array([bool(p) and not p[-1].isspace() for p in pieces], bool)
-        places = first + np.flatnonzero(safe)
-        joined = [pieces[i] for i in np.flatnonzero(safe)]
-        runs = self.whole([" " + " ".join(joined[i:i + 500]) for i in range(0, len(joined), 500)])
+        self.begins = grown(self.begins, self.known.count)
+        self.counts = grown(self.counts, self.known.count, -1)
         if not runs:
             return
-        ids = np.concatenate(runs)
+        ids = np.concatenate([self.whole([run])[0] for run in runs])
         begins = np.flatnonzero(self.after_space[ids])
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids = grown(self.ids, self.used + len(ids))
         self.ids[self.used:self.used + len(ids)] = ids
         self.begins[places] = self.used + begins
         self.counts[places] = np.diff(begins, append=len(ids))
         self.used += len(ids)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of every text."""
-        if len(self.known) > REMEMBERED:
+        if self.known.count > REMEMBERED:
             self.forget()
-        cut = [text.split(" ") for text in texts]
-        heads = [pieces.pop(0) for pieces in cut]
-        # Looking a new piece up gives it the next number and notes it for learn().
-        numbers = [np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-                   for pieces in cut]
-        self.learn()
-        out = []
-        for text, head, ids, at in zip(texts, heads, self.whole(heads), numbers):
-            counts = self.counts[at]
-            if len(at) and (counts.min() < 0 or not head or head[-1].isspace()):
-                out += self.whole([text])
-            else:
-                out.append(np.concatenate([ids, self.ids[spread(self.begins[at], counts)]]))
-        return out
+        texts = column.to_pylist()
+        numbers, offsets, *new = self.known.of(column)
+        self.learn(*new)
+        counts = self.counts[numbers]
+        unsafe = np.minimum.reduceat(counts, offsets[:-1]) < 0
+        counts[offsets[:-1]] = 0  # no space stands before a text's first piece
+        counts = np.maximum(counts, 0)
+        ids = self.ids[spread(self.begins[numbers], counts)]
+        bounds = np.r_[0, np.cumsum(counts)][offsets]
+        heads = self.whole([text.partition(" ")[0] for text in texts])
+        return [self.whole([text])[0] if alone else np.concatenate([head, ids[i:j]])
+                for text, alone, head, i, j in zip(texts, unsafe, heads, bounds[:-1], bounds[1:])]
 
 
 def _shard(before: int, docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
@@ -150,7 +204,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataF
             for part in slices(batch, "text"):
                 names += part.column("doc_id").to_pylist()
                 new = [np.append(x, np.int32(end_id))
-                       for x in encoder.encode(part.column("text").to_pylist())]
+                       for x in encoder.encode(part.column("text"))]
                 ids += new
                 held += sum(map(len, new))
                 if held >= SHARD_IDS:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest_texts import LONG
 from tokenizers import Tokenizer
@@ -43,3 +46,28 @@ def test_ids_equal_the_tokenizers(documents, file, rows):
 
 def test_no_documents(documents, file):
     assert tokens.read_digests(tokens.write_shards(documents([]), file)).count() == 0
+
+
+# Made-up texts: pieces that end in white space of several kinds, or in characters whose last byte is the same.
+PIECES = ["alpha beta\n gamma", "", " ", "beta x  y", "à é　 語 ࠀ Ѕ", "gamma alpha  beta", "one", "語  語"]
+
+
+@pytest.mark.parametrize("same_hash", [False, True])
+def test_pieces_are_told_apart_by_their_bytes(file, monkeypatch, same_hash):
+    if same_hash:
+        monkeypatch.setattr(tokens, "range_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64))
+    encoder, tokenizer = tokens.PieceEncoder(Path(file).read_text(encoding="utf-8")), Tokenizer.from_file(file)
+    for texts in (PIECES, PIECES[::-1], [""], ["delta gamma epsi"]):
+        want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == want
+
+
+def test_a_known_piece_takes_few_bytes():
+    text = pa.array([" ".join(f"piece{i}" for i in range(100_000))])
+    tracemalloc.start()
+    try:
+        pieces = tokens.Pieces()
+        pieces.of(text)
+        assert tracemalloc.get_traced_memory()[0] < 80 * 100_000
+    finally:
+        tracemalloc.stop()
