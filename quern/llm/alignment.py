@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from quern.llm.arrays import slices, spread
 from quern.llm.tables import documents
 from quern.llm.tokens import Pieces, grown
-from quern.llm.workers import kept
+from quern.llm.workers import kept, release
 from quern.storage import stored
 
 # Pairs whose counts travel to every task, at 16 bytes each.
@@ -237,6 +237,7 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def pair_counts(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``pair, n, best`` of all linked id pairs; ``best`` marks the highest count of the second id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def emit() -> pa.RecordBatch:
@@ -293,6 +294,7 @@ def alignments(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFra
         (common.column("pair").to_numpy(), common.column("n").to_numpy(), common.column("best").to_numpy()))
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         pairs, n, best = shared.value
         names = tuple(np.array([[f"{i}{mark}" for i in range(len(size))] for mark in marks], object)
                       for size, marks in zip(sizes, (",|", ",;")))

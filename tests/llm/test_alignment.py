@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from conftest_texts import LONG
 
@@ -88,3 +90,29 @@ def test_alignment_equals_a_direct_comparison(spark, documents, files, monkeypat
 
 def test_an_empty_table(documents, files):
     assert alignment.alignments(documents([]), *files).collect() == []
+
+
+def test_new_pieces_are_encoded_a_few_at_a_time(files):
+    both = alignment.TwoTokenizers(Path(files[0]).read_text(encoding="utf-8"), Path(files[1]).read_bytes())
+    sizes = []
+    for side in both.sides:
+        def noted(texts, encode=side.encode):
+            sizes.append(sum(map(len, texts)))
+            return encode(texts)
+        side.encode = noted
+    text = " ".join(f"word{i}" for i in range(20_000))
+    (a, b), = both.encode(pa.array([text]))
+    assert len(a) and len(b) and max(sizes) < 10_000
+
+
+def test_tokenizers_are_dropped_before_tokens_are_merged(spark, documents, files, monkeypatch):
+    dropped = []
+
+    class Table:
+        def mapInArrow(self, count, schema):
+            monkeypatch.setattr(alignment, "release", lambda: dropped.append(schema))
+            next(count(iter([])))
+            return documents([]).selectExpr("doc_id AS pair", "doc_id AS n")
+
+    alignment.pair_counts(Table(), (alignment.np.ones(3, int), alignment.np.ones(3, int)))
+    assert dropped
